@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from panelcast.functions.statistics import pearson
 from panelcast.functions.values import column
+from panelcast.models.layout import FeatureLayout
 from panelcast.models.regression import SalesModel
 from panelcast.models.training_data import TrainingData
-from panelcast.operators.columns import one_row_each
-from panelcast.operators.encoding import Vocabulary
+from panelcast.operators.encoding import Indicator
 from panelcast.sources.files import materialize
 from panelcast.sources.tables import small_table
 
@@ -18,37 +18,48 @@ from panelcast.sources.tables import small_table
 def profile_features(data: TrainingData) -> DataFrame:
     """Per feature its present and missing values, its mean and its correlation with the label.
 
-    The rows are read once, at a cost that does not grow with the vocabulary.
+    The rows are read once, at a cost that does not grow with the vocabulary: an indicator's
+    figures follow from how many rows have its value and from their mean label.
     """
     layout, label = data.layout, F.col("label")
-    no_text, no_number = F.lit(None).cast("string"), F.lit(None).cast("double")
-    cells = [
-        {"column": name, "category": no_text, "number": column(name).cast("double")}
-        for name in [*layout.plain, "label"]
-    ] + [
-        {"column": name, "category": F.col(name), "number": no_number}
-        for name in layout.vocabulary.values
-    ]
+    numbers = [column(name).cast("double") for name in ["label", *layout.plain]]
+    positions = [layout.vocabulary.position(name) for name in layout.vocabulary.values]
+    cells = F.posexplode(F.array(*numbers, *positions)).alias("column_no", "value")
+    position = F.when(F.col("column_no") >= len(numbers), F.col("value").cast("int")).otherwise(0)
     figures = materialize(
-        data.rows.select("label", one_row_each(cells))
-        .groupBy("column", "category")
+        data.rows.select("label", cells)
+        .groupBy("column_no", position.alias("position"))
         .agg(
             F.count("*").alias("rows"),
-            F.count("number").alias("present"),
-            F.avg("number").alias("mean"),
-            pearson(F.col("number"), label).alias("label_correlation"),
+            F.count("value").alias("present"),
+            F.avg("value").alias("mean"),
+            pearson(F.col("value"), label).alias("correlation"),
             F.avg(label).alias("label_mean"),
-            F.when(F.min(label) < F.max(label), F.stddev_pop(label)).alias("label_spread"),
+            F.stddev_pop(label).alias("label_spread"),
         )
     )
-    plain = figures.where(F.col("column").isin(layout.plain)).select(
-        F.col("column").alias("feature"),
-        "present",
-        (F.col("rows") - F.col("present")).alias("missing"),
-        "mean",
-        "label_correlation",
+
+    # The label correlates with itself unless it is constant.
+    spread = F.when(F.col("correlation").isNotNull(), F.col("label_spread"))
+    overall = figures.where(F.col("column_no") == 0).select("rows", "label_mean", spread).first()
+    rows, label_mean, label_spread = map(F.lit, overall or (0, None, None))
+    is_indicator, ones = F.col("position") > 0, F.coalesce("rows", F.lit(0))
+    present = F.when(is_indicator, rows).otherwise(F.coalesce("present", F.lit(0)))
+    label_shift = (F.col("label_mean") - label_mean) / label_spread
+    correlation = label_shift * F.sqrt(F.try_divide(ones, rows - ones))
+    return (
+        _feature_places(figures.sparkSession, layout)
+        .join(figures, ["column_no", "position"], "left")
+        .select(
+            "feature",
+            present.alias("present"),
+            (rows - present).alias("missing"),
+            F.when(is_indicator, F.try_divide(ones, rows)).otherwise(F.col("mean")).alias("mean"),
+            F.when(is_indicator, correlation)
+            .otherwise(F.col("correlation"))
+            .alias("label_correlation"),
+        )
     )
-    return plain.unionByName(_profile_indicators(figures, layout.vocabulary))
 
 
 def rank_importances(spark: SparkSession, model: SalesModel) -> DataFrame:
@@ -59,21 +70,12 @@ def rank_importances(spark: SparkSession, model: SalesModel) -> DataFrame:
     return small_table(spark, rows, "feature string, importance double, place int")
 
 
-def _profile_indicators(figures: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """An indicator's figures follow from how many rows have its value, and their mean label."""
-    overall = figures.where(F.col("column") == "label").select("rows", "label_mean", "label_spread")
-    rows, label_mean, label_spread = map(F.lit, overall.first() or (0, None, None))
-    names = small_table(
-        figures.sparkSession,
-        [(*indicator, indicator.name) for indicator in vocabulary.indicators],
-        "column string, category string, feature string",
-    )
-    ones = F.coalesce("rows", F.lit(0))
-    label_shift = (F.col("label_mean") - label_mean) / label_spread
-    return names.join(figures, ["column", "category"], "left").select(
-        "feature",
-        rows.cast("bigint").alias("present"),
-        F.lit(0).cast("bigint").alias("missing"),
-        F.try_divide(ones, rows).alias("mean"),
-        (label_shift * F.sqrt(F.try_divide(ones, rows - ones))).alias("label_correlation"),
-    )
+def _feature_places(spark: SparkSession, layout: FeatureLayout) -> DataFrame:
+    """Each feature's input column, counted from 1, and its position if it is an indicator."""
+    column_no = {name: number for number, name in enumerate(layout.input_columns, start=1)}
+    places = [(name, column_no[name], 0) for name in layout.plain] + [
+        (Indicator(name, value).name, column_no[name], position)
+        for name, values in layout.vocabulary.values.items()
+        for position, value in enumerate(values[1:], start=1)
+    ]
+    return small_table(spark, places, "feature string, column_no int, position int")

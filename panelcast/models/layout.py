@@ -82,8 +82,8 @@ class FeatureLayout:
         return [*self.plain, *self.vocabulary.values]
 
     @cached_property
-    def vector(self) -> Column:
-        """The feature vector of a row."""
+    def array(self) -> Column:
+        """The features of a row as an array of doubles."""
         entries = [
             F.coalesce(
                 column(name).cast("double"),
@@ -92,8 +92,12 @@ class FeatureLayout:
             )
             for name in self.plain
         ]
-        entries += [indicator.is_set().cast("double") for indicator in self.vocabulary.indicators]
-        return array_to_vector(F.array(*entries))
+        return F.concat(F.array(*entries), self.vocabulary.flags())
+
+    @property
+    def vector(self) -> Column:
+        """The features of a row as an ML vector."""
+        return array_to_vector(self.array)
 
     def check(self, rows: DataFrame) -> None:
         """Raise unless the rows have exactly the model's features, in the same order."""

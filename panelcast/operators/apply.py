@@ -5,11 +5,14 @@ This is the way out for logic that Spark has no expression for. The built-in fea
 
 from __future__ import annotations
 
+import math
 import sys
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import partial
+from itertools import pairwise
 from typing import Any
 
+import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
@@ -50,19 +53,40 @@ def apply_per_series(
     """Call ``function(rows, **arguments)`` on each series, as a pandas frame in date order.
 
     The function may return any number of rows with the columns of ``schema``. The input must be
-    a panel, whose series are no longer than the calendar, and not raw reports.
+    a panel, whose series are no longer than the calendar, and not raw reports. Series are short,
+    so many of them share one Arrow batch instead of paying for a transfer each.
     """
-    time = series.time
-
-    def apply_in_order(rows: pd.DataFrame) -> pd.DataFrame:
-        return function(rows.sort_values(time, ignore_index=True), **arguments)
-
-    return panel.groupBy(*series.keys).applyInPandas(apply_in_order, schema)
+    keys, bound = list(series.keys), partial(function, **arguments)
+
+    def apply_to_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for whole_series in _split_into_series(batches, keys):
+            results = [result for result in map(bound, whole_series) if len(result)]
+            if results:
+                yield pd.concat(results, ignore_index=True)
+
+    in_order = panel.repartition(*keys).sortWithinPartitions(*keys, series.time)
+    return in_order.mapInPandas(apply_to_batches, schema)
+
+
+def _split_into_series(
+    batches: Iterator[pd.DataFrame], keys: list[str]
+) -> Iterator[list[pd.DataFrame]]:
+    """Cut sorted batches where the keys change, holding back the series that may go on."""
+    unfinished = None
+    for batch in batches:
+        rows = batch if unfinished is None else pd.concat([unfinished, batch], ignore_index=True)
+        starts = np.flatnonzero(~rows.duplicated(keys))
+        *finished, unfinished = (
+            rows.iloc[start:end].reset_index(drop=True) for start, end in pairwise([*starts, None])
+        )
+        yield finished
+    if unfinished is not None:
+        yield [unfinished]
 
 
 def at_most(value: float, limit: float) -> float:
     """An example for ``map_values``: the smaller of the two, and the limit for a missing value."""
-    return limit if pd.isna(value) else min(value, limit)
+    return limit if math.isnan(value) else min(value, limit)
 
 
 def smooth_exponentially(rows: pd.DataFrame, alpha: float) -> pd.DataFrame:

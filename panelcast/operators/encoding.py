@@ -7,10 +7,13 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
+from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.errors import InputError
+from panelcast.functions.values import quoted
 from panelcast.sources import files
 from panelcast.sources.tables import small_table
 
@@ -29,10 +32,6 @@ class Indicator(NamedTuple):
         """Such as ``type_B``."""
         return f"{self.column}_{self.value}"
 
-    def is_set(self) -> Column:
-        """True where the column holds the value, false elsewhere and for nulls."""
-        return F.col(self.column).eqNullSafe(self.value)
-
 
 @dataclass(frozen=True)
 class Vocabulary:
@@ -84,21 +83,58 @@ class Vocabulary:
         uses = Counter(name.lower() for name in names)
         return [name if uses[name.lower()] == 1 else f"{name}#{i}" for i, name in enumerate(names)]
 
+    def position(self, name: str) -> Column:
+        """Which of the column's indicators is set, counted from 1; 0 if none is."""
+        listed = F.lit(self.values[name][1:]).cast("array<string>")
+        return F.coalesce(F.array_position(listed, F.col(name)), F.lit(0)).cast("int")
+
+    def flags(self) -> Column:
+        """All indicators as one array of 0.0 and 1.0, in an expression of constant size."""
+        parts = []
+        for name, values in self.values.items():
+            count = len(values[1:])
+            # A window slid along zeros with a single one in their middle shows it at any position.
+            zeros = F.array_repeat(F.lit(0.0), count)
+            ruler = F.concat(zeros, F.array(F.lit(1.0)), zeros)
+            parts.append(F.slice(ruler, count + 2 - self.position(name), count))
+        return F.concat(*parts)
+
     def add_names(self, rows: DataFrame) -> DataFrame:
         """Add ``indicators``, the compact form: a list of the names of the row's set features."""
         names = [
-            F.when(F.col(name).isin(values[1:]), F.concat(F.lit(f"{name}_"), name)).otherwise("")
+            F.lit(["", *(Indicator(name, value).name for value in values[1:])])[self.position(name)]
             for name, values in self.values.items()
         ]
         return rows.withColumn("indicators", F.array_remove(F.array(*names), ""))
 
+    def add_vector(self, rows: DataFrame) -> DataFrame:
+        """Add ``indicators`` and ``one_hot``, a sparse ML vector with a 0/1 entry per indicator.
+
+        A row stores only its few ones, so this form costs the same whatever the vocabulary's
+        size. The entries' names are in the column's ML metadata.
+        """
+        names, named = [indicator.name for indicator in self.indicators], self.add_names(rows)
+        if not names:
+            return named.withColumn("one_hot", array_to_vector(self.flags()))
+        encoder = CountVectorizerModel.from_vocabulary(names, "indicators", "one_hot", binary=True)
+        entries = [{"idx": index, "name": name} for index, name in enumerate(names)]
+        metadata = {"ml_attr": {"attrs": {"binary": entries}, "num_attrs": len(names)}}
+        return encoder.transform(named).withMetadata("one_hot", metadata)
+
     def add_columns(self, rows: DataFrame) -> DataFrame:
-        """Add one 0/1 column per indicator."""
-        taken = Counter(name.lower() for name in [*rows.columns, *self.column_names])
-        if clashes := [name for name in self.column_names if taken[name.lower()] > 1]:
+        """Add one 0/1 column per indicator. Text is looked up once per column, not per value."""
+        names = self.column_names
+        taken = Counter(name.lower() for name in [*rows.columns, *names])
+        if clashes := [name for name in names if taken[name.lower()] > 1]:
             raise InputError(f"the indicators {clashes} would replace other columns")
-        flags = [indicator.is_set().cast("tinyint") for indicator in self.indicators]
-        return rows.withColumns(dict(zip(self.column_names, flags, strict=True)))
+        positions = {f"_position_{name}": self.position(name) for name in self.values}
+        flags = [
+            f"IF({quoted(helper)} = {position}, 1Y, 0Y)"
+            for helper, values in zip(positions, self.values.values(), strict=True)
+            for position in range(1, len(values))
+        ]
+        named = [f"{flag} AS {quoted(name)}" for flag, name in zip(flags, names, strict=True)]
+        return rows.withColumns(positions).selectExpr("*", *named).drop(*positions)
 
     def to_table(self, spark: SparkSession) -> DataFrame:
         """One row per column and value, with the name and number of its indicator if it has one."""

@@ -38,12 +38,15 @@ def add_calendar_parts(rows: DataFrame, time: str = "date") -> DataFrame:
     return rows.withColumns(calendar_parts(time))
 
 
-def learn_vocabulary(history: DataFrame, stores: DataFrame) -> Vocabulary:
-    """The families, cities, states and types that occur in the sales of registered stores.
+def describe_series(history: DataFrame, stores: DataFrame) -> DataFrame:
+    """One row per known store and family in the history, with the store's categories."""
+    located = add_store_attributes(history.select(*SERIES).distinct(), stores)
+    return located.select(*SERIES, *STORE_CATEGORIES)
 
-    The history is reduced to its series before it meets the register.
-    """
-    return Vocabulary.fit(add_store_attributes(history.select(*SERIES).distinct(), stores))
+
+def learn_vocabulary(history: DataFrame, stores: DataFrame) -> Vocabulary:
+    """The families, cities, states and types that occur in the sales of known stores."""
+    return Vocabulary.fit(describe_series(history, stores))
 
 
 def enrichment_chain(
@@ -65,9 +68,5 @@ def enrichment_chain(
     if settings.disaster_feature:
         stages.append(Stage(DisasterEffect().add, inputs.holidays))
     if vocabulary is not None:
-        stages += [
-            Stage(vocabulary.add_names),
-            Stage(vocabulary.add_columns),
-            Stage(drop_columns, *STORE_CATEGORIES),
-        ]
+        stages += [Stage(vocabulary.add_vector), Stage(drop_columns, *STORE_CATEGORIES)]
     return PipelineModel(stages)

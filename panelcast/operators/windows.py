@@ -5,7 +5,8 @@ Everything here uses the same window, so any mix of these features costs one shu
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -40,17 +41,31 @@ class Rolling:
         """The sample standard deviation, exactly 0 if all values are equal."""
         return self._if_full(F.stddev_samp(self.series.value))
 
-    def median(self) -> Column:
-        """The exact median: the middle value, or the mean of the two middle values."""
-        ordered = F.sort_array(F.collect_list(self.series.value).over(self.frame()))
-        middle = F.slice(ordered, (self.size + 1) // 2, 2 - self.size % 2)
-        return F.when(self._is_full(), array_mean(middle))
+    def _if_full(self, statistic: Column) -> Column:
+        is_full = F.count(self.series.value).over(self.frame()) == self.size
+        return F.when(is_full, statistic.over(self.frame()))
 
-    def _is_full(self) -> Column:
-        return F.count(self.series.value).over(self.frame()) == self.size
 
-    def _if_full(self, statistic: Column) -> Column:
-        return F.when(self._is_full(), statistic.over(self.frame()))
+def add_rolling_medians(
+    panel: DataFrame, sizes: Mapping[str, int], series: SeriesSpec = SALES
+) -> DataFrame:
+    """Add, under each name, the exact median of the last so many rows; null unless all have values.
+
+    Spark would rebuild a sliding percentile from scratch for every row. The values are gathered
+    by lags instead, a week at a time to keep the lags few, and then sorted as a short array. NaN
+    marks a missing value there, because it sorts last.
+    """
+    window = series.oldest_first()
+    days = [F.col(series.value), *(F.lag(series.value, back).over(window) for back in range(1, 7))]
+    weekly = panel.withColumn("_week", F.array(*(F.coalesce(v, F.lit(math.nan)) for v in days)))
+    ordered, medians = {}, {}
+    for name, size in sizes.items():
+        earlier_weeks = (F.lag("_week", back).over(window) for back in range(7, size, 7))
+        ordered[name] = F.sort_array(F.slice(F.concat("_week", *earlier_weeks), 1, size))
+        values = F.col(name)
+        middle = (values[(size - 1) // 2] + values[size // 2]) / 2
+        medians[name] = F.when(~F.isnan(values[size - 1]), middle)
+    return weekly.withColumns(ordered).withColumns(medians).drop("_week")
 
 
 @dataclass(frozen=True)

@@ -7,10 +7,17 @@ from pyspark.sql import DataFrame, SparkSession
 from panelcast.operators.columns import add_constants, drop_columns, move_to_front
 from panelcast.operators.disasters import DisasterEffect
 from panelcast.operators.encoding import Vocabulary
-from panelcast.operators.enrichment import enrichment_chain, learn_vocabulary
-from panelcast.operators.holidays import holidays_per_store
+from panelcast.operators.enrichment import (
+    STORE_CATEGORIES,
+    add_calendar_parts,
+    describe_series,
+    enrichment_chain,
+    learn_vocabulary,
+)
+from panelcast.operators.holidays import add_holiday_scopes, holidays_per_store
 from panelcast.operators.oil import add_oil_price, daily_oil_prices
 from panelcast.operators.panel import PANEL_KEY, to_panel
+from panelcast.operators.sizing import spread_if_small
 from panelcast.operators.stores import add_store_attributes
 from panelcast.settings import DEFAULTS, Settings
 from panelcast.sources import files
@@ -24,8 +31,8 @@ def enrich_history(
     """Give each sales row its store attributes, calendar parts, holiday, oil price and indicators.
 
     Repeated rows stay, rows of unknown stores go, and unknown columns pass through. Writes
-    ``vocabulary.json`` and ``enriched_history``, which has one 0/1 column per indicator. The
-    result names the indicators in a list instead.
+    ``vocabulary.json`` and ``enriched_history``, whose vector ``one_hot`` has a 0/1 feature per
+    indicator. The result leaves the vector out and only lists the indicators that are set.
     """
     folder, inputs = files.output_folder(spark, out_dir), Inputs(spark, data_dir)
     history = drop_columns(move_to_front(inputs.history, list(SALES_HISTORY.columns)), "id")
@@ -54,6 +61,35 @@ def one_hot_vocabulary(spark: SparkSession, data_dir: str, out_dir: str | None =
     return _saved_vocabulary(Inputs(spark, data_dir), folder).to_table(spark)
 
 
+def one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spell out the indicators of every series as 0/1 columns, for tools that take no vectors.
+
+    They depend on store and family alone, so one row per series can be joined to any table.
+    """
+    inputs = Inputs(spark, data_dir)
+    series = files.materialize(describe_series(inputs.history, inputs.stores))
+    return drop_columns(Vocabulary.fit(series).add_columns(series), *STORE_CATEGORIES)
+
+
+def store_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each sales row of a known store the store's attributes, as text, for reporting."""
+    inputs = Inputs(spark, data_dir)
+    return add_store_attributes(inputs.history, inputs.stores)
+
+
+def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every sales row its year, month, day, day of the week and weekend flag."""
+    return add_calendar_parts(Inputs(spark, data_dir).history)
+
+
+def holiday_flag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flag the sales rows of known stores that fall on a holiday, and tell of which scope."""
+    inputs = Inputs(spark, data_dir)
+    located = add_store_attributes(inputs.history, inputs.stores)
+    rows = located.select("id", "date", "store_nbr", "city", "state")
+    return add_holiday_scopes(rows, inputs.holidays)
+
+
 def oil_daily_filled(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -102,6 +138,6 @@ def _saved_vocabulary(inputs: Inputs, folder: str) -> Vocabulary:
 def _write_enriched(
     rows: DataFrame, inputs: Inputs, settings: Settings, folder: str, name: str
 ) -> DataFrame:
-    vocabulary = _saved_vocabulary(inputs, folder)
-    enriched = enrichment_chain(inputs, settings, vocabulary).transform(rows)
-    return files.write_table(enriched, f"{folder}/{name}").drop(*vocabulary.column_names)
+    chain = enrichment_chain(inputs, settings, _saved_vocabulary(inputs, folder))
+    enriched = chain.transform(spread_if_small(rows))
+    return files.write_table(enriched, f"{folder}/{name}").drop("one_hot")

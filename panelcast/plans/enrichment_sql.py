@@ -2,11 +2,14 @@
 
 from panelcast.operators.disasters import DISASTER_WORDS
 from panelcast.plans.common_sql import (
+    CALENDAR_PARTS,
     ENRICHED_COLUMNS,
     HISTORY,
     INDICATOR_NAMES,
     INDICATORS,
+    IS_HOLIDAY,
     JOIN_ALL_SIDES,
+    JOIN_STORES_AND_HOLIDAYS,
     OIL_BY_DAY,
     PANEL,
     STORE_HOLIDAYS,
@@ -32,6 +35,17 @@ SELECT column_name, value, dropped,
 FROM {VOCABULARY}
 """
 
+STORE_ENRICH = f"SELECT * FROM {HISTORY} JOIN stores USING (store_nbr)"
+
+CALENDAR_FEATURES = f"SELECT *, {CALENDAR_PARTS} FROM {HISTORY}"
+
+HOLIDAY_FLAG = f"""
+SELECT id, date, store_nbr, city, state,
+       coalesce(COLUMNS(['is_national', 'is_regional', 'is_local']), false),
+       {IS_HOLIDAY} AS is_holiday
+FROM sales_history {JOIN_STORES_AND_HOLIDAYS}
+"""
+
 OIL_DAILY_FILLED = f"SELECT * EXCLUDE (oil_change) FROM {OIL_BY_DAY}"
 
 OIL_CHANGE_ENRICH = f"""

@@ -17,7 +17,7 @@ from panelcast.operators.panel import PANEL_KEY, to_panel
 from panelcast.operators.scaling import MinMaxScale
 from panelcast.operators.snapshots import carry_snapshot
 from panelcast.operators.stores import add_store_attributes, of_known_stores
-from panelcast.operators.windows import Rolling, TimeFeatures
+from panelcast.operators.windows import Rolling, TimeFeatures, add_rolling_medians
 from panelcast.settings import DEFAULTS, Settings
 from panelcast.sources import files
 from panelcast.sources.tables import Inputs
@@ -52,9 +52,10 @@ def rolling_median_stddev(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Add the exact median and the sample standard deviation of each full rolling window."""
-    medians = [Rolling(n).median().alias(f"rolling_median_{n}_days") for n in settings.windows]
-    spreads = [Rolling(n).stddev().alias(f"rolling_stddev_{n}_days") for n in settings.windows]
-    return _sales_panel(spark, data_dir).select(*PANEL_KEY, *medians, *spreads)
+    medians = {f"rolling_median_{size}_days": size for size in settings.windows}
+    spreads = {f"rolling_stddev_{size}_days": Rolling(size).stddev() for size in settings.windows}
+    rows = add_rolling_medians(_sales_panel(spark, data_dir).withColumns(spreads), medians)
+    return rows.select(*PANEL_KEY, *medians, *spreads)
 
 
 def attach_time_features(
@@ -106,6 +107,17 @@ def training_table(
     return move_to_end(rows, [*TimeFeatures.of(settings).names, "label"])
 
 
+def features_and_label(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Export the numbers that a model is fitted on, with missing features already filled in.
+
+    ``features`` is an array in the order of the feature list that ``training_table`` saves.
+    """
+    data = TrainingData.build(Inputs(spark, data_dir), settings)
+    return data.rows.select(*PANEL_KEY, data.layout.array.alias("features"), "label")
+
+
 def min_max_scaled_features(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from panelcast.functions.statistics import total
 from panelcast.operators import rules, uploads
 from panelcast.operators.columns import add_constants, stack
+from panelcast.operators.sizing import spread_if_small
 from panelcast.session import side_by_side
 from panelcast.settings import DEFAULTS, Settings
 from panelcast.sources import files
@@ -24,7 +25,7 @@ def load_sales_csv(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     every loaded line with its status.
     """
     loaded = uploads.LoadedUploads.at(spark, files.output_folder(spark, out_dir))
-    lines = Inputs(spark, data_dir).upload_lines.where(uploads.holds_data())
+    lines = spread_if_small(Inputs(spark, data_dir).upload_lines.where(uploads.holds_data()))
     new_lines = lines.join(loaded.lines(), "line_id", "left_anti")
     with files.cached(uploads.parse_lines(new_lines)) as parsed:
         loaded.append(parsed)
@@ -33,7 +34,7 @@ def load_sales_csv(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
 def infer_upload_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer each uploaded file's column types, to find files that would be typed differently."""
-    return uploads.infer_types(Inputs(spark, data_dir).upload_lines)
+    return uploads.infer_types(spread_if_small(Inputs(spark, data_dir).upload_lines))
 
 
 def validate_inputs(

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from panelcast.models.inspection import profile_features
 from panelcast.models.training_data import TrainingData
-from panelcast.operators import profiling
+from panelcast.operators import gaps, profiling
 from panelcast.operators.columns import head, on_day, stack, tail
 from panelcast.operators.encoding import CATEGORIES
 from panelcast.operators.holidays import add_holiday_flag
@@ -17,6 +17,7 @@ from panelcast.operators.panel import PANEL_KEY, SERIES, names_a_series, to_pane
 from panelcast.operators.snapshots import latest_features
 from panelcast.operators.stores import add_store_attributes, flag_known_stores, of_known_stores
 from panelcast.operators.windows import TimeFeatures
+from panelcast.plans.features import capped_feature_table
 from panelcast.settings import DEFAULTS, Settings
 from panelcast.sources.schemas import FORECAST_INPUTS
 from panelcast.sources.tables import Inputs
@@ -31,6 +32,22 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def null_counts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Profile the exploration's feature table, to see which joins and windows left gaps."""
+    return profiling.profile_columns(capped_feature_table(spark, data_dir, settings))
+
+
+def date_spine(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """List every day of the history with its reporting series and sales, so that outages show."""
+    daily = (
+        to_panel(Inputs(spark, data_dir).history)
+        .groupBy("date")
+        .agg(F.count("*").alias("series_reporting"), F.sum("sales").alias("total_sales"))
+    )
+    days = gaps.date_spine(spark, settings.first_day, settings.last_history_day)
+    return days.join(daily, "date", "left").fillna(0)
+
+
 def date_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the first and last date of each dated input and how many days between are absent."""
     inputs = Inputs(spark, data_dir)

@@ -7,9 +7,10 @@ from panelcast.plans.common_sql import (
     IS_HOLIDAY,
     JOIN_STORES_AND_HOLIDAYS,
     KNOWN_STORE,
+    PANEL,
     TIME_FEATURE_NAMES,
 )
-from panelcast.plans.features_sql import TRAINING_TABLE
+from panelcast.plans.features_sql import CAPPED_FEATURE_TABLE, TRAINING_TABLE
 from panelcast.sources.schemas import FORECAST_INPUTS
 
 COLUMN_PROFILE = " UNION ALL ".join(
@@ -25,6 +26,29 @@ COLUMN_PROFILE = " UNION ALL ".join(
     for number, (name, kind) in enumerate(table.columns.items(), start=1)
 )
 
+NULL_COUNTS = f"""
+WITH counts AS (SELECT count(*) AS row_count, count(COLUMNS(*)) FROM ({CAPPED_FEATURE_TABLE})),
+types AS (
+    SELECT column_name, (row_number() OVER ())::INT AS column_no,
+           CASE column_type WHEN 'VARCHAR' THEN 'string' WHEN 'INTEGER' THEN 'int'
+                ELSE lower(column_type) END AS data_type
+    FROM (DESCRIBE {CAPPED_FEATURE_TABLE})
+)
+SELECT types.*, row_count, (count(*) OVER ())::INT AS column_count,
+       row_count - present AS missing, present
+FROM (UNPIVOT counts ON COLUMNS(* EXCLUDE (row_count)) INTO NAME column_name VALUE present)
+JOIN types USING (column_name)
+"""
+
+DATE_SPINE = f"""
+SELECT date, count(id) AS series_reporting, coalesce(sum(sales), 0) AS total_sales
+FROM (
+    SELECT day::DATE AS date
+    FROM generate_series(DATE '2013-01-01', DATE '2017-08-15', INTERVAL 1 DAY) AS days(day)
+)
+LEFT JOIN {PANEL} USING (date) GROUP BY date
+"""
+
 COVERAGE_COLUMNS = """
     min(date) AS first_date, max(date) AS last_date, count(DISTINCT date) AS days_present,
     coalesce(last_date - first_date + 1, 0) - days_present AS days_absent
@@ -80,7 +104,7 @@ FROM asked LEFT JOIN latest USING (store_nbr, family)
 """
 
 TRAINING_FEATURE_PROFILE = f"""
-WITH training AS ({TRAINING_TABLE}),
+WITH training AS ({TRAINING_TABLE} UNION ALL BY NAME SELECT NULL AS label),
 cells AS (
     SELECT feature, value, label
     FROM (SELECT COLUMNS(* EXCLUDE (store_nbr, family, date, indicators))::DOUBLE FROM training)
@@ -89,7 +113,7 @@ cells AS (
     SELECT feature, list_contains(indicators, feature)::DOUBLE, label
     FROM (SELECT indicators, label, unnest({INDICATOR_NAMES}) AS feature FROM training)
 )
-SELECT feature, count(value) AS present, count(*) - count(value) AS missing, avg(value) AS mean,
-       nullif(corr(value, label), 'NaN'::DOUBLE) AS label_correlation
+SELECT feature, count(value) AS present, count(label) - count(value) AS missing,
+       avg(value) AS mean, nullif(corr(value, label), 'NaN'::DOUBLE) AS label_correlation
 FROM cells GROUP BY feature
 """

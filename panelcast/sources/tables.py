@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from panelcast.sources import schemas
+from panelcast.errors import InputError
+from panelcast.sources import files, schemas
 from panelcast.sources.schemas import TableSchema
 
 
@@ -32,7 +33,10 @@ class Inputs:
 
     def read(self, table: TableSchema) -> DataFrame:
         """The table, checked against its schema and with NaN turned into null."""
-        return table.conform(self.spark.read.parquet(self.path(table)))
+        path = self.path(table)
+        if not files.exists(self.spark, path):
+            raise InputError(f"{table.name}: {path} does not exist")
+        return table.conform(self.spark.read.parquet(path))
 
     @cached_property
     def history(self) -> DataFrame:

@@ -46,12 +46,15 @@ def values(rows: DataFrame, name: str, order: str = "date") -> list:
 
 def _in_order(rows: DataFrame | pa.Table) -> pa.Table:
     table = rows.toArrow() if isinstance(rows, DataFrame) else rows
-    columns = {
-        name: pc.binary_join(table[name], "|") if pa.types.is_list(kind) else table[name]
-        for name, kind in zip(table.column_names, table.schema.types, strict=True)
-    }
+    columns = {name: _sortable(table[name]) for name in table.column_names}
     exact = {name: data for name, data in columns.items() if not pa.types.is_floating(data.type)}
     coarse = {name: data.cast("float32") for name, data in columns.items() if name not in exact}
     keys = pa.table(exact | coarse)
     order = pc.sort_indices(keys, [(name, "ascending") for name in keys.column_names])
     return pa.table(columns).take(order)
+
+
+def _sortable(data: pa.ChunkedArray) -> pa.ChunkedArray:
+    if pa.types.is_list(data.type):
+        return pc.binary_join(data.cast(pa.list_(pa.string())), "|")
+    return data
