@@ -7,7 +7,7 @@ import inspect
 import pkgutil
 import sys
 from collections.abc import Callable, Sequence
-from dataclasses import fields
+from dataclasses import asdict
 from datetime import date
 from importlib import import_module
 from typing import Any
@@ -17,11 +17,12 @@ from pyspark.sql import DataFrame
 from panelcast import plans, streaming
 from panelcast.errors import FeatureMismatchError, InputError
 from panelcast.session import build_session
-from panelcast.settings import Settings
+from panelcast.settings import DEFAULTS, Settings
 from panelcast.sources import files
 from panelcast.streaming.runner import Pace
 
 USER_ERRORS = (InputError, FeatureMismatchError, FileExistsError, FileNotFoundError)
+PLAIN_TYPES = (int, float, date, tuple)
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -77,33 +78,39 @@ def build_parser() -> argparse.ArgumentParser:
         if "pace" in takes:
             command.add_argument("--every", help="keep running at an interval, e.g. '5 minutes'")
             command.add_argument("--files-per-batch", type=int, default=Pace.files_per_batch)
-        if "multiline" in takes:
-            command.add_argument("--multiline", action="store_true", help="fields hold line breaks")
         if "settings" in takes:
-            _add_settings(command)
+            _add_options(command, "settings", asdict(DEFAULTS))
+        _add_options(command, "options of this job", _own_defaults(job))
     return parser
 
 
-def _add_settings(command: argparse.ArgumentParser) -> None:
-    group = command.add_argument_group("settings")
-    for field in fields(Settings):
-        kind = type(field.default)
-        reading = {
-            bool: {"action": "store_true"},
-            date: {"type": date.fromisoformat},
-            tuple: {"type": int, "nargs": "+"},
-        }.get(kind, {"type": kind})
-        flag = "--" + field.name.replace("_", "-")
-        group.add_argument(flag, default=field.default, help="default: %(default)s", **reading)
+def _own_defaults(job: Callable[..., DataFrame]) -> dict[str, Any]:
+    """Those of a job's parameters whose default is a plain value."""
+    defaults = {name: each.default for name, each in inspect.signature(job).parameters.items()}
+    return {name: value for name, value in defaults.items() if isinstance(value, PLAIN_TYPES)}
+
+
+def _add_options(command: argparse.ArgumentParser, title: str, defaults: dict[str, Any]) -> None:
+    group = command.add_argument_group(title)
+    for name, default in defaults.items():
+        if isinstance(default, bool):
+            reading = {"action": "store_true"}
+        elif isinstance(default, tuple):
+            reading = {"type": type(default[0]), "nargs": "+"}
+        else:
+            reading = {"type": date.fromisoformat if isinstance(default, date) else type(default)}
+        flag = "--" + name.replace("_", "-")
+        group.add_argument(flag, default=default, help="default: %(default)s", **reading)
 
 
 def _job_keywords(options: argparse.Namespace) -> dict[str, Any]:
-    given, takes = vars(options), inspect.signature(options.job).parameters
-    keywords = {name: given[name] for name in ("out_dir", "multiline") if name in takes}
+    given = {k: tuple(v) if isinstance(v, list) else v for k, v in vars(options).items()}
+    takes = inspect.signature(options.job).parameters
+    keywords = {name: given[name] for name in _own_defaults(options.job)}
+    if "out_dir" in takes:
+        keywords["out_dir"] = options.out_dir
     if "pace" in takes:
         keywords["pace"] = Pace(options.files_per_batch, options.every)
     if "settings" in takes:
-        chosen = {field.name: given[field.name] for field in fields(Settings)}
-        lists = {name: tuple(value) for name, value in chosen.items() if isinstance(value, list)}
-        keywords["settings"] = Settings(**chosen | lists)
+        keywords["settings"] = Settings(**{name: given[name] for name in asdict(DEFAULTS)})
     return keywords

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -21,6 +23,11 @@ def nan_to_null(value: Column | str) -> Column:
     return F.nanvl(value, F.lit(None))
 
 
+def finite(value: Column) -> Column:
+    """The value, or null if it is infinite or NaN."""
+    return F.when(F.abs(value) < math.inf, value)
+
+
 def cap(value: Column | str, limit: float, keep_missing: bool = False) -> Column:
     """The value if it is below ``limit``, else ``limit``. There is no lower bound.
 

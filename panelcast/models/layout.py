@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, NumericType
 
 from panelcast.errors import FeatureMismatchError
-from panelcast.functions.values import column
+from panelcast.functions.values import column, finite
 from panelcast.operators.encoding import Vocabulary
 from panelcast.sources import files
 
@@ -84,13 +84,11 @@ class FeatureLayout:
     @cached_property
     def array(self) -> Column:
         """The features of a row as an array of doubles."""
+        values = {name: finite(column(name).cast("double")) for name in self.plain}
+        stand_ins = [values[name] for name in self.levels]
         entries = [
-            F.coalesce(
-                column(name).cast("double"),
-                *(self.levels if name in self.levels else ()),
-                F.lit(MISSING),
-            )
-            for name in self.plain
+            F.coalesce(value, *(stand_ins if name in self.levels else ()), F.lit(MISSING))
+            for name, value in values.items()
         ]
         return F.concat(F.array(*entries), self.vocabulary.flags())
 

@@ -11,6 +11,8 @@ from panelcast.operators.columns import move_to_front
 from panelcast.operators.sizing import fits_broadcast
 
 SALTS = 32
+# For a lookup with a row per few facts, of which more copies would outweigh the facts.
+FEW_SALTS = 4
 LOOKUP_JOINS = ("inner", "left", "left_semi", "left_anti")
 
 

@@ -35,6 +35,10 @@ class SeriesSpec:
         """A window over each series from its last row backwards."""
         return Window.partitionBy(*self.keys).orderBy(F.desc(self.time))
 
+    def back(self, name: str, rows: int) -> Column:
+        """A column's value so many rows earlier in the series; null if there is no such row."""
+        return F.lag(name, rows).over(self.oldest_first()) if rows else F.col(name)
+
 
 SALES = SeriesSpec()
 

@@ -76,9 +76,9 @@ def value_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         .agg(F.sum("_rows").alias("row_count"))
     )
     ranked = number_rows(counts, ["column_name", F.desc("row_count"), "value"])
-    first_of_column = ranked.groupBy("column_name").agg(F.min("row_no").alias("first_no"))
-    place = (F.col("row_no") - F.col("first_no") + 1).cast("int")
-    return ranked.join(first_of_column, "column_name").select(*counts.columns, place.alias("place"))
+    one_per_column = F.broadcast(ranked.groupBy("column_name").agg(F.min("row_no").alias("first")))
+    place = (F.col("row_no") - F.col("first") + 1).cast("int")
+    return ranked.join(one_per_column, "column_name").select(*counts.columns, place.alias("place"))
 
 
 def histogram(rows: DataFrame, value: str, bins: int = 10) -> DataFrame:

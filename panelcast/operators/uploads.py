@@ -102,8 +102,7 @@ class LoadedUploads:
     def at(cls, spark: SparkSession, folder: str) -> LoadedUploads:
         """The tables ``uploaded_sales`` and ``upload_quarantine`` of a folder."""
         origin = "line_id bigint, file_name string, line_no int"
-        fields = ", ".join(f"{name} {kind}" for name, kind in FIELDS.items())
-        accepted = StructType.fromDDL(f"{origin}, {fields}")
+        accepted = StructType.fromDDL(f"{origin}, {SALES_HISTORY.ddl}")
         rejected = StructType.fromDDL(f"{origin}, line_text string, status string")
         return cls(
             BatchTable(spark, f"{folder}/uploaded_sales", accepted),

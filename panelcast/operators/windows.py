@@ -6,44 +6,32 @@ Everything here uses the same window, so any mix of these features costs one shu
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelcast.functions.values import array_mean, last_items
 from panelcast.operators.panel import SALES, SeriesSpec
 from panelcast.settings import Settings
 
+WEEK = 7
 
-@dataclass(frozen=True)
-class Rolling:
-    """Statistics over the last ``size`` rows of a series; null unless all of them have a value.
-
-    Rows count, not days. Without ``include_current`` the frame ends on the row before.
-    """
-
-    size: int
-    include_current: bool = True
-    series: SeriesSpec = SALES
-
-    def frame(self) -> WindowSpec:
-        """The rows that the statistics cover."""
-        end = 0 if self.include_current else -1
-        return self.series.oldest_first().rowsBetween(end - self.size + 1, end)
 
-    def mean(self) -> Column:
-        """The arithmetic mean."""
-        return self._if_full(F.sum(self.series.value)) / self.size
+def rolling(
+    aggregate: Callable[[str], Column],
+    size: int,
+    include_current: bool = True,
+    series: SeriesSpec = SALES,
+) -> Column:
+    """Any aggregate, such as ``F.stddev``, of the last ``size`` rows; null unless all have values.
 
-    def stddev(self) -> Column:
-        """The sample standard deviation, exactly 0 if all values are equal."""
-        return self._if_full(F.stddev_samp(self.series.value))
-
-    def _if_full(self, statistic: Column) -> Column:
-        is_full = F.count(self.series.value).over(self.frame()) == self.size
-        return F.when(is_full, statistic.over(self.frame()))
+    Without ``include_current`` the frame ends on the row before.
+    """
+    end = 0 if include_current else -1
+    frame = series.oldest_first().rowsBetween(end - size + 1, end)
+    return F.when(F.count(series.value).over(frame) == size, aggregate(series.value).over(frame))
 
 
 def add_rolling_medians(
@@ -55,13 +43,12 @@ def add_rolling_medians(
     by lags instead, a week at a time to keep the lags few, and then sorted as a short array. NaN
     marks a missing value there, because it sorts last.
     """
-    window = series.oldest_first()
-    days = [F.col(series.value), *(F.lag(series.value, back).over(window) for back in range(1, 7))]
+    days = (series.back(series.value, day) for day in range(WEEK))
     weekly = panel.withColumn("_week", F.array(*(F.coalesce(v, F.lit(math.nan)) for v in days)))
     ordered, medians = {}, {}
     for name, size in sizes.items():
-        earlier_weeks = (F.lag("_week", back).over(window) for back in range(7, size, 7))
-        ordered[name] = F.sort_array(F.slice(F.concat("_week", *earlier_weeks), 1, size))
+        weeks = (series.back("_week", rows) for rows in range(0, size, WEEK))
+        ordered[name] = F.sort_array(F.slice(F.concat(*weeks), 1, size))
         values = F.col(name)
         middle = (values[(size - 1) // 2] + values[size // 2]) / 2
         medians[name] = F.when(~F.isnan(values[size - 1]), middle)
@@ -106,19 +93,18 @@ class TimeFeatures:
         """How many earlier rows the features of one row depend on."""
         return max([*self.lags, *(size - self.include_current for size in self.windows)])
 
-    def columns(self) -> dict[str, Column]:
-        """The features as window expressions, counting rows and ignoring calendar gaps."""
-        value, window = self.series.value, self.series.oldest_first()
-        lags = {name: F.lag(value, lag).over(window) for name, lag in self.lag_names.items()}
+    def add(self, panel: DataFrame) -> DataFrame:
+        """Add the features to a panel, counting rows and ignoring calendar gaps.
+
+        A mean is null unless all its rows exist and have a value.
+        """
+        series = self.series
+        lags = {name: series.back(series.value, lag) for name, lag in self.lag_names.items()}
         means = {
-            name: Rolling(size, self.include_current, self.series).mean()
+            name: rolling(F.sum, size, self.include_current, series) / size
             for name, size in self.mean_names.items()
         }
-        return lags | means
-
-    def add(self, panel: DataFrame) -> DataFrame:
-        """Add the features to a table with one row per series and day."""
-        return panel.withColumns(self.columns())
+        return panel.withColumns(lags | means)
 
     def add_by_calendar(self, panel: DataFrame) -> DataFrame:
         """Add the features counting days instead of rows.

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from panelcast.functions.values import cap
 from panelcast.models.forecast import frozen_features, in_horizon
@@ -17,7 +18,7 @@ from panelcast.operators.panel import PANEL_KEY, to_panel
 from panelcast.operators.scaling import MinMaxScale
 from panelcast.operators.snapshots import carry_snapshot
 from panelcast.operators.stores import add_store_attributes, of_known_stores
-from panelcast.operators.windows import Rolling, TimeFeatures, add_rolling_medians
+from panelcast.operators.windows import TimeFeatures, add_rolling_medians, rolling
 from panelcast.settings import DEFAULTS, Settings
 from panelcast.sources import files
 from panelcast.sources.tables import Inputs
@@ -53,7 +54,7 @@ def rolling_median_stddev(
 ) -> DataFrame:
     """Add the exact median and the sample standard deviation of each full rolling window."""
     medians = {f"rolling_median_{size}_days": size for size in settings.windows}
-    spreads = {f"rolling_stddev_{size}_days": Rolling(size).stddev() for size in settings.windows}
+    spreads = {f"rolling_stddev_{size}_days": rolling(F.stddev, size) for size in settings.windows}
     rows = add_rolling_medians(_sales_panel(spark, data_dir).withColumns(spreads), medians)
     return rows.select(*PANEL_KEY, *medians, *spreads)
 

@@ -14,7 +14,7 @@ from panelcast.operators.holidays import add_holiday_flag
 from panelcast.operators.oil import add_oil_price
 from panelcast.operators.panel import PANEL_KEY, SALES, SERIES, to_panel
 from panelcast.operators.stores import add_store_attributes, of_known_stores
-from panelcast.operators.windows import Rolling
+from panelcast.operators.windows import rolling
 from panelcast.settings import DEFAULTS, Settings
 from panelcast.sources.tables import Inputs
 
@@ -102,7 +102,7 @@ def series_autocorrelation(
     """Measure how strongly each series follows its own past, to choose lags and window sizes."""
     sales = F.col("sales")
     shifted = to_panel(Inputs(spark, data_dir).history).withColumns(
-        {f"lag_{lag}": F.lag(sales, lag).over(SALES.oldest_first()) for lag in lags}
+        {f"lag_{lag}": SALES.back("sales", lag) for lag in lags}
     )
     measures = [
         F.struct(
@@ -120,12 +120,15 @@ def sales_spikes(
     spark: SparkSession, data_dir: str, window: int = 28, threshold: float = 3.0
 ) -> DataFrame:
     """Find the days that lie over ``threshold`` deviations from the mean of the rows before."""
-    prior = Rolling(window, include_current=False)
+    prior = {
+        "prior_mean": rolling(F.avg, window, include_current=False),
+        "prior_stddev": rolling(F.stddev, window, include_current=False),
+    }
     score = F.try_divide(F.col("sales") - F.col("prior_mean"), "prior_stddev")
     return (
         to_panel(Inputs(spark, data_dir).history)
         .select(*PANEL_KEY, "sales")
-        .withColumns({"prior_mean": prior.mean(), "prior_stddev": prior.stddev()})
+        .withColumns(prior)
         .withColumn("score", score)
         .where(F.abs("score") > threshold)
     )

@@ -11,6 +11,7 @@ from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 SESSION_OPTIONS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -25,11 +26,18 @@ SESSION_OPTIONS = {
 def build_session(
     master: str | None = None, options: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start a session with the options the jobs work best with; ``options`` override them."""
+    """Start a session with the options the jobs work best with; ``options`` override them.
+
+    A local session shuffles into one partition per core, unless it is told otherwise.
+    """
     builder = SparkSession.builder.appName("panelcast")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**SESSION_OPTIONS, **(options or {})}).getOrCreate()
+    spark = builder.config(map={**SESSION_OPTIONS, **(options or {})}).getOrCreate()
+    context = spark.sparkContext
+    if context.master.startswith("local") and spark.conf.get(SHUFFLE_PARTITIONS, None) is None:
+        spark.conf.set(SHUFFLE_PARTITIONS, context.defaultParallelism)
+    return spark
 
 
 def side_by_side(

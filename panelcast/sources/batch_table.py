@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from panelcast.sources import files
+from panelcast.sources.tables import small_table
 
 
 @dataclass(frozen=True)
@@ -37,5 +38,5 @@ class BatchTable:
     def read(self) -> DataFrame:
         """All rows of the batches that exist now."""
         if not self.batches():
-            return self.spark.createDataFrame([], self.schema).limit(0)
+            return small_table(self.spark, [], self.schema)
         return self.spark.read.schema(self.schema).parquet(self.path).select(self.schema.names)

@@ -26,6 +26,11 @@ class TableSchema:
     filled: tuple[str, ...] = ()
     by_position: bool = False
 
+    @property
+    def ddl(self) -> str:
+        """The columns as a schema string."""
+        return ", ".join(f"{name} {data_type}" for name, data_type in self.columns.items())
+
     def name_columns(self, rows: DataFrame) -> DataFrame:
         """Apply the positional names, if any, and make sure that no column is missing."""
         if self.by_position:

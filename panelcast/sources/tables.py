@@ -31,12 +31,16 @@ class Inputs:
         """Where the table lies."""
         return f"{self.data_dir}/{table.name}.parquet"
 
-    def read(self, table: TableSchema) -> DataFrame:
-        """The table, checked against its schema and with NaN turned into null."""
+    def existing_path(self, table: TableSchema) -> str:
+        """Where the table lies, or an ``InputError`` if it is not there."""
         path = self.path(table)
         if not files.exists(self.spark, path):
             raise InputError(f"{table.name}: {path} does not exist")
-        return table.conform(self.spark.read.parquet(path))
+        return path
+
+    def read(self, table: TableSchema) -> DataFrame:
+        """The table, checked against its schema and with NaN turned into null."""
+        return table.conform(self.spark.read.parquet(self.existing_path(table)))
 
     @cached_property
     def history(self) -> DataFrame:
@@ -74,8 +78,10 @@ class Inputs:
         return self.read(schemas.UPLOAD_LINES)
 
 
-def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+def small_table(
+    spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str
+) -> DataFrame:
     """A table of a few scores or names, handed over by Arrow so no Python worker has to start."""
-    struct = StructType.fromDDL(schema)
+    struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)

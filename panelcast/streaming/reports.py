@@ -33,7 +33,7 @@ def stream_enrich_updates(
     """
     inputs = Inputs(spark, data_dir)
     reports = runner.read_stream(inputs, SALES_UPDATES, pace).drop("reported_at")
-    enriched = enrichment_chain(inputs, settings).transform(reports.dropDuplicates(["id"]))
+    enriched = enrichment_chain(inputs, settings).transform(runner.first_deliveries(reports))
     path = f"{files.output_folder(spark, out_dir)}/enriched_updates"
     return runner.append_stream(enriched, path, pace)
 
@@ -84,8 +84,7 @@ def stream_report_delays(
     reports = runner.read_stream(Inputs(spark, data_dir), SALES_UPDATES, pace)
     report_day = F.col("reported_at").cast("date")
     delays = (
-        reports.select("id", report_day.alias("report_day"), "date")
-        .dropDuplicates(["id"])
+        runner.first_deliveries(reports.select("id", report_day.alias("report_day"), "date"))
         .withColumn("delay", F.datediff("report_day", "date"))
         .groupBy("report_day")
         .agg(

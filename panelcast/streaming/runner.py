@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from panelcast.sources import files
@@ -22,6 +23,8 @@ STATE_OPTIONS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# By default Spark passes over files that are a week older than the newest one it has seen.
+ANY_AGE = "36500d"
 
 
 @dataclass(frozen=True)
@@ -44,18 +47,26 @@ CATCH_UP = Pace()
 
 def read_stream(inputs: Inputs, table: TableSchema, pace: Pace) -> DataFrame:
     """The table's files as a stream, checked against its schema and with NaN turned into null."""
-    spark, path = inputs.spark, inputs.path(table)
+    spark, path = inputs.spark, inputs.existing_path(table)
     is_file = files.is_file(spark, path)
-    if is_file or files.list_names(spark, path):
-        schema = spark.read.parquet(path).schema
-    else:
-        schema = ", ".join(f"{name} {kind}" for name, kind in table.columns.items())
+    has_files = is_file or files.list_names(spark, path)
+    reader = spark.readStream.schema(spark.read.parquet(path).schema if has_files else table.ddl)
+    reader = reader.options(maxFilesPerTrigger=pace.files_per_batch, maxFileAge=ANY_AGE)
     # The file source takes folders and patterns only, so a single file is named by a pattern.
     source = f"{inputs.data_dir}/{{{table.name}.parquet}}" if is_file else path
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", pace.files_per_batch)
     return table.conform(reader.parquet(source))
 
 
+def first_deliveries(rows: DataFrame) -> DataFrame:
+    """Let each id of a stream through once, however late it comes again.
+
+    Spark's streaming deduplication combines nothing before its shuffle, so a flood of one id
+    would land on one task. A first pass, salted by input partition, thins such a flood out.
+    """
+    thinned = rows.withColumn("_salt", F.spark_partition_id()).dropDuplicates(["id", "_salt"])
+    return thinned.drop("_salt").dropDuplicates(["id"])
+
+
 def append_stream(rows: DataFrame, path: str, pace: Pace) -> DataFrame:
     """Append a stream to a Parquet table, exactly once, and return the table."""
     spark = rows.sparkSession

@@ -9,13 +9,14 @@ import pandas as pd
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from panelcast.operators import gaps
 from panelcast.operators.apply import apply_per_series, map_values
 from panelcast.operators.oil import daily_oil_prices
 from panelcast.operators.panel import SeriesSpec, to_panel
 from panelcast.operators.snapshots import recent_sales, snapshot
-from panelcast.operators.windows import Rolling, TimeFeatures, add_rolling_medians
+from panelcast.operators.windows import TimeFeatures, add_rolling_medians, rolling
 from panelcast.sources.tables import small_table
 from tests.comparison import values
 
@@ -52,13 +53,11 @@ def test_rows_count_and_not_days_unless_asked(spark):
 )
 def test_rolling_statistics_of_any_size_equal_those_of_pandas(spark, sales, hole, size):
     sales[hole] = None
-    rows = add_rolling_medians(one_series(spark, sales), {"median": size}).withColumns(
-        {
-            "mean": Rolling(size).mean(),
-            "std": Rolling(size).stddev(),
-            "earlier": Rolling(size, include_current=False).mean(),
-        }
-    )
+    rows = add_rolling_medians(one_series(spark, sales), {"median": size})
+    rows = rows.withColumn("std", rolling(F.stddev, size))
+    for name, include_current in (("mean", True), ("earlier", False)):
+        rows = TimeFeatures([], [size], include_current).add(rows)
+        rows = rows.withColumnRenamed(f"rolling_mean_{size}_days", name)
     expected = pd.Series(sales, dtype=float).rolling(size).agg(["mean", "median", "std"])
     expected["earlier"] = expected["mean"].shift()
     found = rows.orderBy("date").select(*expected.columns).toArrow().to_pandas()
