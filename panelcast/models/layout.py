@@ -81,21 +81,14 @@ class FeatureLayout:
         """The columns that the vector is built from."""
         return [*self.plain, *self.vocabulary.values]
 
-    @cached_property
-    def array(self) -> Column:
-        """The features of a row as an array of doubles."""
-        values = {name: finite(column(name).cast("double")) for name in self.plain}
-        stand_ins = [values[name] for name in self.levels]
-        entries = [
-            F.coalesce(value, *(stand_ins if name in self.levels else ()), F.lit(MISSING))
-            for name, value in values.items()
-        ]
-        return F.concat(F.array(*entries), self.vocabulary.flags())
+    def add_array(self, rows: DataFrame) -> DataFrame:
+        """Add ``features`` as an array of doubles."""
+        stand_in, features = self._expressions
+        return rows.withColumn("_level", stand_in).withColumn("features", features).drop("_level")
 
-    @property
-    def vector(self) -> Column:
-        """The features of a row as an ML vector."""
-        return array_to_vector(self.array)
+    def add_vector(self, rows: DataFrame) -> DataFrame:
+        """Add ``features`` as an ML vector."""
+        return self.add_array(rows).withColumn("features", array_to_vector("features"))
 
     def check(self, rows: DataFrame) -> None:
         """Raise unless the rows have exactly the model's features, in the same order."""
@@ -105,3 +98,13 @@ class FeatureLayout:
             raise FeatureMismatchError(
                 f"the model was fitted on {self.input_columns}, but the rows have {found}"
             )
+
+    @cached_property
+    def _expressions(self) -> tuple[Column, Column]:
+        values = {name: finite(column(name).cast("double")) for name in self.plain}
+        stand_in = F.coalesce(*(values[name] for name in self.levels), F.lit(MISSING))
+        entries = [
+            F.coalesce(value, "_level" if name in self.levels else F.lit(MISSING))
+            for name, value in values.items()
+        ]
+        return stand_in, F.concat(F.array(*entries), self.vocabulary.flags())

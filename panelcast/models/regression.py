@@ -61,8 +61,7 @@ class SalesModel:
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``prediction``, which is never null and not clipped."""
-        assembled = rows.withColumn("features", self.layout.vector)
-        return self.regressor.transform(assembled).drop("features")
+        return self.regressor.transform(self.layout.add_vector(rows)).drop("features")
 
     def mse(self, rows: DataFrame) -> float:
         """The mean squared error on labelled rows."""

@@ -84,7 +84,7 @@ class TrainingData:
 
     def vectors(self) -> DataFrame:
         """The rows as MLlib takes them: ``features`` and ``label``."""
-        return self.rows.select(self.layout.vector.alias("features"), "label")
+        return self.layout.add_vector(self.rows).select("features", "label")
 
     def matrix(self) -> DataFrame:
         """The vectors, laid out for the many passes of a fit.

@@ -1,40 +1,60 @@
-"""Joins of a large table to a smaller one that hold up when one key has most of the rows."""
+"""Joins that hold up when one key has a large share of the rows.
+
+A hot key is salted: its rows get different salts by the partition that they come from, and the
+row that they match is copied once per salt. The facts' columns come first and keep their order.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.operators.columns import move_to_front
-from panelcast.operators.sizing import fits_broadcast
+from panelcast.operators.sizing import fits_broadcast, shuffle_tasks
+from panelcast.sources.files import materialize
 
-SALTS = 32
-# For a lookup with a row per few facts, of which more copies would outweigh the facts.
-FEW_SALTS = 4
-LOOKUP_JOINS = ("inner", "left", "left_semi", "left_anti")
+JOIN_KINDS = ("inner", "left", "left_semi", "left_anti")
+PIECES_PER_TASK = 4
 
 
 def join_lookup(
-    facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", salts: int = SALTS
+    facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", salts: int = 32
 ) -> DataFrame:
-    """Join many facts to a far smaller table, such as the store register.
+    """Join a batch or stream of facts to a far smaller table, such as the store register.
 
-    The lookup is broadcast if its size allows, and the facts do not move at all. Beyond that
-    size each lookup row is copied ``salts`` times and every partition of the facts meets one of
-    the copies, which deals a hot key out to that many tasks. Adaptive execution splits whatever
-    is still too large. The facts' columns keep their order.
+    The lookup is broadcast if its size allows, and the facts do not move at all. Beyond that size
+    every key is salted, which spares a pass over the facts to find the hot ones. Adaptive
+    execution splits whatever is still too large.
     """
-    if how not in LOOKUP_JOINS:
-        raise ValueError(f"how must be one of {LOOKUP_JOINS}")
     if fits_broadcast(lookup):
-        joined = facts.join(F.broadcast(lookup), list(on), how)
-    else:
-        copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-        salted = facts.withColumn("_salt", F.pmod(F.spark_partition_id(), F.lit(salts)))
-        joined = salted.join(copies, [*on, "_salt"], how).drop("_salt")
-    return move_to_front(joined, facts.columns)
+        return _join(facts, F.broadcast(lookup), on, how)
+    count = F.lit(salts)
+    return _join(_salted(facts, count), _copied(lookup, count), [*on, "_salt"], how).drop("_salt")
+
+
+def join_large(
+    facts: DataFrame, other: DataFrame, on: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join facts to a table with one row per key that may be too large to copy.
+
+    Only hot keys are salted, each cut into pieces of a fraction of one task's fair share, since
+    several pieces may land on one task. There are fewer hot keys than pieces, so their list is
+    broadcast. Finding them takes a pass over the facts, which is skipped if either side is small.
+    """
+    if fits_broadcast(facts) or fits_broadcast(other):
+        return _join(facts, other, on, how)
+    key = F.xxhash64(*on).alias("_key")
+    piece = max(facts.count() / (PIECES_PER_TASK * shuffle_tasks(facts)), 1)
+    needs = facts.groupBy(key).agg(F.ceil(F.count("*") / piece).cast("int").alias("_salts"))
+    hot = F.broadcast(materialize(needs.where(F.col("_salts") > 1)))
+    count = F.coalesce("_salts", F.lit(1))
+    salted, copied = (
+        prepare(side.select("*", key).join(hot, "_key", "left"), count).drop("_key", "_salts")
+        for side, prepare in ((facts, _salted), (other, _copied))
+    )
+    return _join(salted, copied, [*on, "_salt"], how).drop("_salt")
 
 
 def flag_matches(facts: DataFrame, keys: DataFrame, name: str) -> DataFrame:
@@ -49,14 +69,24 @@ def attach(
     on: Sequence[str],
     suffixes: tuple[str, str] = ("_x", "_y"),
 ) -> DataFrame:
-    """Inner-join a table of features, one row per key, telling shared columns apart by suffix.
-
-    Either side may be the larger one, so nothing is copied; adaptive execution picks the
-    strategy and splits a hot key of ``rows``.
-    """
-    shared = [name for name in rows.columns if name in features.columns and name not in on]
+    """Inner-join a table of features, one row per key, telling shared columns apart by suffix."""
+    shared = (set(rows.columns) & set(features.columns)) - set(on)
     left, right = (
         side.withColumnsRenamed({name: name + suffix for name in shared})
         for side, suffix in zip((rows, features), suffixes, strict=True)
     )
-    return left.join(right, list(on))
+    return move_to_front(join_large(left, right, on), on)
+
+
+def _salted(facts: DataFrame, salts: Column) -> DataFrame:
+    return facts.withColumn("_salt", F.pmod(F.spark_partition_id(), salts))
+
+
+def _copied(rows: DataFrame, salts: Column) -> DataFrame:
+    return rows.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+
+
+def _join(facts: DataFrame, other: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+    if how not in JOIN_KINDS:
+        raise ValueError(f"how must be one of {JOIN_KINDS}")
+    return move_to_front(facts.join(other, list(on), how), facts.columns)

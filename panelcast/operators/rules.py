@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from panelcast.functions.values import column
 from panelcast.operators.columns import one_row_each
 from panelcast.operators.holidays import LOCAL, NATIONAL, REGIONAL
-from panelcast.operators.joins import FEW_SALTS, flag_matches, join_lookup
+from panelcast.operators.joins import flag_matches, join_large
 from panelcast.operators.panel import PANEL_KEY, names_a_series
 from panelcast.operators.stores import flag_known_stores
 from panelcast.sources.files import materialize
@@ -64,7 +64,7 @@ def check_repeated_keys(rows: DataFrame) -> Findings:
     )
     surplus = F.count("*") - F.max((F.col("id") == F.col("_kept_id")).cast("int"))
     offences = (
-        join_lookup(rows, materialize(repeated), PANEL_KEY, salts=FEW_SALTS)
+        join_large(rows, materialize(repeated), PANEL_KEY)
         .groupBy(*map(column, rows.columns))
         .agg(surplus.alias("copies"))
         .where(F.col("copies") > 0)

@@ -17,6 +17,11 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= _sql_options(rows).autoBroadcastJoinThreshold()
 
 
+def shuffle_tasks(rows: DataFrame) -> int:
+    """Among how many tasks a shuffle of the rows would be divided."""
+    return _sql_options(rows).numShufflePartitions()
+
+
 def spread_if_small(rows: DataFrame) -> DataFrame:
     """Deal a table out to all cores if it is too small for its scan to be split among them.
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -99,12 +101,12 @@ def training_table(
     """Build the model-ready table: enriched panel rows after the warm-up, with a capped label.
 
     Writes the folder ``training_table`` with the rows, the vocabulary and the ordered feature
-    names, which ``TrainingData.load`` reads. The result lists each row's indicators by name.
+    names, which ``TrainingData.load`` reads. Each row lists its indicators by name.
     """
     path = f"{files.output_folder(spark, out_dir)}/training_table"
-    TrainingData.build(Inputs(spark, data_dir), settings).save(path)
-    data = TrainingData.load(spark, path)
-    rows = drop_columns(data.layout.vocabulary.add_names(data.rows), *STORE_CATEGORIES)
+    data = TrainingData.build(Inputs(spark, data_dir), settings)
+    replace(data, rows=data.layout.vocabulary.add_names(data.rows)).save(path)
+    rows = drop_columns(TrainingData.load(spark, path).rows, *STORE_CATEGORIES)
     return move_to_end(rows, [*TimeFeatures.of(settings).names, "label"])
 
 
@@ -116,7 +118,7 @@ def features_and_label(
     ``features`` is an array in the order of the feature list that ``training_table`` saves.
     """
     data = TrainingData.build(Inputs(spark, data_dir), settings)
-    return data.rows.select(*PANEL_KEY, data.layout.array.alias("features"), "label")
+    return data.layout.add_array(data.rows).select(*PANEL_KEY, "features", "label")
 
 
 def min_max_scaled_features(

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from panelcast import InputError
 from panelcast.operators import columns, profiling, quantiles
-from panelcast.operators.joins import LOOKUP_JOINS, join_lookup
+from panelcast.operators.joins import JOIN_KINDS, join_large, join_lookup
 from panelcast.operators.numbering import number_rows
 from panelcast.operators.scaling import MinMaxScale
 from panelcast.sources.tables import small_table
@@ -38,32 +38,39 @@ def test_head_and_tail_both_come_in_ascending_order(spark):
     assert [row.id for row in columns.tail(rows, 2, ["id"]).collect()] == [98, 99]
 
 
-@pytest.mark.parametrize("how", LOOKUP_JOINS)
-def test_a_salted_join_equals_a_plain_one(spark, without_broadcasts, how):
-    facts = spark.range(0, 300, numPartitions=5).withColumn("key", F.expr("nullif(id % 5, 4)"))
-    lookup = small_table(spark, [(0, "a"), (1, "b"), (None, "c")], "key bigint, name string")
-    plain = columns.move_to_front(facts.join(lookup, "key", how), ["id"])
-    assert_same_rows(join_lookup(facts, lookup, ["key"], how, salts=3), plain)
-
-
-def test_a_hot_key_is_spread_over_tasks_when_the_lookup_is_too_large(spark, without_broadcasts):
-    facts = spark.range(0, 3200, numPartitions=32).withColumn("key", F.expr("least(id, 1)"))
+@pytest.fixture
+def without_coalescing(spark):
+    """Keep all shuffle partitions apart, as they are on large data."""
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
-    try:
-        joined = join_lookup(facts, spark.range(2).toDF("key"), ["key"])
-        sizes = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
-    finally:
-        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    yield
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
+@pytest.mark.parametrize("how", JOIN_KINDS)
+@pytest.mark.parametrize("join", [join_lookup, join_large])
+def test_a_salted_join_equals_a_plain_one(spark, without_broadcasts, join, how):
+    key = F.expr("CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id END")
+    facts = spark.range(0, 300, numPartitions=5).withColumn("key", key)
+    other = small_table(spark, [(0, "hot"), (1, "rare"), (None, "none")], "key bigint, name string")
+    plain = columns.move_to_front(facts.join(other, "key", how), ["id"])
+    assert_same_rows(join(facts, other, ["key"], how), plain)
+
+
+@pytest.mark.parametrize("hot_key", [1, None])
+@pytest.mark.parametrize("join", [join_lookup, join_large])
+def test_a_hot_key_is_spread_over_tasks(
+    spark, without_broadcasts, without_coalescing, join, hot_key
+):
+    key = F.when(F.col("id") == 0, F.col("id")).otherwise(hot_key)
+    facts = spark.range(0, 3200, numPartitions=32).withColumn("key", key)
+    joined = join(facts, spark.range(2).toDF("key"), ["key"], "left")
+    sizes = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 3200 and max(sizes) <= 3200 / 3
 
 
-def test_row_numbers_have_no_holes_across_ranges(spark):
+def test_row_numbers_have_no_holes_across_ranges(spark, without_coalescing):
     rows = spark.range(5000).withColumn("crowded", F.expr("if(id % 3 = 0, 7, id % 11)"))
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
-    try:
-        numbered = number_rows(rows, ["crowded", F.desc("id")])
-    finally:
-        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    numbered = number_rows(rows, ["crowded", F.desc("id")])
     in_order = sorted(numbered.collect(), key=lambda row: (row.crowded, -row.id))
     assert len(numbered.inputFiles()) > 1
     assert [row.row_no for row in in_order] == list(range(5000))
