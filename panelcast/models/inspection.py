@@ -18,8 +18,8 @@ from panelcast.sources.tables import small_table
 def profile_features(data: TrainingData) -> DataFrame:
     """Per feature its present and missing values, its mean and its correlation with the label.
 
-    The rows are read once, at a cost that does not grow with the vocabulary: an indicator's
-    figures follow from how many rows have its value and from their mean label.
+    The rows are read once. Indicators are never spelled out as zeros and ones, because their
+    figures follow from how many rows have the value and from those rows' mean label.
     """
     layout, label = data.layout, F.col("label")
     numbers = [column(name).cast("double") for name in ["label", *layout.plain]]

@@ -19,7 +19,7 @@ from panelcast.settings import Settings
 from panelcast.sources import files
 from panelcast.sources.tables import Inputs
 
-MIN_ROWS_PER_TASK = 20_000
+MIN_ROWS_PER_TASK = 10_000
 MAX_ROWS_PER_TASK = 500_000
 
 

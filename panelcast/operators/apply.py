@@ -29,6 +29,7 @@ def map_values(
     value: Column | str,
     function: Callable[..., Any],
     return_type: DataType | str = "double",
+    /,
     **arguments: Any,
 ) -> Column:
     """Apply ``function(value, **arguments)`` to each value of a column.
@@ -47,6 +48,7 @@ def apply_per_series(
     panel: DataFrame,
     function: Callable[..., pd.DataFrame],
     schema: StructType | str,
+    /,
     series: SeriesSpec = SALES,
     **arguments: Any,
 ) -> DataFrame:

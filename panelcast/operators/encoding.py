@@ -89,7 +89,7 @@ class Vocabulary:
         return F.coalesce(F.array_position(listed, F.col(name)), F.lit(0)).cast("int")
 
     def flags(self) -> Column:
-        """All indicators as one array of 0.0 and 1.0, in an expression of constant size."""
+        """All indicators as one array of 0.0 and 1.0, without an expression for each."""
         parts = []
         for name, values in self.values.items():
             count = len(values[1:])
@@ -102,7 +102,7 @@ class Vocabulary:
     def add_names(self, rows: DataFrame) -> DataFrame:
         """Add ``indicators``, the compact form: a list of the names of the row's set features."""
         names = [
-            F.lit(["", *(Indicator(name, value).name for value in values[1:])])[self.position(name)]
+            F.when(F.col(name).isin(values[1:]), F.concat(F.lit(f"{name}_"), name)).otherwise("")
             for name, values in self.values.items()
         ]
         return rows.withColumn("indicators", F.array_remove(F.array(*names), ""))
@@ -110,7 +110,7 @@ class Vocabulary:
     def add_vector(self, rows: DataFrame) -> DataFrame:
         """Add ``indicators`` and ``one_hot``, a sparse ML vector with a 0/1 entry per indicator.
 
-        A row stores only its few ones, so this form costs the same whatever the vocabulary's
+        A row stores only its few ones, so it takes the same space whatever the vocabulary's
         size. The entries' names are in the column's ML metadata.
         """
         names, named = [indicator.name for indicator in self.indicators], self.add_names(rows)

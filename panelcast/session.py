@@ -41,7 +41,7 @@ def build_session(
 
 
 def side_by_side(
-    spark: SparkSession, actions: Iterable[Callable[[], Result]], at_once: int = 4
+    spark: SparkSession, actions: Iterable[Callable[[], Result]], at_once: int = 6
 ) -> list[Result]:
     """Run independent actions concurrently and return their results in order.
 

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from datetime import date
 from importlib import import_module
 from importlib.util import find_spec
+from itertools import product
 
 import pytest
 
 from panelcast.cli import jobs
 from panelcast.streaming import final_tables_sql
+from tests import chain
 from tests.comparison import assert_same_rows, run_sql
 
 JOBS = jobs()
@@ -60,6 +63,16 @@ def test_on_sample_data_when_no_lookup_can_be_broadcast(
     check(spark, name, sample_dir)
 
 
+@pytest.mark.parametrize(
+    "name", ["one_hot_vocabulary", "enrich_history", "category_value_counts", "folds_by_row"]
+)
+def test_text_is_ordered_by_code_point_and_dates_may_be_extreme(spark, tmp_path, name):
+    families = ["", "\U0001f600", "\uffff", "two\nlines", "null", "'quoted'"]
+    keys = product([date.min, date(2017, 8, 15), date.max], families)
+    history = [(number, day, 1, family, 1.0, 0) for number, (day, family) in enumerate(keys)]
+    check(spark, name, chain.write_tables(tmp_path, sales_history=history, stores=chain.STORES))
+
+
 def test_only_learned_estimated_and_wide_results_lack_a_statement():
     assert set(JOBS) - set(STATEMENTS) == {
         "approx_active_series",
