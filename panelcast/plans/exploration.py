@@ -15,6 +15,7 @@ from panelcast.plans.distributions import sales_histogram, series_mean_box_stats
 from panelcast.plans.enrichment import oil_daily_filled
 from panelcast.plans.features import capped_feature_table
 from panelcast.plans.patterns import sales_by_weekday
+from panelcast.session import side_by_side
 from panelcast.settings import DEFAULTS, Settings
 from panelcast.sources import files
 from panelcast.sources.tables import Inputs
@@ -33,18 +34,25 @@ def exploration_report(
     flagged = add_holiday_flag(add_store_attributes(inputs.history, inputs.stores), inputs.holidays)
     flag_counts = {"true": F.count_if("is_holiday"), "false": F.count_if(~F.col("is_holiday"))}
     box_items = ({"item": name, "value": F.col(name).cast("double")} for name in BOX_FIGURES)
-    boxes = series_mean_box_stats(*job).select("variant", one_row_each(box_items))
-    feature_nulls = {name: _nulls(name) for name in TimeFeatures.of(settings).names}
+    nulls = {name: _nulls(name) for name in TimeFeatures.of(settings).names}
+    boxes, bins, feature_nulls = side_by_side(
+        spark,
+        [
+            lambda: series_mean_box_stats(*job).select("variant", one_row_each(box_items)),
+            lambda: sales_histogram(*job),
+            lambda: files.materialize(_totals("feature_nulls", capped_feature_table(*job), nulls)),
+        ],
+    )
     sections = [
         _totals("rows", inputs.history, {"sales_history": F.count("*")}),
         _totals("rows", inputs.oil_quotes, {"oil_quotes": F.count("*")}),
         _totals("oil_missing", inputs.oil_quotes, {"raw": _nulls("barrel_price")}),
         _totals("oil_missing", oil_daily_filled(*job), {"filled": _nulls("oil_price")}),
         _section(F.concat(F.lit("box_"), "variant"), boxes, "item", "value"),
-        _section("histogram", sales_histogram(*job), "bin", "row_count"),
+        _section("histogram", bins, "bin", "row_count"),
         _totals("is_holiday", flagged, flag_counts),
         _section("weekday", sales_by_weekday(*job), "day_of_week", "total_sales"),
-        _totals("feature_nulls", capped_feature_table(*job), feature_nulls),
+        feature_nulls,
     ]
     path = f"{files.output_folder(spark, out_dir)}/exploration_report"
     return files.write_table(stack(sections), path)

@@ -61,11 +61,11 @@ def stream_daily_family_totals(
     latest = latest_reports(runner.read_stream(Inputs(spark, data_dir), SALES_UPDATES, pace))
     latest = latest.select(*PANEL_KEY, "sales")
     path = f"{files.output_folder(spark, out_dir)}/daily_family_totals"
-    figures = KeyedTable(spark, f"{path}_figures", PANEL_KEY, latest.schema)
+    figures = KeyedTable(spark, f"{path}_figures", PANEL_KEY, latest.schema, sorted_by=["date"])
     totals = KeyedTable(spark, path, ["date", "family"], _daily_totals(figures.read()).schema)
 
     def update(changed: DataFrame, batch: int) -> None:
-        runner.upsert_changes(figures, changed.sortWithinPartitions("date"), batch)
+        runner.upsert_changes(figures, changed, batch)
         days = figures.upserted(batch).agg(F.collect_set("date")).first()[0]
         totals.upsert(_daily_totals(figures.read().where(F.col("date").isin(days))), batch)
 

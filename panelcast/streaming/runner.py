@@ -101,9 +101,13 @@ def for_each_batch(
 
 
 def _run(spark: SparkSession, writer: DataStreamWriter, path: str, pace: Pace) -> None:
+    checkpoint = f"{path}_checkpoint"
+    if files.exists(spark, path) and not files.exists(spark, checkpoint):
+        # Batch numbers would start again, and new rows be taken for replays and passed over.
+        raise FileExistsError(f"{path} exists without its checkpoint; choose another output folder")
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
     with _state_on_disk(spark):
-        query = writer.option("checkpointLocation", f"{path}_checkpoint").trigger(**trigger).start()
+        query = writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
     try:
         query.awaitTermination()
     finally:

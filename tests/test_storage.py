@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from datetime import date
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -49,7 +50,7 @@ def test_scratch_tables_lie_in_the_shared_folder(spark):
 
 
 def test_the_newest_upsert_wins_before_and_after_compaction(spark, tmp_path):
-    table, expected = KeyedTable(spark, str(tmp_path), ["key"], compact_after=3), {}
+    table, expected = KeyedTable(spark, str(tmp_path), ["key"], max_versions=3), {}
     for change in ({"a": 1, "b": 1}, {"b": 2, "c": 2}, {"c": None}, {"a": 4}, {}, {"b": 6}):
         table.upsert(pairs(spark, **change))
         expected |= change
@@ -59,6 +60,19 @@ def test_the_newest_upsert_wins_before_and_after_compaction(spark, tmp_path):
     assert dict(table.upserted(3).collect()) == {"a": 4}
 
 
+def test_small_changes_are_folded_without_rewriting_a_large_table(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["key"], max_versions=3)
+    expected = {str(number): number for number in range(20_000)}
+    table.upsert(pairs(spark, **expected))
+    for number in range(1, 7):
+        change = {"7": -number, f"new {number}": None}
+        table.upsert(pairs(spark, **change))
+        expected |= change
+        assert sorted(map(tuple, table.read().collect())) == sorted(expected.items())
+    versions = {Path(file).parent.name for file in table.read().inputFiles()}
+    assert versions == {"000000000000-full", "000000000005-folded", "000000000006-changes"}
+
+
 def test_replayed_versions_and_unfinished_drafts_change_nothing(spark, tmp_path):
     schema = pairs(spark).schema
     keyed = KeyedTable(spark, f"{tmp_path}/keyed", ["key"], schema)
