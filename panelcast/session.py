@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -46,10 +47,14 @@ def side_by_side(
     """Run independent actions concurrently and return their results in order.
 
     One action's tasks fill the cores that another leaves idle between its stages. The threads
-    inherit the caller's job group and tags, so cancelling the caller cancels them too.
+    inherit the caller's job group and tags, so cancelling the caller cancels them too, and its
+    open block of scratch tables.
     """
     with ThreadPoolExecutor(at_once) as pool:
-        pending = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        pending = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
+            for action in actions
+        ]
         try:
             return [future.result() for future in pending]
         finally:

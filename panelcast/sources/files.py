@@ -8,13 +8,17 @@ streaming checkpoints.
 
 from __future__ import annotations
 
+import io
 import json
 import posixpath
 import tempfile
 import uuid
+import zipfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from datetime import datetime, timezone
+from pathlib import Path
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -101,20 +105,73 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(str(path))
 
 
+class Scratch:
+    """A block whose scratch tables are removed when it ends.
+
+    Every ``materialize`` inside ``with Scratch() as scratch`` belongs to the block. Whatever is
+    read afterwards must be written out or passed through ``scratch.keep``.
+    """
+
+    def __enter__(self) -> Scratch:
+        self.tables: list[tuple[Any, Any]] = []
+        self._outer = _OPEN_SCRATCH.get()
+        _OPEN_SCRATCH.set(self)
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        _OPEN_SCRATCH.set(self._outer)
+        for file_system, location in self.tables:
+            file_system.delete(location, True)
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """Materialize the result of the block, so that it outlives the tables it came from."""
+        return _store(rows, self._outer)
+
+
+_OPEN_SCRATCH: ContextVar[Scratch | None] = ContextVar("open_scratch", default=None)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once into a scratch table in the shared folder, and read them from there.
 
     Unlike a cache the table outlives lost executors, and Spark knows its true size when it plans
-    a join. It is removed when the application ends.
+    a join. It is removed when the enclosing ``Scratch`` block ends, or else the application.
     """
+    return _store(rows, _OPEN_SCRATCH.get())
+
+
+def _store(rows: DataFrame, owner: Scratch | None) -> DataFrame:
     spark = rows.sparkSession
     path = f"{shared_folder(spark)}/panelcast/scratch-{uuid.uuid4().hex}"
     rows.write.parquet(path)
     file_system, location = _locate(spark, path)
-    file_system.deleteOnExit(location)
+    if owner is None:
+        file_system.deleteOnExit(location)
+    else:
+        owner.tables.append((file_system, location))
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def ship_package(spark: SparkSession) -> None:
+    """Let the executors import this package, for tasks that call its Python code.
+
+    Nothing is done if it came from an archive, as with ``--py-files``, or was shipped before.
+    """
+    package, context = Path(__file__).parents[1], spark.sparkContext
+    name = f"{package.name}-{context.applicationId}.zip"
+    if not package.is_dir() or any(path.endswith(name) for path in context.listFiles):
+        return
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
+        for module in package.rglob("*.py"):
+            archive.write(module, module.relative_to(package.parent))
+    path = f"{shared_folder(spark)}/panelcast/{name}"
+    _write_bytes(spark, path, content.getvalue())
+    file_system, location = _locate(spark, path)
+    file_system.deleteOnExit(location)
+    context.addPyFile(file_system.makeQualified(location).toString())
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows on the executors for the length of a block that reads them more than once."""
@@ -132,11 +189,15 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 def write_json(spark: SparkSession, path: str, document: Any) -> None:
     """Publish a small JSON document, such as a list of feature names."""
+    _write_bytes(spark, path, json.dumps(document, indent=2, ensure_ascii=False).encode())
+
+
+def _write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     with publishing(spark, path) as draft:
         file_system, location = _locate(spark, draft)
         stream = file_system.create(location, False)
         try:
-            stream.write(json.dumps(document, indent=2, ensure_ascii=False).encode())
+            stream.write(content)
         finally:
             stream.close()
 
