@@ -36,7 +36,9 @@ WINDOWS_AT_ONCE = 1024
 # A document's logit is SHARPNESS times the log of the summed odds of its WORST_WINDOWS. A word that
 # is only suspicious must therefore recur, while one that is plainly toxic is enough.
 WORST_WINDOWS = 8
-SHARPNESS = 4
+SHARPNESS = 3
+# The chance that a text is labelled toxic for a reason that none of its words shows.
+UNEXPLAINED = 0.02
 
 
 @dataclass(frozen=True)
@@ -55,7 +57,7 @@ class ToxicityClassifier:
     steps: int = 150
     batch_size: int = 32
     learning_rate: float = 0.02
-    embedding_rate: float = 0.001
+    embedding_rate: float = 0.0003
     seed: int = 0
 
     def fit(
@@ -95,11 +97,10 @@ class ToxicityClassifier:
             Adam(network.embeddings, self.embedding_rate, self.steps),
         ]
         for _ in range(self.steps):
-            chosen = np.concatenate([random.choice(some, self.batch_size // 2) for some in by_label])
-            counts = words.counts[chosen]
-            positions = concatenated_ranges(starts_of(words.counts)[chosen], counts)
+            clean, toxic = (random.choice(rows, self.batch_size // 2) for rows in by_label)
+            positions, counts, marks = _batch(words.counts, clean, toxic)
             used, batch = np.unique(codes[positions], return_inverse=True)
-            _, gradients = network.loss_and_gradients(inputs.take(used), batch, counts, labels[chosen])
+            _, gradients = network.loss_and_gradients(inputs.take(used), batch, counts, marks)
             for optimiser in optimisers:
                 optimiser.step(gradients)
         return ToxicityModel(toxic_share, evidence, network)
@@ -117,11 +118,13 @@ class ToxicityModel:
     network: AttentionNetwork | None = None
 
     def score(self, docs: DataFrame, text: str = "text", threshold: float = THRESHOLD) -> DataFrame:
-        """Add ``score``, and ``predicted``, which is 1 from the threshold up. Nothing is shuffled."""
+        """Add ``score`` and ``predicted``, which is 1 from the threshold up, without a shuffle."""
         score = self._score(docs, text)
         return docs.withColumns({"score": score, "predicted": (score >= threshold).cast("int")})
 
-    def drop_toxic(self, docs: DataFrame, text: str = "text", threshold: float = THRESHOLD) -> DataFrame:
+    def drop_toxic(
+        self, docs: DataFrame, text: str = "text", threshold: float = THRESHOLD
+    ) -> DataFrame:
         """The rows that score below the threshold, unchanged."""
         return docs.where(self._score(docs, text) < threshold)
 
@@ -158,14 +161,16 @@ class WordInputs:
             (hashes % EMBEDDING_ROWS).astype(np.int32)
             for hashes in (spellings.word_hashes, scramble(trigrams))
         )
-        per_word = (np.tile(each, len(evidences)) for each in (word_rows, starts_of(counts), counts))
+        per_word = np.tile([word_rows, starts_of(counts), counts], len(evidences))
         return cls(np.concatenate(evidences), *per_word, trigram_rows)
 
     def take(self, numbers: np.ndarray) -> WordInputs:
         """The inputs of some of the words."""
         counts = self.trigram_counts[numbers]
         rows = self.trigram_rows[concatenated_ranges(self.trigram_starts[numbers], counts)]
-        return WordInputs(self.evidence[numbers], self.word_rows[numbers], starts_of(counts), counts, rows)
+        return WordInputs(
+            self.evidence[numbers], self.word_rows[numbers], starts_of(counts), counts, rows
+        )
 
 
 class AttentionNetwork:
@@ -202,8 +207,9 @@ class AttentionNetwork:
         states, tape = self.gru.forward(vectors, windows)
         attention, values, scores = self._attend(states, windows)
         pooled = _log_summed_odds(owners, scores, len(counts))
-        d_pooled = SHARPNESS * (sigmoid(SHARPNESS * pooled) - labels) / len(labels)
-        d_scores = (d_pooled[owners] * np.exp(scores - pooled[owners])).astype(states.dtype)
+        loss, d_logits = _cross_entropy(SHARPNESS * pooled, labels)
+        shares = np.exp(scores - pooled[owners])
+        d_scores = (SHARPNESS * d_logits[owners] * shares).astype(states.dtype)
         d_values = attention * d_scores
         d_attention = d_values * (values - scores)
         d_states = (
@@ -216,7 +222,7 @@ class AttentionNetwork:
             "output": np.tensordot(d_values, states, 2),
             "output_bias": d_scores.sum(keepdims=True),
         }
-        return np.logaddexp(0, SHARPNESS * pooled * (1 - 2 * labels)).mean(), gradients
+        return loss, gradients
 
     def _embed(self, inputs: WordInputs) -> np.ndarray:
         """Each word's vector: its embedding, the mean of its trigrams', and its evidence."""
@@ -260,5 +266,28 @@ class AttentionNetwork:
         return attention, values, (attention * values).sum(axis=0)
 
 
+def _batch(counts: np.ndarray, clean: np.ndarray, toxic: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The positions of the chosen texts' words, and each text's count and label.
+
+    The clean texts come a second time, joined into one, to teach that length alone is harmless.
+    """
+    chosen = np.concatenate([clean, toxic])
+    laid_out = np.concatenate([chosen, clean])
+    return (
+        concatenated_ranges(starts_of(counts)[laid_out], counts[laid_out]),
+        np.append(counts[chosen], counts[clean].sum()),
+        np.repeat([0, 1, 0], [len(clean), len(toxic), 1]),
+    )
+
+
 def _log_summed_odds(owners: np.ndarray, scores: np.ndarray, count: int) -> np.ndarray:
     return np.log(np.bincount(owners, np.exp(scores.astype(float)), count) + 1e-300)
+
+
+def _cross_entropy(logits: np.ndarray, labels: np.ndarray) -> tuple[float, np.ndarray]:
+    """The mean loss and its gradient. An unexplained label does not get harmless words blamed."""
+    shown = sigmoid(logits)
+    marked = UNEXPLAINED + (1 - UNEXPLAINED) * shown
+    losses = np.where(labels, -np.log(marked), np.logaddexp(0, logits))
+    slopes = np.where(labels, (UNEXPLAINED - 1) * shown * (1 - shown) / marked, shown)
+    return losses.mean(), slopes / len(labels)

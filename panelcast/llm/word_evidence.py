@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import string
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
@@ -20,7 +20,9 @@ from panelcast.llm.arrays import concatenated_ranges, scramble, starts_of
 from panelcast.llm.words import Words, flat_bytes, hash_words
 
 NGRAM_BYTES = (4, 5, 6, 7, 8)
-CHANNELS = 1 + len(NGRAM_BYTES)
+# The whole word, each n-gram width, and how familiar the word is from clean text.
+CHANNELS = len(NGRAM_BYTES) + 2
+WHOLE_WORD, FAMILIARITY = 0, CHANNELS - 1
 PSEUDO_COUNT = 2
 WEAKEST_EVIDENCE = 0.5
 PUNCTUATION_TO_SPACE = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
@@ -33,7 +35,7 @@ def plain_words(texts: pa.Array) -> Words:
     spaced = [text.translate(PUNCTUATION_TO_SPACE) for text in texts.cast(pa.binary()).to_pylist()]
     words = Words.split(pa.array(spaced, pa.binary()).view(pa.string()))
     plain = pc.utf8_lower(pc.utf8_trim(words.vocabulary, OTHER_PUNCTUATION)).dictionary_encode()
-    return Words(plain.dictionary, plain.indices.to_numpy()[words.codes], words.owners, words.counts)
+    return replace(words, vocabulary=plain.dictionary, codes=plain.indices.to_numpy()[words.codes])
 
 
 class Spellings:
@@ -62,7 +64,7 @@ class Spellings:
 
 @dataclass(frozen=True)
 class Evidence:
-    """For each channel, the ``features`` that lean towards toxic text and their ``counts`` by label."""
+    """The ``counts`` by label of all words, and of the n-grams that lean towards toxic text."""
 
     features: list[pd.Index]
     counts: list[np.ndarray]
@@ -73,10 +75,10 @@ class Evidence:
         """Count the features of labelled texts."""
         uses = _independent_uses(words, labels)
         evidence = cls([], [], (uses[1].sum() + 1) / (uses.sum() + 2))
-        for features, owners in spellings.channels():
+        for channel, (features, owners) in enumerate(spellings.channels()):
             numbers, distinct = pd.factorize(features)
             clean, toxic = (np.bincount(numbers, row[owners], len(distinct)) for row in uses)
-            telling = evidence._strength(clean - 1, toxic) > 0
+            telling = (evidence._strength(clean - 1, toxic) > 0) | (channel == WHOLE_WORD)
             evidence.features.append(pd.Index(distinct[telling]))
             evidence.counts.append(np.stack([clean[telling], toxic[telling]]).astype(np.float32))
         return evidence
@@ -87,12 +89,15 @@ class Evidence:
         A training text must not vouch for itself, so one use under its label, ``counted_as``, is
         taken back.
         """
+        own_use = np.array([[counted_as == 0], [counted_as == 1]])
         strongest = np.zeros((CHANNELS, len(spellings.word_hashes)), np.float32)
         for channel, (features, owners) in enumerate(spellings.channels()):
             rows = self.features[channel].get_indexer(features)
-            clean, toxic = self.counts[channel][:, rows[rows >= 0]]
-            strength = self._strength(clean - (counted_as == 0), toxic - (counted_as == 1))
-            np.maximum.at(strongest[channel], owners[rows >= 0], strength.astype(np.float32))
+            clean, toxic = np.maximum(self.counts[channel][:, rows[rows >= 0]] - own_use, 0)
+            strength = self._strength(clean, toxic).astype(np.float32)
+            np.maximum.at(strongest[channel], owners[rows >= 0], strength)
+            if channel == WHOLE_WORD:
+                strongest[FAMILIARITY, rows >= 0] = clean / (clean + PSEUDO_COUNT)
         return strongest.T
 
     def _strength(self, clean: np.ndarray, toxic: np.ndarray) -> np.ndarray:
