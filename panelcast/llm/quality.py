@@ -27,6 +27,7 @@ class QualityClassifier:
 
     The word vectors need no labels and come from all documents. The network learns from a sample
     of at most ``max_documents`` labelled ones, every fifth of which only sets the temperature.
+    ``input_noise`` and the L1 penalty ``sparsity`` keep it from learning a small sample by heart.
     """
 
     indexing: RandomIndexing = RandomIndexing()
@@ -36,6 +37,7 @@ class QualityClassifier:
     batch_size: int = 128
     learning_rate: float = 0.01
     input_noise: float = 0.5
+    sparsity: float = 0.003
     seed: int = 0
 
     def fit(
@@ -72,9 +74,12 @@ class QualityClassifier:
         for _ in range(self.steps):
             chosen = np.concatenate([random.choice(rows, self.batch_size // 2) for rows in fitted])
             noisy = random.normal(features[chosen], self.input_noise * network.spread)
-            optimiser.step(network.loss_and_gradients(noisy, labels[chosen])[1])
+            _, gradients = network.loss_and_gradients(noisy, labels[chosen])
+            gradients["hidden"] += self.sparsity * np.sign(network.weights["hidden"])
+            optimiser.step(gradients)
         if all(map(len, set_aside)):
-            network.temperature = fit_temperature(*(network.logits(features[rows]) for rows in set_aside))
+            unseen = [network.logits(features[rows]) for rows in set_aside]
+            network.temperature = fit_temperature(*unseen)
         return network
 
 
@@ -90,7 +95,7 @@ class QualityModel:
     network: TwoLayerNetwork | None = None
 
     def score(self, docs: DataFrame, text: str = "text", threshold: float = THRESHOLD) -> DataFrame:
-        """Add ``score``, and ``predicted``, which is 1 from the threshold up. Nothing is shuffled."""
+        """Add ``score`` and ``predicted``, which is 1 from the threshold up, without a shuffle."""
         score = map_texts(docs.sparkSession, self.score_batch, pa.float64(), text_of(text))
         return docs.withColumns({"score": score, "predicted": (score >= threshold).cast("int")})
 

@@ -7,6 +7,7 @@ similar directions. That takes one pass and only sums, which merge in any order.
 
 from __future__ import annotations
 
+import string
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -15,12 +16,20 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelcast.llm.arrays import scramble
+from panelcast.llm.arrays import scramble, starts_of
 from panelcast.llm.columns import text_of, text_slices
-from panelcast.llm.words import Words, hash_words
+from panelcast.llm.words import Words, flat_bytes, hash_words
 from panelcast.sources.files import ship_package
 
 WORDS_AT_ONCE = 1 << 13
+# Capitals, digits and all other letters each become one byte; punctuation stays as it is.
+BYTE_CLASSES = np.frombuffer(
+    bytes.maketrans(
+        (string.ascii_uppercase + string.digits + string.ascii_lowercase).encode(),
+        b"A" * 26 + b"0" * 10 + b"a" * 26,
+    )[:128].ljust(256, b"a"),
+    np.uint8,
+)
 
 
 @dataclass(frozen=True)
@@ -45,7 +54,8 @@ class RandomIndexing:
         sums = partial_sums.groupBy("bucket").agg(*map(F.sum, components)).toArrow()
         table = np.zeros((self.buckets, self.dimensions), np.float32)
         table[sums["bucket"].to_numpy()] = np.column_stack(sums.columns[1:])
-        return WordVectors(table / np.maximum(np.linalg.norm(table, axis=1, keepdims=True), 1))
+        table /= np.maximum(np.linalg.norm(table, axis=1, keepdims=True), 1)
+        return WordVectors(self, table)
 
     def add_contexts(self, sums: np.ndarray, texts: pa.Array) -> None:
         """Add to each word's row the index vectors of the word before it and the word after it."""
@@ -54,13 +64,17 @@ class RandomIndexing:
         rows = (hashes % self.buckets).astype(np.int64) * self.dimensions
         in_one_text = words.owners[1:] == words.owners[:-1]
         before, after = words.codes[:-1][in_one_text], words.codes[1:][in_one_text]
-        for word, neighbour in ((before, after), (after, before)):
-            for _ in range(self.nonzeros):
-                hashes = scramble(hashes)
-                components = ((hashes >> 1) % self.dimensions).astype(np.int64)
-                signs = 2 * (hashes & 1).astype(np.int64) - 1
+        for components, signs in self.index_entries(hashes):
+            for word, neighbour in ((before, after), (after, before)):
                 np.add.at(sums.reshape(-1), rows[word] + components[neighbour], signs[neighbour])
 
+    def index_entries(self, hashes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The component and the sign of each entry of the hashes' index vectors."""
+        for _ in range(self.nonzeros):
+            hashes = scramble(hashes)
+            components, bits = ((hashes >> 1) % self.dimensions, hashes & 1)
+            yield components.astype(np.int64), 2 * bits.astype(np.int64) - 1
+
     @property
     def _columns(self) -> list[str]:
         return ["bucket", *(f"component_{number}" for number in range(self.dimensions))]
@@ -76,27 +90,44 @@ class RandomIndexing:
 
 @dataclass(frozen=True)
 class WordVectors:
-    """A vector of length 1 for each bucket of words, or zeros for a bucket never seen."""
+    """A word's vector is its bucket's row of ``contexts``, then the index vector of its shape.
+
+    The rows have length 1, or are zero for a bucket never seen. The shape, such as capitals that
+    end in two exclamation marks, carries over to rare words and to other languages.
+    """
 
-    table: np.ndarray
+    indexing: RandomIndexing
+    contexts: np.ndarray
 
     def pool(self, texts: pa.Array) -> np.ndarray:
-        """One row of features per text, from the vectors of all its words.
+        """One row per text: the mean vector of all its words, and two measures of repetition.
 
-        They are the mean, the root mean square, and the mean cosine between neighbours, which
-        exposes repetition. A text without words gets zeros.
+        They are the shares of words that repeat any earlier word, and the word just before. A text
+        without words gets zeros.
         """
         words = Words.split(texts)
-        rows = (hash_words(words.vocabulary) % len(self.table)).astype(np.int64)[words.codes]
-        width = self.table.shape[1]
-        sums = np.zeros((len(texts), 2 * width + 1))
-        for total, end, count in zip(sums, np.cumsum(words.counts), words.counts, strict=True):
-            for first in range(end - count, end, WORDS_AT_ONCE):
-                with_next = self.table.take(rows[first : min(first + WORDS_AT_ONCE + 1, end)], axis=0)
-                vectors = with_next[:WORDS_AT_ONCE]
-                total[:width] += vectors.sum(axis=0)
-                total[width:-1] += np.square(vectors).sum(axis=0)
-                total[-1] += (with_next[:-1] * with_next[1:]).sum()
-        means = sums / np.maximum(words.counts, 1)[:, None]
-        means[:, width:-1] **= 0.5
-        return means
+        vectors = self.of(words.vocabulary)
+        sums = np.zeros((len(texts), vectors.shape[1] + 2))
+        for total, start, count in zip(sums, starts_of(words.counts), words.counts, strict=True):
+            codes = words.codes[start : start + count]
+            for first in range(0, count, WORDS_AT_ONCE):
+                total[:-2] += vectors.take(codes[first : first + WORDS_AT_ONCE], axis=0).sum(axis=0)
+            in_order = np.sort(codes)
+            total[-2] = np.count_nonzero(in_order[1:] == in_order[:-1])
+            total[-1] = np.count_nonzero(codes[1:] == codes[:-1])
+        return sums / np.maximum(words.counts, 1)[:, None]
+
+    def of(self, vocabulary: pa.Array) -> np.ndarray:
+        """The vector of each word."""
+        shapes = np.zeros((len(vocabulary), self.indexing.dimensions), np.float32)
+        for components, signs in self.indexing.index_entries(_shapes(vocabulary)):
+            shapes[np.arange(len(vocabulary)), components] += signs
+        return np.hstack([self.contexts[hash_words(vocabulary) % len(self.contexts)], shapes])
+
+
+def _shapes(vocabulary: pa.Array) -> np.ndarray:
+    """The classes of each word's first byte and of its last two, as one number."""
+    content, lengths = flat_bytes(vocabulary)
+    first, last = starts_of(lengths), np.cumsum(lengths) - 1
+    classes = BYTE_CLASSES[content[np.stack([first, np.maximum(last - 1, first), last], axis=1)]]
+    return classes @ np.array([1 << 16, 1 << 8, 1])
