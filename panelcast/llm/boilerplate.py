@@ -12,7 +12,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelcast.llm.columns import column, row_key, spare_name
+from panelcast.functions.values import column
+from panelcast.llm.columns import row_key, spare_name
 from panelcast.sources.files import Scratch, materialize
 
 BLANKS = " \t\r\x0b\x0c"

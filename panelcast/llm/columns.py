@@ -12,17 +12,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from panelcast.functions.values import quoted
+from panelcast.functions.values import column
 from panelcast.sources.files import ship_package
 
 SLICE_BYTES = 4 << 20
 
 
-def column(name: str) -> Column:
-    """A top-level column, whatever characters its name holds."""
-    return F.col(quoted(name))
-
-
 def text_of(name: str) -> Column:
     """A text column as valid UTF-8, with the empty text for null."""
     return F.make_valid_utf8(F.coalesce(column(name).cast("string"), F.lit("")))
@@ -58,8 +53,8 @@ def map_texts(
     shared = spark.sparkContext.broadcast(function)
 
     def map_batch(*arrays: pa.Array) -> pa.Array:
-        parts = (shared.value(*(array[some] for array in arrays)) for some in text_slices(arrays[0]))
-        return pa.concat_arrays(list(parts))
+        slices = ([array[some] for array in arrays] for some in text_slices(arrays[0]))
+        return pa.concat_arrays([shared.value(*arguments) for arguments in slices])
 
     return F.arrow_udf(map_batch, from_arrow_type(returns))(texts, *others)
 

@@ -19,7 +19,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelcast.llm.columns import column, map_texts, row_key, spare_name, text_of
+from panelcast.functions.values import column
+from panelcast.llm.columns import map_texts, row_key, spare_name, text_of
 from panelcast.operators.columns import stack
 from panelcast.sources.files import Scratch, materialize
 
@@ -152,7 +153,7 @@ class PassageMatcher:
         ]
 
     def _shared_runs(self, words: list[bytes]) -> Iterator[tuple[int, int, int]]:
-        """Each longest run of words shared with a passage that holds a window: first, end, passage."""
+        """First word, end and passage of each longest shared run of words that holds a window."""
         if not len(self._automaton):
             return
         normal = _spaced(words)

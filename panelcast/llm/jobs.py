@@ -154,5 +154,5 @@ def _held_out_flag() -> Column:
 
 def _spans(spans: Column, label: str) -> Column:
     """A list of spans as one text, such as ``hex:0:32,hex:40:72``."""
-    each = F.transform(spans, lambda span: F.concat_ws(":", span[label], span["start"], span["end"]))
+    each = F.transform(spans, lambda at: F.concat_ws(":", at[label], at["start"], at["end"]))
     return F.array_join(each, ",")

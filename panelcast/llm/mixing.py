@@ -16,7 +16,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelcast.llm.columns import column, row_key, spare_name, text_of
+from panelcast.functions.values import column
+from panelcast.llm.columns import row_key, spare_name, text_of
 from panelcast.llm.draws import DRAWS, SplittingTree
 from panelcast.llm.sampling import luck
 from panelcast.operators.joins import PIECES_PER_TASK, join_lookup
@@ -98,10 +99,9 @@ class Mixer:
         The running sum is taken within ranges of the random order, so a hot source is spread over
         many tasks. Only the ranges' totals are summed per source.
         """
-        null_safe = F.array("source")
-        known = join_lookup(
-            sizes.withColumn("source", null_safe), sources.withColumn("source", null_safe), ["source"]
-        )
+        # Inside an array, a null source equals itself.
+        sizes, sources = (rows.withColumn("source", F.array("source")) for rows in (sizes, sources))
+        known = join_lookup(sizes, sources, ["source"])
         order = luck(self.seed, F.col("row"))
         ranged = materialize(
             known.withColumns({"luck": order, "range": F.floor(order * F.col("ranges"))})
@@ -123,7 +123,7 @@ class Mixer:
         epochs = laid_out.withColumn("epoch", F.explode(F.lit(list(range(self.max_epochs)))))
         begin = F.col("start") + F.col("epoch") * F.col("source_size")
         end = F.least(begin + F.col("size"), "words")
-        first, last = (F.call_function("div", at, F.lit(self.block_words)) for at in (begin, end - 1))
+        first, last = (F.floor(word / self.block_words) for word in (begin, end - 1))
         blocks = epochs.where(begin < end).withColumn("block", F.explode(F.sequence(first, last)))
         block_begin = F.col("block") * self.block_words
         piece_begin = F.greatest(begin, block_begin)

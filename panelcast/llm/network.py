@@ -81,7 +81,9 @@ class BiGRU:
         fed = vectors @ self.weights["gru_input"] + self.weights["gru_bias"]
         return np.pad(fed, [(0, 0), (0, 0), (1, 0), (0, 0)]).reshape(3, -1, self.hidden)
 
-    def states(self, projected: np.ndarray, codes: np.ndarray, tape: Tape | None = None) -> np.ndarray:
+    def states(
+        self, projected: np.ndarray, codes: np.ndarray, tape: Tape | None = None
+    ) -> np.ndarray:
         """Both directions' states side by side, by (position, sequence)."""
         rows = np.stack([codes, codes[::-1] + projected.shape[1] // 2], axis=1) - PADDING
         states = np.zeros((len(codes) + 1, *rows.shape[1:], self.hidden), projected.dtype)
@@ -130,7 +132,9 @@ class BiGRU:
         return gradients, sum_by_row(codes, d_inputs, len(tape.vectors))
 
 
-def cut_sequences(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray, width: int) -> np.ndarray:
+def cut_sequences(
+    codes: np.ndarray, starts: np.ndarray, ends: np.ndarray, width: int
+) -> np.ndarray:
     """The stretches of a flat array as one batch for ``BiGRU``, padded to ``width``."""
     positions = starts + np.arange(width)[:, None]
     return np.where(positions < ends, codes.take(positions, mode="clip"), np.int64(PADDING))

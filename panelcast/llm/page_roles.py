@@ -68,11 +68,13 @@ def _marks_furniture(tag: str, attributes: str, in_article: bool) -> bool:
     names = " ".join(NAMING_ATTRIBUTE.findall(attributes))
     words = {word.lower() for word in NAME_WORD.findall(names)}
     is_page_header = not in_article and (tag == "header" or "header" in words)
-    is_hidden = "hidden" in QUOTED_VALUE.sub("", attributes).lower().replace("=", " ").split()
     is_named = not words.isdisjoint(FURNITURE_WORDS) and not (in_article and tag in HEADINGS)
-    return (
-        tag == "form" or is_page_header or is_named or is_hidden or bool(HIDING_STYLE.search(attributes))
-    )
+    return tag == "form" or is_page_header or is_named or _is_hidden(attributes)
+
+
+def _is_hidden(attributes: str) -> bool:
+    names = QUOTED_VALUE.sub("", attributes).lower().replace("=", " ").split()
+    return "hidden" in names or HIDING_STYLE.search(attributes) is not None
 
 
 def _with_descendants(page: Page, elements: set[Element]) -> set[Element]:

@@ -10,12 +10,13 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelcast.llm.columns import column, text_of
+from panelcast.functions.values import column
+from panelcast.llm.columns import text_of
 
 
 @dataclass(frozen=True)
 class LabelledSample:
-    """Distinct ``rows`` of ``label``, ``text`` and ``luck``, and the ``share`` of 1 in all labels."""
+    """Distinct ``rows`` (label, text, luck), and the ``share`` of all labels that are 1."""
 
     rows: DataFrame
     share: float
@@ -49,7 +50,9 @@ def sample_labelled(
     they are broadcast, so only sampled texts are shuffled.
     """
     known = labels.where(column(doc_id).isNotNull()).select(
-        column(doc_id).alias("id"), column(label).cast("int").alias("label"), luck(seed, column(doc_id))
+        column(doc_id).alias("id"),
+        column(label).cast("int").alias("label"),
+        luck(seed, column(doc_id)),
     )
     counts = dict(known.where(F.col("label").isin(0, 1)).groupBy("label").count().collect())
     chosen = take_per_label(known, counts, size // 2).drop("luck")

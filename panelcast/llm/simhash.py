@@ -17,7 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from panelcast.llm.columns import column, map_texts, row_key, spare_name, text_of
+from panelcast.functions.values import column
+from panelcast.llm.columns import map_texts, row_key, spare_name, text_of
 from panelcast.llm.components import LINKS, connected_components, stars
 from panelcast.operators.joins import join_large
 from panelcast.sources.files import Scratch, materialize, ship_package
