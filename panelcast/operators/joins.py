@@ -17,6 +17,7 @@ from panelcast.sources.files import materialize
 
 JOIN_KINDS = ("inner", "left", "left_semi", "left_anti")
 PIECES_PER_TASK = 4
+KEY_SLOTS = 1 << 22
 
 
 def join_lookup(
@@ -57,6 +58,17 @@ def join_large(
     return _join(salted, copied, [*on, "_salt"], how).drop("_salt")
 
 
+def narrow_to(facts: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The facts whose key is among ``keys``, and a few others, without shuffling any.
+
+    The keys are hashed into ``KEY_SLOTS`` slots, so what is broadcast has a fixed bound however
+    many they are. The share of other facts that pass is the share of slots in use.
+    """
+    slot = F.pmod(F.hash(*on), F.lit(KEY_SLOTS)).alias("_slot")
+    used = F.broadcast(keys.select(slot).distinct())
+    return facts.select("*", slot).join(used, "_slot", "left_semi").drop("_slot")
+
+
 def flag_matches(facts: DataFrame, keys: DataFrame, name: str) -> DataFrame:
     """Add a boolean that tells whether a fact's key is among ``keys``, which has no repeats."""
     marked = join_lookup(facts, keys.withColumn(name, F.lit(True)), keys.columns, "left")

@@ -14,15 +14,18 @@ import posixpath
 import tempfile
 import uuid
 import zipfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from datetime import datetime, timezone
+from functools import wraps
 from pathlib import Path
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+OUTPUT_ROOT = "spark.panelcast.output.dir"
+
 
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     """Hadoop's file system and path objects for a path."""
@@ -42,6 +45,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
+def absolute(spark: SparkSession, path: str) -> str:
+    """The path in full, with its file system."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder, without drafts and other hidden entries."""
     file_system, location = _locate(spark, folder)
@@ -73,8 +82,14 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def output_folder(spark: SparkSession, out_dir: str | None) -> str:
-    """The caller's output folder, or else a new one inside the shared folder."""
-    return str(out_dir) if out_dir else f"{shared_folder(spark)}/panelcast/run-{uuid.uuid4().hex}"
+    """The caller's output folder, or else a new one under ``spark.panelcast.output.dir``.
+
+    Without that setting, the only folder known to be shared has to serve.
+    """
+    if out_dir:
+        return str(out_dir)
+    root = spark.conf.get(OUTPUT_ROOT, None) or f"{shared_folder(spark)}/panelcast-results"
+    return f"{root}/run-{uuid.uuid4().hex}"
 
 
 @contextmanager
@@ -131,6 +146,17 @@ class Scratch:
 _OPEN_SCRATCH: ContextVar[Scratch | None] = ContextVar("open_scratch", default=None)
 
 
+def frees_scratch(job: Callable[..., Any]) -> Callable[..., Any]:
+    """Run a job in a ``Scratch`` block. Its result must be written out or held in memory."""
+
+    @wraps(job)
+    def run(*arguments: Any, **keywords: Any) -> Any:
+        with Scratch():
+            return job(*arguments, **keywords)
+
+    return run
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once into a scratch table in the shared folder, and read them from there.
 
@@ -169,7 +195,7 @@ def ship_package(spark: SparkSession) -> None:
     _write_bytes(spark, path, content.getvalue())
     file_system, location = _locate(spark, path)
     file_system.deleteOnExit(location)
-    context.addPyFile(file_system.makeQualified(location).toString())
+    context.addPyFile(absolute(spark, path))
 
 
 @contextmanager
@@ -182,9 +208,16 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
-    """Cut the lineage in the shared folder, keeping the partitions and their order as they are."""
+    """Cut the lineage in the shared folder, keeping the partitions and their order as they are.
+
+    The files belong to the enclosing ``Scratch`` block, or else to Spark's own cleaner.
+    """
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    stored = rows.checkpoint()
+    if owner := _OPEN_SCRATCH.get():
+        path = stored._jdf.queryExecution().logical().rdd().getCheckpointFile().get()
+        owner.tables.append(_locate(rows.sparkSession, path))
+    return stored
 
 
 def write_json(spark: SparkSession, path: str, document: Any) -> None:

@@ -11,6 +11,7 @@ from panelcast.session import build_session
 from tests import chain
 
 BROADCAST_LIMIT = "spark.sql.autoBroadcastJoinThreshold"
+COALESCE = "spark.sql.adaptive.coalescePartitions.enabled"
 
 
 @pytest.fixture(scope="session")
@@ -29,6 +30,8 @@ def spark():
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """The smallest of the prepared data sets."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
 
 
@@ -50,3 +53,11 @@ def without_broadcasts(spark):
     spark.conf.set(BROADCAST_LIMIT, "-1")
     yield
     spark.conf.unset(BROADCAST_LIMIT)
+
+
+@pytest.fixture
+def many_tasks(spark):
+    """Keep even a few rows spread over all shuffle partitions, as a large table would be."""
+    spark.conf.set(COALESCE, "false")
+    yield
+    spark.conf.unset(COALESCE)

@@ -12,6 +12,7 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from panelcast import InputError
+from panelcast.session import side_by_side
 from panelcast.sources import csv_files, files, schemas
 from panelcast.sources.batch_table import BatchTable
 from panelcast.sources.keyed_table import KeyedTable
@@ -49,6 +50,32 @@ def test_scratch_tables_lie_in_the_shared_folder(spark):
     assert all(files.shared_folder(spark).split(":")[-1] in path for path in stored.inputFiles())
 
 
+def test_a_scratch_block_removes_its_tables_but_not_its_result(spark):
+    def is_there(rows) -> bool:
+        return all(files.exists(spark, path) for path in rows.inputFiles())
+
+    with files.Scratch():
+        with files.Scratch() as inner:
+            (step,) = side_by_side(spark, [lambda: files.materialize(spark.range(3))])
+            result = inner.keep(step)
+        assert not is_there(step) and result.count() == 3
+    assert not is_there(result)
+
+
+def test_results_without_a_folder_go_to_the_output_root(spark, tmp_path):
+    spark.conf.set(files.OUTPUT_ROOT, str(tmp_path))
+    try:
+        assert Path(files.output_folder(spark, None)).parent == tmp_path
+    finally:
+        spark.conf.unset(files.OUTPUT_ROOT)
+
+
+def test_a_keyed_table_may_lie_anywhere_and_leaves_no_catalog_entry(spark, tmp_path):
+    table = KeyedTable(spark, f"{tmp_path}/it's 100% odd", ["key"])
+    table.upsert(pairs(spark, a=1, b=2))
+    assert dict(table.read().collect()) == {"a": 1, "b": 2} and spark.catalog.listTables() == []
+
+
 def test_the_newest_upsert_wins_before_and_after_compaction(spark, tmp_path):
     table, expected = KeyedTable(spark, str(tmp_path), ["key"], max_versions=3), {}
     for change in ({"a": 1, "b": 1}, {"b": 2, "c": 2}, {"c": None}, {"a": 4}, {}, {"b": 6}):
