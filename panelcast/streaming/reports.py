@@ -11,6 +11,7 @@ from panelcast.operators.panel import PANEL_KEY
 from panelcast.operators.updates import latest_reports
 from panelcast.settings import DEFAULTS, Settings
 from panelcast.sources import files
+from panelcast.sources.batch_table import BatchTable
 from panelcast.sources.keyed_table import KeyedTable
 from panelcast.sources.schemas import SALES_UPDATES
 from panelcast.sources.tables import Inputs
@@ -33,9 +34,15 @@ def stream_enrich_updates(
     """
     inputs = Inputs(spark, data_dir)
     reports = runner.read_stream(inputs, SALES_UPDATES, pace).drop("reported_at")
-    enriched = enrichment_chain(inputs, settings).transform(runner.first_deliveries(reports))
+    chain = enrichment_chain(inputs, settings)
     path = f"{files.output_folder(spark, out_dir)}/enriched_updates"
-    return runner.append_stream(enriched, path, pace)
+    table = BatchTable(spark, path, chain.transform(reports).schema)
+
+    def append(new_reports: DataFrame, batch: int) -> None:
+        table.append(chain.transform(new_reports), batch)
+
+    runner.for_first_deliveries(reports, append, path, pace)
+    return table.read()
 
 
 def stream_latest_figures(
@@ -83,20 +90,41 @@ def stream_report_delays(
     """
     reports = runner.read_stream(Inputs(spark, data_dir), SALES_UPDATES, pace)
     report_day = F.col("reported_at").cast("date")
-    delays = (
-        runner.first_deliveries(reports.select("id", report_day.alias("report_day"), "date"))
-        .withColumn("delay", F.datediff("report_day", "date"))
-        .groupBy("report_day")
-        .agg(
-            F.count("*").alias("reports"),
-            F.count_if(F.col("delay") > ON_TIME_DAYS).alias("late_reports"),
-            F.avg("delay").alias("mean_delay_days"),
-            F.max("delay").alias("max_delay_days"),
-        )
+    delays = reports.select(
+        "id", report_day.alias("report_day"), F.datediff(report_day, "date").alias("delay")
     )
     path = f"{files.output_folder(spark, out_dir)}/report_delays"
-    table = KeyedTable(spark, path, ["report_day"], delays.schema)
-    return runner.upsert_stream(delays, table, pace)
+    table = KeyedTable(spark, path, ["report_day"], _add_up(_count_each(delays)).schema)
+
+    def add(new_delays: DataFrame, batch: int) -> None:
+        counts = _add_up(_count_each(new_delays))
+        earlier = table.read().join(counts, "report_day", "left_semi")
+        table.upsert(_add_up(counts.unionByName(earlier)), batch)
+
+    runner.for_first_deliveries(delays, add, path, pace)
+    return table.read().drop("total_delay_days")
+
+
+def _count_each(delays: DataFrame) -> DataFrame:
+    """Each report as the counts of a day that has no other."""
+    return delays.withColumns(
+        {
+            "reports": F.lit(1),
+            "late_reports": (F.col("delay") > ON_TIME_DAYS).cast("int"),
+            "max_delay_days": F.col("delay"),
+            "total_delay_days": F.col("delay"),
+        }
+    )
+
+
+def _add_up(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("report_day").agg(
+        F.sum("reports").alias("reports"),
+        F.sum("late_reports").alias("late_reports"),
+        (F.sum("total_delay_days") / F.sum("reports")).alias("mean_delay_days"),
+        F.max("max_delay_days").alias("max_delay_days"),
+        F.sum("total_delay_days").alias("total_delay_days"),
+    )
 
 
 def _daily_totals(figures: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from panelcast.functions.values import column
 from panelcast.sources import files
 from panelcast.sources.keyed_table import KeyedTable
 from panelcast.sources.schemas import TableSchema
@@ -57,16 +58,6 @@ def read_stream(inputs: Inputs, table: TableSchema, pace: Pace) -> DataFrame:
     return table.conform(reader.parquet(source))
 
 
-def first_deliveries(rows: DataFrame) -> DataFrame:
-    """Let each id of a stream through once, however late it comes again.
-
-    Spark's streaming deduplication combines nothing before its shuffle, so a flood of one id
-    would land on one task. A first pass, salted by input partition, thins such a flood out.
-    """
-    thinned = rows.withColumn("_salt", F.spark_partition_id()).dropDuplicates(["id", "_salt"])
-    return thinned.drop("_salt").dropDuplicates(["id"])
-
-
 def append_stream(rows: DataFrame, path: str, pace: Pace) -> DataFrame:
     """Append a stream to a Parquet table, exactly once, and return the table."""
     spark = rows.sparkSession
@@ -100,6 +91,33 @@ def for_each_batch(
     _run(rows.sparkSession, rows.writeStream.outputMode("update").foreachBatch(handle), path, pace)
 
 
+def for_first_deliveries(
+    rows: DataFrame, handle: Callable[[DataFrame, int], None], path: str, pace: Pace
+) -> None:
+    """As ``for_each_batch``, but each id is passed on only once, however late it comes again.
+
+    One aggregate keeps one state entry per id, and combines a flood of one id before its shuffle.
+    It reports every id that a batch holds. Those that are new were first and last seen in the same
+    batch, told by the batch's time, which Spark logs and so repeats in a replay.
+    """
+    others = [name for name in rows.columns if name != "id"]
+    seen = (
+        rows.withColumn("_batch_time", F.current_timestamp())
+        .groupBy("id")
+        .agg(
+            *(F.first(column(name)).alias(name) for name in others),
+            (F.min("_batch_time") == F.max("_batch_time")).alias("_is_new"),
+        )
+    )
+
+    def pass_on(delivered: DataFrame, batch: int) -> None:
+        # Storing the batch runs it to its end, as Spark needs in order to commit its state.
+        with files.Scratch():
+            handle(files.materialize(delivered.where("_is_new").drop("_is_new")), batch)
+
+    for_each_batch(seen, pass_on, path, pace)
+
+
 def _run(spark: SparkSession, writer: DataStreamWriter, path: str, pace: Pace) -> None:
     checkpoint = f"{path}_checkpoint"
     if files.exists(spark, path) and not files.exists(spark, checkpoint):
