@@ -11,7 +11,7 @@ from panelcast.operators.columns import move_to_front, rename_by_position
 from panelcast.operators.gaps import date_spine, fill_gaps
 from panelcast.operators.panel import SeriesSpec
 
-QUOTES = SeriesSpec(keys=("commodity",), value="quoted_price")
+QUOTES = SeriesSpec(keys=(), value="quoted_price")
 
 
 def daily_oil_prices(quotes: DataFrame, first: date, last: date) -> DataFrame:
@@ -19,15 +19,13 @@ def daily_oil_prices(quotes: DataFrame, first: date, last: date) -> DataFrame:
 
     The two columns of ``quotes`` are the day and the price. Quotes outside the span are not used.
     This single series is filled in one task, which holds one row per day whatever the volume of
-    sales.
+    sales. Spark's warning about a window without partitions is therefore harmless here.
     """
     quotes = rename_by_position(quotes, ["date", QUOTES.value], "oil_quotes")
     in_span = quotes.where(F.col("date").between(first, last))
     days = date_spine(quotes.sparkSession, first, last).join(in_span, "date", "left")
-    # Without a key Spark would warn, on every use, that all data moves to one partition.
-    keyed = days.withColumn("commodity", F.explode(F.lit(["oil"])))
     change = F.col("oil_price") - QUOTES.back("oil_price", 1)
-    return fill_gaps(keyed, "oil_price", QUOTES).withColumn("oil_change", change).drop("commodity")
+    return fill_gaps(days, "oil_price", QUOTES).withColumn("oil_change", change)
 
 
 def add_oil_price(
