@@ -5,9 +5,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from panelcast.functions.parsing import BOOLEAN, parse_integer, parse_number
 from panelcast.functions.values import column, nan_to_null
 from panelcast.operators.columns import one_row_each
 from panelcast.operators.numbering import number_rows
@@ -45,6 +46,42 @@ def profile_columns(rows: DataFrame) -> DataFrame:
     )
 
 
+def profile_text(rows: DataFrame) -> DataFrame:
+    """Per column of unparsed text the type that fits all its fields, its gaps and its range.
+
+    Empty fields and ``NaN`` are missing. A column is ``integer`` or ``boolean`` only if it has rows
+    and none is missing; else ``float`` if all that is there are numbers; else ``text``. The table
+    is scanned once.
+    """
+    figures = [_text_figures(name, number) for number, name in enumerate(rows.columns, start=1)]
+    width = F.lit(len(figures)).alias("column_count")
+    profile = rows.agg(F.array(*figures).alias("figures")).select(F.inline("figures"))
+    return profile.select(*profile.columns[:4], width, *profile.columns[4:])
+
+
+def _text_figures(name: str, number: int) -> Column:
+    text, rows = F.when(~column(name).isin("", "NaN"), column(name)), F.count("*")
+    value = parse_number(text)
+    kind = (
+        F.when((rows > 0) & (F.count(parse_integer(text)) == rows), "integer")
+        .when((rows > 0) & (F.count_if(text.rlike(BOOLEAN)) == rows), "boolean")
+        .when(F.count(value) == F.count(text), "float")
+        .otherwise("text")
+    )
+    is_number, is_text = kind.isin("integer", "float"), kind == "text"
+    return F.struct(
+        F.lit(name).alias("column_name"),
+        F.lit(number).alias("column_no"),
+        kind.alias("inferred_type"),
+        rows.alias("row_count"),
+        (rows - F.count(text)).alias("missing"),
+        F.when(is_number, F.min(value)).alias("min_number"),
+        F.when(is_number, F.max(value)).alias("max_number"),
+        F.when(is_text, F.min(text)).alias("min_text"),
+        F.when(is_text, F.max(text)).alias("max_text"),
+    )
+
+
 def profile_dates(rows: DataFrame, time: str = "date") -> DataFrame:
     """One row with the first and last date and how many days between them do and do not occur."""
     span = F.coalesce(F.datediff(F.max(time), F.min(time)) + 1, F.lit(0))
@@ -81,14 +118,17 @@ def value_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return ranked.join(one_per_column, "column_name").select(*counts.columns, place.alias("place"))
 
 
-def histogram(rows: DataFrame, value: str, bins: int = 10) -> DataFrame:
+def histogram(
+    rows: DataFrame, value: str, bins: int = 10, extremes: Sequence[float | None] = ()
+) -> DataFrame:
     """Count values in bins of equal width from their minimum to their maximum.
 
     A bin includes its lower edge, and the last one its upper edge too. Empty bins are listed. If
     all values are equal the range is widened by 0.5 each way; without values there are no bins.
+    A caller who knows the minimum and maximum saves a pass by giving them as ``extremes``.
     """
     number = nan_to_null(column(value).cast("double"))
-    low, high = rows.agg(F.min(number), F.max(number)).first()
+    low, high = extremes or rows.agg(F.min(number), F.max(number)).first()
     if low is None:
         schema = "bin int, lower_edge double, upper_edge double, row_count bigint"
         return small_table(rows.sparkSession, [], schema)

@@ -7,9 +7,11 @@ from pyspark.sql import DataFrame
 from panelcast.operators.joins import flag_matches, join_lookup
 
 
-def add_store_attributes(rows: DataFrame, stores: DataFrame) -> DataFrame:
-    """Add all columns of the register. Rows of stores that it lacks are left out."""
-    return join_lookup(rows, stores, ["store_nbr"])
+def add_store_attributes(
+    rows: DataFrame, stores: DataFrame, keep_unknown: bool = False
+) -> DataFrame:
+    """Add all columns of the register. Rows of stores that it lacks are left out, or get nulls."""
+    return join_lookup(rows, stores, ["store_nbr"], "left" if keep_unknown else "inner")
 
 
 def of_known_stores(rows: DataFrame, stores: DataFrame) -> DataFrame:

@@ -35,11 +35,16 @@ def series_mean_box_stats(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Give the exact box-plot figures of the series' means, before and after the cap."""
+    return box_stats_of_means(series_means(spark, data_dir, settings))
+
+
+def box_stats_of_means(series: DataFrame) -> DataFrame:
+    """One row of box-plot figures for the ``raw_mean`` of the series, and one for the capped."""
     both = one_row_each({"variant": name, "mean": F.col(f"{name}_mean")} for name in VARIANTS)
-    means = materialize(series_means(spark, data_dir, settings).select(both))
+    means = materialize(series.select(both))
     quartiles = quantiles.exact_quantiles(means, "mean", ["variant"])
     boxes = quantiles.box_figures(means, "mean", quartiles, ["variant"])
-    variants = small_table(spark, zip(VARIANTS), "variant string")
+    variants = small_table(series.sparkSession, zip(VARIANTS), "variant string")
     return (
         variants.join(boxes, "variant", "left")
         .withColumnRenamed("row_count", "series_count")

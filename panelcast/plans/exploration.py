@@ -7,14 +7,16 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelcast.functions.dates import day_of_week
+from panelcast.functions.values import cap
 from panelcast.operators.columns import one_row_each, stack
 from panelcast.operators.holidays import add_holiday_flag
-from panelcast.operators.stores import add_store_attributes
+from panelcast.operators.panel import SERIES, names_a_series, panel_keys
+from panelcast.operators.profiling import histogram
+from panelcast.operators.stores import add_store_attributes, of_known_stores
 from panelcast.operators.windows import TimeFeatures
-from panelcast.plans.distributions import sales_histogram, series_mean_box_stats
+from panelcast.plans.distributions import box_stats_of_means
 from panelcast.plans.enrichment import oil_daily_filled
-from panelcast.plans.features import capped_feature_table
-from panelcast.plans.patterns import sales_by_weekday
 from panelcast.session import side_by_side
 from panelcast.settings import DEFAULTS, Settings
 from panelcast.sources import files
@@ -23,41 +25,88 @@ from panelcast.sources.tables import Inputs
 BOX_FIGURES = ("q1", "median", "q3", "whisker_low", "whisker_high", "outliers")
 
 
+@files.frees_scratch
 def exploration_report(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Report sizes, missing prices, distributions, holidays, weekdays and gaps in the features.
 
-    One row per ``section`` and ``item``, written as the table ``exploration_report``.
+    One row per ``section`` and ``item``, written as the table ``exploration_report``. The history
+    is read three times: for a summary, for the histogram and for the days of each series.
     """
-    inputs, job = Inputs(spark, data_dir), (spark, data_dir, settings)
-    flagged = add_holiday_flag(add_store_attributes(inputs.history, inputs.stores), inputs.holidays)
-    flag_counts = {"true": F.count_if("is_holiday"), "false": F.count_if(~F.col("is_holiday"))}
+    inputs = Inputs(spark, data_dir)
+    history = inputs.history.select(
+        *SERIES, "date", "sales", cap("sales", settings.cap).alias("capped")
+    )
+    summary = files.materialize(_summarise(history, inputs))
+    known = of_known_stores(summary, inputs.stores)
+    flag_counts = {"true": _reports(F.col("is_holiday")), "false": _reports(~F.col("is_holiday"))}
     box_items = ({"item": name, "value": F.col(name).cast("double")} for name in BOX_FIGURES)
-    nulls = {name: _nulls(name) for name in TimeFeatures.of(settings).names}
-    boxes, bins, feature_nulls = side_by_side(
+    boxes, extremes, feature_nulls = side_by_side(
         spark,
         [
-            lambda: series_mean_box_stats(*job).select("variant", one_row_each(box_items)),
-            lambda: sales_histogram(*job),
-            lambda: files.materialize(_totals("feature_nulls", capped_feature_table(*job), nulls)),
+            lambda: box_stats_of_means(_means(summary)).select("variant", one_row_each(box_items)),
+            summary.agg(F.min("lowest"), F.max("highest")).first,
+            lambda: files.materialize(_feature_nulls(inputs, TimeFeatures.of(settings))),
         ],
     )
+    filled_oil = oil_daily_filled(spark, data_dir, settings)
     sections = [
-        _totals("rows", inputs.history, {"sales_history": F.count("*")}),
+        _totals("rows", summary, {"sales_history": _reports(F.lit(True))}),
         _totals("rows", inputs.oil_quotes, {"oil_quotes": F.count("*")}),
         _totals("oil_missing", inputs.oil_quotes, {"raw": _nulls("barrel_price")}),
-        _totals("oil_missing", oil_daily_filled(*job), {"filled": _nulls("oil_price")}),
+        _totals("oil_missing", filled_oil, {"filled": _nulls("oil_price")}),
         _section(F.concat(F.lit("box_"), "variant"), boxes, "item", "value"),
-        _section("histogram", bins, "bin", "row_count"),
-        _totals("is_holiday", flagged, flag_counts),
-        _section("weekday", sales_by_weekday(*job), "day_of_week", "total_sales"),
+        _section("histogram", histogram(history, "capped", extremes=extremes), "bin", "row_count"),
+        _totals("is_holiday", known, flag_counts),
+        _section("weekday", known.groupBy("weekday").sum("capped"), "weekday", "sum(capped)"),
         feature_nulls,
     ]
     path = f"{files.output_folder(spark, out_dir)}/exploration_report"
     return files.write_table(stack(sections), path)
 
 
+def _summarise(history: DataFrame, inputs: Inputs) -> DataFrame:
+    """Counts, sums and extremes per store, family, weekday and holiday flag."""
+    located = add_store_attributes(history, inputs.stores, keep_unknown=True)
+    return (
+        add_holiday_flag(located, inputs.holidays)
+        .groupBy(*SERIES, day_of_week("date").alias("weekday"), "is_holiday")
+        .agg(
+            F.count("*").alias("reports"),
+            F.count("sales").alias("observed"),
+            F.sum("sales").alias("sales"),
+            F.sum("capped").alias("capped"),
+            F.min("capped").alias("lowest"),
+            F.max("capped").alias("highest"),
+        )
+    )
+
+
+def _means(summary: DataFrame) -> DataFrame:
+    series = summary.where(names_a_series()).groupBy(*SERIES)
+    return series.agg(
+        F.try_divide(F.sum("sales"), F.sum("observed")).alias("raw_mean"),
+        (F.sum("capped") / F.sum("reports")).alias("capped_mean"),
+    )
+
+
+def _feature_nulls(inputs: Inputs, features: TimeFeatures) -> DataFrame:
+    """Capped sales are never null, so a feature is null only in the first rows of a series."""
+    lengths = of_known_stores(panel_keys(inputs.history).groupBy(*SERIES).count(), inputs.stores)
+    first_rows = features.lag_names | {name: size - 1 for name, size in features.mean_names.items()}
+    nulls = {name: _sum(F.least("count", F.lit(rows))) for name, rows in first_rows.items()}
+    return _totals("feature_nulls", lengths, nulls)
+
+
+def _reports(condition: Column) -> Column:
+    return _sum(F.when(condition, F.col("reports")))
+
+
+def _sum(counts: Column) -> Column:
+    return F.coalesce(F.sum(counts), F.lit(0))
+
+
 def _nulls(name: str) -> Column:
     return F.count_if(F.isnull(name))
 
