@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import json
 import pkgutil
 import sys
 from collections.abc import Callable, Sequence
@@ -16,13 +17,19 @@ from pyspark.sql import DataFrame
 
 from panelcast import plans, streaming
 from panelcast.errors import FeatureMismatchError, InputError
+from panelcast.models.search import described_grids
 from panelcast.session import build_session
 from panelcast.settings import DEFAULTS, Settings
 from panelcast.sources import files
+from panelcast.sources.schemas import OPTIONAL_COLUMNS, OwnColumns
 from panelcast.streaming.runner import Pace
 
 USER_ERRORS = (InputError, FeatureMismatchError, FileExistsError, FileNotFoundError)
 PLAIN_TYPES = (int, float, date, tuple)
+GRIDS_HELP = (
+    'named models and their MLlib parameters, e.g. {"deep": {"maxDepth": [4, 6]}, '
+    '"line": {"kind": "linear", "regParam": [0, 1]}}'
+)
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -50,7 +57,10 @@ def main(arguments: Sequence[str] | None = None) -> int:
     except ValueError as error:
         parser.error(str(error))
     try:
-        result = options.job(build_session(options.master), options.data_dir, **keywords)
+        spark = build_session(options.master)
+        if getattr(options, "grids", None) is not None:
+            keywords["models"] = described_grids(options.grids, keywords["settings"])
+        result = options.job(spark, options.data_dir, **keywords)
         if options.save:
             result = files.write_table(result, options.save)
         result.show(options.rows, truncate=40)
@@ -78,12 +88,27 @@ def build_parser() -> argparse.ArgumentParser:
         if "pace" in takes:
             command.add_argument("--every", help="keep running at an interval, e.g. '5 minutes'")
             command.add_argument("--files-per-batch", type=int, default=Pace.files_per_batch)
+        if "model" in takes:
+            command.add_argument("--model", help="the name or path of the saved model to use")
+        if "models" in takes:
+            command.add_argument("--grids", type=json.loads, metavar="JSON", help=GRIDS_HELP)
+        if "columns" in takes:
+            own = command.add_argument_group("columns of your files")
+            own.add_argument("--rename", nargs="+", type=_pair, default=[], metavar="OURS=YOURS")
+            own.add_argument("--waive", nargs="+", choices=OPTIONAL_COLUMNS, default=[])
         if "settings" in takes:
             _add_options(command, "settings", asdict(DEFAULTS))
         _add_options(command, "options of this job", _own_defaults(job))
     return parser
 
 
+def _pair(text: str) -> tuple[str, str]:
+    name, _, other = text.partition("=")
+    if not other:
+        raise argparse.ArgumentTypeError(f"{text!r} is not of the form date=sold_on")
+    return name, other
+
+
 def _own_defaults(job: Callable[..., DataFrame]) -> dict[str, Any]:
     """Those of a job's parameters whose default is a plain value."""
     defaults = {name: each.default for name, each in inspect.signature(job).parameters.items()}
@@ -111,6 +136,10 @@ def _job_keywords(options: argparse.Namespace) -> dict[str, Any]:
         keywords["out_dir"] = options.out_dir
     if "pace" in takes:
         keywords["pace"] = Pace(options.files_per_batch, options.every)
+    if "model" in takes:
+        keywords["model"] = options.model
+    if "columns" in takes:
+        keywords["columns"] = OwnColumns(dict(options.rename), given["waive"])
     if "settings" in takes:
         keywords["settings"] = Settings(**{name: given[name] for name in asdict(DEFAULTS)})
     return keywords

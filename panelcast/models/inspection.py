@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from panelcast.functions.statistics import pearson
 from panelcast.functions.values import column
-from panelcast.models.layout import FeatureLayout
+from panelcast.models.layout import plain_features
 from panelcast.models.regression import SalesModel
 from panelcast.models.training_data import TrainingData
-from panelcast.operators.encoding import Indicator
+from panelcast.operators.columns import one_row_each
 from panelcast.sources.files import materialize
 from panelcast.sources.tables import small_table
 
@@ -21,14 +21,16 @@ def profile_features(data: TrainingData) -> DataFrame:
     The rows are read once. Indicators are never spelled out as zeros and ones, because their
     figures follow from how many rows have the value and from those rows' mean label.
     """
-    layout, label = data.layout, F.col("label")
-    numbers = [column(name).cast("double") for name in ["label", *layout.plain]]
-    positions = [layout.vocabulary.position(name) for name in layout.vocabulary.values]
-    cells = F.posexplode(F.array(*numbers, *positions)).alias("column_no", "value")
-    position = F.when(F.col("column_no") >= len(numbers), F.col("value").cast("int")).otherwise(0)
+    plain, label = plain_features(data.rows), F.col("label")
+    cells = [{"feature": name, "value": column(name).cast("double")} for name in ["label", *plain]]
+    cells += [
+        {"feature": F.get("indicators", place), "value": 1.0}
+        for place in range(len(data.vocabulary.columns))
+    ]
     figures = materialize(
-        data.rows.select("label", cells)
-        .groupBy("column_no", position.alias("position"))
+        data.vocabulary.add_names(data.rows)
+        .select("label", one_row_each(cells))
+        .groupBy("feature")
         .agg(
             F.count("*").alias("rows"),
             F.count("value").alias("present"),
@@ -41,15 +43,15 @@ def profile_features(data: TrainingData) -> DataFrame:
 
     # The label correlates with itself unless it is constant.
     spread = F.when(F.col("correlation").isNotNull(), F.col("label_spread"))
-    overall = figures.where(F.col("column_no") == 0).select("rows", "label_mean", spread).first()
+    overall = figures.where("feature = 'label'").select("rows", "label_mean", spread).first()
     rows, label_mean, label_spread = map(F.lit, overall or (0, None, None))
-    is_indicator, ones = F.col("position") > 0, F.coalesce("rows", F.lit(0))
+    is_indicator, ones = F.col("position") >= len(plain), F.coalesce("rows", F.lit(0))
     present = F.when(is_indicator, rows).otherwise(F.coalesce("present", F.lit(0)))
     label_shift = (F.col("label_mean") - label_mean) / label_spread
     correlation = label_shift * F.sqrt(F.try_divide(ones, rows - ones))
     return (
-        _feature_places(figures.sparkSession, layout)
-        .join(figures, ["column_no", "position"], "left")
+        data.features()
+        .join(figures, "feature", "left")
         .select(
             "feature",
             present.alias("present"),
@@ -68,14 +70,3 @@ def rank_importances(spark: SparkSession, model: SalesModel) -> DataFrame:
     ranked = sorted(shares, key=lambda pair: (-pair[1], pair[0]))
     rows = [(name, float(share), place) for place, (name, share) in enumerate(ranked, start=1)]
     return small_table(spark, rows, "feature string, importance double, place int")
-
-
-def _feature_places(spark: SparkSession, layout: FeatureLayout) -> DataFrame:
-    """Each feature's input column, counted from 1, and its position if it is an indicator."""
-    column_no = {name: number for number, name in enumerate(layout.input_columns, start=1)}
-    places = [(name, column_no[name], 0) for name in layout.plain] + [
-        (Indicator(name, value).name, column_no[name], position)
-        for name, values in layout.vocabulary.values.items()
-        for position, value in enumerate(values[1:], start=1)
-    ]
-    return small_table(spark, places, "feature string, column_no int, position int")

@@ -2,18 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, NumericType
 
 from panelcast.errors import FeatureMismatchError
 from panelcast.functions.values import column, finite
-from panelcast.operators.encoding import Vocabulary
 from panelcast.sources import files
 
 NEVER_FEATURES = ("id", "store_nbr", "sales", "label")
@@ -42,24 +41,18 @@ class FeatureLayout:
     Attributes:
         plain: Numeric and boolean columns that are features as they are.
         levels: Those of them that stand in for one another, the preferred one first.
+        vocabulary: The values of each category column; all but the first have an indicator.
     """
 
     plain: list[str]
     levels: list[str]
-    vocabulary: Vocabulary
-
-    @classmethod
-    def of(
-        cls, rows: DataFrame, vocabulary: Vocabulary, time_features: Sequence[str]
-    ) -> FeatureLayout:
-        """The layout for enriched rows. Numeric columns that passed through become features."""
-        return cls(plain_features(rows), list(reversed(time_features)), vocabulary)
+    vocabulary: dict[str, list[str]]
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> FeatureLayout:
         """Read the files that ``save`` wrote, and make sure that they belong together."""
         saved = files.read_json(spark, f"{folder}/features.json")
-        vocabulary = Vocabulary.load(spark, f"{folder}/vocabulary.json")
+        vocabulary = files.read_json(spark, f"{folder}/vocabulary.json")
         layout = cls(saved["plain"], saved["levels"], vocabulary)
         if layout.names != saved["names"]:
             raise FeatureMismatchError(f"the vocabulary in {folder} does not fit its feature list")
@@ -67,44 +60,55 @@ class FeatureLayout:
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write ``vocabulary.json`` and ``features.json``, which lists the features in order."""
-        self.vocabulary.save(spark, f"{folder}/vocabulary.json")
+        files.write_json(spark, f"{folder}/vocabulary.json", self.vocabulary)
         features = {"names": self.names, "plain": self.plain, "levels": self.levels}
         files.write_json(spark, f"{folder}/features.json", features)
 
     @property
     def names(self) -> list[str]:
         """The name of each entry of the vector."""
-        return [*self.plain, *(indicator.name for indicator in self.vocabulary.indicators)]
+        return [*self.plain, *self.indicators]
+
+    @property
+    def indicators(self) -> list[str]:
+        """The names of the 0/1 entries."""
+        return [f"{name}_{v}" for name, values in self.vocabulary.items() for v in values[1:]]
 
     @property
     def input_columns(self) -> list[str]:
         """The columns that the vector is built from."""
-        return [*self.plain, *self.vocabulary.values]
-
-    def add_array(self, rows: DataFrame) -> DataFrame:
-        """Add ``features`` as an array of doubles."""
-        stand_in, features = self._expressions
-        return rows.withColumn("_level", stand_in).withColumn("features", features).drop("_level")
+        return [*self.plain, *self.vocabulary]
 
     def add_vector(self, rows: DataFrame) -> DataFrame:
-        """Add ``features`` as an ML vector."""
-        return self.add_array(rows).withColumn("features", array_to_vector("features"))
+        """Add ``features``, a sparse ML vector. A row costs the same whatever the vocabulary."""
+        entries = self._entries
+        # A null becomes the bare column name, which is no indicator.
+        labels = F.array(*(F.concat_ws("_", F.lit(name), name) for name in self.vocabulary))
+        prepared = rows.withColumns(entries | {"_labels": labels})
+        return self._assembly.transform(prepared).drop(*entries, "_labels", "_one_hot")
 
     def check(self, rows: DataFrame) -> None:
         """Raise unless the rows have exactly the model's features, in the same order."""
         present = rows.columns
-        found = plain_features(rows) + [name for name in self.vocabulary.values if name in present]
+        found = plain_features(rows) + [name for name in self.vocabulary if name in present]
         if found != self.input_columns:
             raise FeatureMismatchError(
                 f"the model was fitted on {self.input_columns}, but the rows have {found}"
             )
 
     @cached_property
-    def _expressions(self) -> tuple[Column, Column]:
+    def _entries(self) -> dict[str, Column]:
         values = {name: finite(column(name).cast("double")) for name in self.plain}
-        stand_in = F.coalesce(*(values[name] for name in self.levels), F.lit(MISSING))
-        entries = [
-            F.coalesce(value, "_level" if name in self.levels else F.lit(MISSING))
-            for name, value in values.items()
-        ]
-        return stand_in, F.concat(F.array(*entries), self.vocabulary.flags())
+        levels = [values[name] for name in self.levels]
+        return {
+            f"_entry_{number}": F.coalesce(value, *levels * (name in self.levels), F.lit(MISSING))
+            for number, (name, value) in enumerate(values.items())
+        }
+
+    @cached_property
+    def _assembly(self) -> PipelineModel:
+        assembler = VectorAssembler(inputCols=list(self._entries), outputCol="features")
+        if not self.indicators:
+            return PipelineModel([assembler])
+        encoder = CountVectorizerModel.from_vocabulary(self.indicators, "_labels", "_one_hot")
+        return PipelineModel([encoder, assembler.setInputCols([*self._entries, "_one_hot"])])

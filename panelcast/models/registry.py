@@ -9,7 +9,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from panelcast.models.regression import SalesModel
+from panelcast.errors import InputError
+from panelcast.models.regression import ABOUT, SalesModel
 from panelcast.models.search import Validation
 from panelcast.sources import files
 from panelcast.sources.tables import small_table
@@ -36,7 +37,7 @@ class ModelRegistry:
         run = files.time_stamp()
         saved_as = f"{run}-{re.sub(r'[^A-Za-z0-9_]+', '_', name)}"
         path = f"{self.folder}/models/{saved_as}"
-        model.save(self.spark, path)
+        model.save(self.spark, path, name)
         entries = [
             (
                 run,
@@ -51,19 +52,26 @@ class ModelRegistry:
         ]
         if entries:
             small_table(self.spark, entries, RUN_LOG).write.parquet(self._log_path, mode="append")
-        return path
+        return files.absolute(self.spark, path)
 
     def model_paths(self) -> list[str]:
         """The folders of all saved models, the oldest first."""
-        models = f"{self.folder}/models"
+        models = files.absolute(self.spark, f"{self.folder}/models")
         return [f"{models}/{name}" for name in files.list_names(self.spark, models)]
 
-    def latest(self) -> SalesModel:
-        """Load the model that was saved last."""
+    def newest(self) -> dict[str, str]:
+        """For each name, the folder of the newest model that was saved under exactly that name."""
         paths = self.model_paths()
-        if not paths:
-            raise FileNotFoundError(f"{self.folder} holds no model")
-        return SalesModel.load(self.spark, paths[-1])
+        return {files.read_json(self.spark, f"{path}/{ABOUT}")["name"]: path for path in paths}
+
+    def find(self, name_or_path: str) -> str:
+        """The folder of a model, given its name in this registry or its path anywhere."""
+        by_name = self.newest()
+        if name_or_path in by_name:
+            return by_name[name_or_path]
+        if "/" in name_or_path and files.exists(self.spark, f"{name_or_path}/{ABOUT}"):
+            return files.absolute(self.spark, name_or_path)
+        raise InputError(f"there is no model {name_or_path!r}; {self.folder} has {list(by_name)}")
 
     def run_log(self) -> DataFrame:
         """One row per run and model name, with its best parameters and their scores."""

@@ -5,19 +5,25 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.ml import Estimator, Model, PipelineModel
-from pyspark.ml.regression import GBTRegressor
+from pyspark.ml.regression import (
+    DecisionTreeRegressor,
+    GBTRegressor,
+    LinearRegression,
+    RandomForestRegressor,
+)
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.errors import FeatureMismatchError
+from panelcast.errors import FeatureMismatchError, InputError
 from panelcast.functions.statistics import mean_square
 from panelcast.models.layout import FeatureLayout
-from panelcast.models.training_data import TrainingData
+from panelcast.models.training_data import TrainingMatrix
 from panelcast.settings import Settings
 from panelcast.sources import files
 
 # Sales are heavy-tailed: with MLlib's default of 32 the busiest series would all share one bin.
 SPLIT_BINS = 256
+ABOUT = "about.json"
 
 
 def boosted_trees(settings: Settings) -> GBTRegressor:
@@ -32,17 +38,37 @@ def boosted_trees(settings: Settings) -> GBTRegressor:
     )
 
 
+def regressor_of_kind(kind: str, settings: Settings) -> Estimator:
+    """A regressor by the name that users know it by. ``constant`` predicts the mean label."""
+    kinds = {
+        "boosted_trees": boosted_trees(settings),
+        "random_forest": RandomForestRegressor(maxBins=SPLIT_BINS, seed=settings.seed),
+        "tree": DecisionTreeRegressor(maxBins=SPLIT_BINS, seed=settings.seed),
+        "linear": LinearRegression(),
+        "constant": DecisionTreeRegressor(maxDepth=0),
+    }
+    if kind not in kinds:
+        raise InputError(f"there is no kind of model {kind!r}; choose from {list(kinds)}")
+    return kinds[kind]
+
+
 @dataclass(frozen=True)
 class SalesModel:
-    """A fitted MLlib regressor that scores enriched rows, in a batch or a stream."""
+    """A fitted MLlib regressor that scores enriched rows, in a batch or a stream.
+
+    ``fit_tasks`` is kept because fitting the same model again takes the same number.
+    """
 
     layout: FeatureLayout
     regressor: Model
+    fit_tasks: int
 
     @classmethod
-    def fit(cls, regressor: Estimator, data: TrainingData) -> SalesModel:
+    def fit(cls, regressor: Estimator, matrix: TrainingMatrix) -> SalesModel:
         """Fit any MLlib regressor to all rows, those with missing features too."""
-        return cls(data.layout, regressor.fit(data.matrix()))
+        if matrix.rows.isEmpty():
+            raise InputError("there are no rows to train on")
+        return cls(matrix.layout, regressor.copy().fit(matrix.rows), matrix.tasks)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> SalesModel:
@@ -51,11 +77,12 @@ class SalesModel:
         (regressor,) = PipelineModel.load(f"{path}/regressor").stages
         if regressor.numFeatures != len(layout.names):
             raise FeatureMismatchError(f"the regressor in {path} does not fit its feature list")
-        return cls(layout, regressor)
+        return cls(layout, regressor, files.read_json(spark, f"{path}/{ABOUT}")["fit_tasks"])
 
-    def save(self, spark: SparkSession, path: str) -> None:
+    def save(self, spark: SparkSession, path: str, name: str = "") -> None:
         """Publish the regressor, its vocabulary and its feature order as one folder."""
         with files.publishing(spark, path) as draft:
+            files.write_json(spark, f"{draft}/{ABOUT}", {"name": name, "fit_tasks": self.fit_tasks})
             self.layout.save(spark, draft)
             PipelineModel([self.regressor]).save(f"{draft}/regressor")
 
@@ -63,6 +90,7 @@ class SalesModel:
         """Add ``prediction``, which is never null and not clipped."""
         return self.regressor.transform(self.layout.add_vector(rows)).drop("features")
 
-    def mse(self, rows: DataFrame) -> float:
-        """The mean squared error on labelled rows."""
-        return self.score(rows).agg(mean_square(F.col("prediction") - F.col("label"))).first()[0]
+    def mse(self, matrix: TrainingMatrix) -> float:
+        """The mean squared error on the rows of a matrix."""
+        error = F.col("prediction") - F.col("label")
+        return self.regressor.transform(matrix.rows).agg(mean_square(error)).first()[0]

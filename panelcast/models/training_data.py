@@ -4,20 +4,24 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass, replace
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from panelcast.errors import InputError
 from panelcast.functions.values import cap
-from panelcast.models.layout import FeatureLayout
+from panelcast.models.layout import FeatureLayout, plain_features
 from panelcast.operators.columns import after_day, drop_columns, move_to_end
 from panelcast.operators.encoding import Vocabulary
 from panelcast.operators.enrichment import enrichment_chain, learn_vocabulary
 from panelcast.operators.panel import PANEL_KEY, to_panel
+from panelcast.operators.sizing import fits_broadcast
+from panelcast.operators.stores import of_known_stores
 from panelcast.operators.windows import TimeFeatures
-from panelcast.settings import Settings
+from panelcast.settings import DEFAULTS, Settings
 from panelcast.sources import files
-from panelcast.sources.tables import Inputs
+from panelcast.sources.tables import Inputs, small_table
 
 MIN_ROWS_PER_TASK = 10_000
 MAX_ROWS_PER_TASK = 500_000
@@ -36,18 +40,25 @@ def labelled_panel(
 
 
 def training_rows(inputs: Inputs, settings: Settings, include_current: bool = True) -> DataFrame:
-    """The labelled panel, enriched. The windows come first, so the shuffles carry narrow rows."""
-    panel = labelled_panel(inputs.history, settings, include_current)
+    """The labelled panel, enriched. The windows come first, so the shuffles carry narrow rows.
+
+    Unknown stores are left out even before, if that takes no shuffle of its own.
+    """
+    history = inputs.history
+    if fits_broadcast(inputs.stores):
+        history = of_known_stores(history, inputs.stores)
+    panel = labelled_panel(history, settings, include_current)
     enriched = enrichment_chain(inputs, settings).transform(panel)
     return move_to_end(enriched, [*TimeFeatures.of(settings).names, "label"])
 
 
 @dataclass(frozen=True)
 class TrainingData:
-    """Enriched and labelled panel rows, with the layout of their features."""
+    """Enriched and labelled panel rows, with the vocabulary of their categories."""
 
     rows: DataFrame
-    layout: FeatureLayout
+    vocabulary: Vocabulary
+    settings: Settings
 
     @classmethod
     def build(
@@ -58,46 +69,60 @@ class TrainingData:
         vocabulary: Vocabulary | None = None,
     ) -> TrainingData:
         """Derive the rows from the inputs, learning the vocabulary unless one is given."""
-        rows = training_rows(inputs, settings, include_current)
         vocabulary = vocabulary or learn_vocabulary(inputs.history, inputs.stores)
-        return cls(rows, FeatureLayout.of(rows, vocabulary, TimeFeatures.of(settings).names))
+        return cls(training_rows(inputs, settings, include_current), vocabulary, settings)
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str) -> TrainingData:
-        """Read a folder that ``save`` wrote."""
-        return cls(spark.read.parquet(f"{path}/rows"), FeatureLayout.load(spark, path))
+    def load(cls, spark: SparkSession, path: str, settings: Settings = DEFAULTS) -> TrainingData:
+        """Read a folder that ``save`` wrote under the same settings."""
+        vocabulary = Vocabulary.load(spark, f"{path}/vocabulary")
+        return cls(spark.read.parquet(f"{path}/rows"), vocabulary, settings)
 
     def save(self, path: str) -> None:
-        """Publish the Parquet table ``rows``, the vocabulary and the feature list as one folder."""
-        spark = self.rows.sparkSession
-        with files.publishing(spark, path) as draft:
+        """Publish the Parquet tables ``rows``, ``vocabulary`` and ``features`` as one folder."""
+        with files.publishing(self.rows.sparkSession, path) as draft:
             self.rows.write.parquet(f"{draft}/rows")
-            self.layout.save(spark, draft)
-
-    def stored(self) -> TrainingData:
-        """The same data computed once, for jobs that pass over it several times."""
-        return replace(self, rows=files.materialize(self.rows))
-
-    def where(self, condition: Column) -> TrainingData:
-        """A part of the rows with the same layout."""
-        return replace(self, rows=self.rows.where(condition))
-
-    def vectors(self) -> DataFrame:
-        """The rows as MLlib takes them: ``features`` and ``label``."""
-        return self.layout.add_vector(self.rows).select("features", "label")
-
-    def matrix(self) -> DataFrame:
-        """The vectors, laid out for the many passes of a fit.
-
-        Dealing the rows out by their whole key gives tasks of equal size. It also fixes their
-        order, and with it the sample that the splits are drawn from, so that the same rows give
-        the same model however they were stored. The checkpoint spares a fit that loses an
-        executor from building the features again.
+            self.vocabulary.save(f"{draft}/vocabulary")
+            self.features().write.parquet(f"{draft}/features")
+
+    def features(self) -> DataFrame:
+        """Each ``feature`` with its ``position`` in a model's vector."""
+        spark, names = self.rows.sparkSession, plain_features(self.rows)
+        plain = small_table(spark, enumerate(names), "position int, feature string")
+        position = F.col("feature_no") + len(names)
+        return plain.union(self.vocabulary.indicators.select(position, "indicator"))
+
+    @cached_property
+    def layout(self) -> FeatureLayout:
+        """The vector of a model of these rows. Numeric columns that passed through are features."""
+        steadiest_first = TimeFeatures.of(self.settings).names[::-1]
+        return FeatureLayout(plain_features(self.rows), steadiest_first, self.vocabulary.collect())
+
+    def matrix(self) -> TrainingMatrix:
+        """Store the vectors once, for all passes of all fits to the rows or to parts of them.
+
+        Dealing the rows out by their whole key gives tasks of equal size, in any fold. It also
+        fixes their order, and with it the sample that the splits are drawn from. The same rows
+        and settings thus give the same model, however they were stored and on any cluster.
         """
         count = self.rows.count()
         if count == 0:
             raise InputError("there are no rows to train on")
-        cores = self.rows.sparkSession.sparkContext.defaultParallelism
-        tasks = max(math.ceil(count / MAX_ROWS_PER_TASK), min(cores, count // MIN_ROWS_PER_TASK))
+        wanted = min(self.settings.fit_tasks, count // MIN_ROWS_PER_TASK)
+        tasks = max(math.ceil(count / MAX_ROWS_PER_TASK), wanted)
         dealt = self.rows.repartition(tasks, *PANEL_KEY).sortWithinPartitions(*PANEL_KEY)
-        return files.checkpoint(replace(self, rows=dealt).vectors())
+        vectors = self.layout.add_vector(dealt).select(*PANEL_KEY, "features", "label")
+        return TrainingMatrix(files.checkpoint(vectors), self.layout, tasks)
+
+
+@dataclass(frozen=True)
+class TrainingMatrix:
+    """Stored ``rows`` with their key, ``features`` and ``label``, in so many ``tasks``."""
+
+    rows: DataFrame
+    layout: FeatureLayout
+    tasks: int
+
+    def where(self, condition: Column) -> TrainingMatrix:
+        """A part of the rows, such as a fold, which is neither moved nor stored again."""
+        return replace(self, rows=self.rows.where(condition))

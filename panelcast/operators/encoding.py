@@ -3,145 +3,144 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
-from typing import NamedTuple
 
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from panelcast.errors import InputError
-from panelcast.functions.values import quoted
+from panelcast.functions.values import column, quoted
+from panelcast.operators.joins import join_lookup
+from panelcast.operators.numbering import number_rows
 from panelcast.sources import files
-from panelcast.sources.tables import small_table
 
 CATEGORIES = ("family", "city", "state", "type")
-MAX_VALUES = 100_000
-
-
-class Indicator(NamedTuple):
-    """The 0/1 feature that tells whether a column holds one particular value."""
-
-    column: str
-    value: str
-
-    @property
-    def name(self) -> str:
-        """Such as ``type_B``."""
-        return f"{self.column}_{self.value}"
+ENTRY = "column_name string, value string, dropped boolean, indicator string, feature_no int"
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The values of each category column, in code point order.
+    """A ``table`` with one ``ENTRY`` for each value of each category column, of any size.
 
-    A column's first value gets no indicator, since the others imply it. That value, nulls and
-    values that the vocabulary has never seen all leave the column's indicators at zero.
+    Indicators are named like ``type_B`` and numbered by column, then by value in code point order.
+    A column's first value is dropped, since the others imply it. That value, nulls and values that
+    the vocabulary has never seen all leave the column's indicators at zero.
     """
 
-    values: Mapping[str, list[str]]
+    table: DataFrame
+    columns: Sequence[str] = CATEGORIES
 
     @classmethod
-    def fit(
-        cls, rows: DataFrame, columns: Sequence[str] = CATEGORIES, max_values: int = MAX_VALUES
-    ) -> Vocabulary:
-        """Learn the values of all columns in one aggregation.
-
-        Each value becomes a feature of every row, so more than ``max_values`` of them mean that
-        a column is no category. That is an error; values are never dropped to fit.
-        """
-        pairs = rows.unpivot([], list(columns), "column", "value").dropna().distinct()
-        found = pairs.limit(max_values + 1).collect()
-        if len(found) > max_values:
-            raise InputError(f"{list(columns)} hold over {max_values} values, too many to encode")
-        return cls({name: sorted(v for owner, v in found if owner == name) for name in columns})
+    def fit(cls, rows: DataFrame, columns: Sequence[str] = CATEGORIES) -> Vocabulary:
+        """Learn the values of all columns in one aggregation, collecting one number per column."""
+        cells = F.posexplode(F.array(*map(column, columns))).alias("column_no", "value")
+        numbered = number_rows(rows.select(cells).dropna().distinct(), ["column_no", "value"])
+        firsts = [first for _, first in numbered.groupBy("column_no").min("row_no").collect()]
+        name, row_no = F.lit(list(columns))[F.col("column_no")], F.col("row_no")
+        is_kept = ~row_no.isin(firsts)
+        feature_no = row_no - sum((row_no > first).cast("int") for first in firsts)
+        table = numbered.select(
+            name.alias("column_name"),
+            "value",
+            (~is_kept).alias("dropped"),
+            F.when(is_kept, F.concat(name, F.lit("_"), "value")).alias("indicator"),
+            F.when(is_kept, feature_no.cast("int")).alias("feature_no"),
+        )
+        return cls(table, columns)
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str) -> Vocabulary:
+    def load(
+        cls, spark: SparkSession, path: str, columns: Sequence[str] = CATEGORIES
+    ) -> Vocabulary:
         """Read a vocabulary that ``save`` wrote."""
-        return cls(files.read_json(spark, path))
+        return cls(spark.read.schema(ENTRY).parquet(path), columns)
 
-    def save(self, spark: SparkSession, path: str) -> None:
-        """Write the vocabulary as a JSON file."""
-        files.write_json(spark, path, dict(self.values))
+    def save(self, path: str) -> None:
+        """Publish the vocabulary as a Parquet table."""
+        files.write_table(self.table, path)
 
     @property
-    def indicators(self) -> list[Indicator]:
-        """The features in their fixed order: by column, then by value."""
-        return [Indicator(name, v) for name, values in self.values.items() for v in values[1:]]
+    def indicators(self) -> DataFrame:
+        """The entries that are features."""
+        return self.table.where(~F.col("dropped"))
 
-    @property
-    def column_names(self) -> list[str]:
-        """The indicators' names as table columns.
+    def collect(self) -> dict[str, list[str]]:
+        """Each column's values in order, for a model, which has to know all its features.
 
-        Spark ignores case in column names, so names that differ only in case get ``#`` and their
-        feature number appended.
+        Like the model itself, they must fit into ``spark.driver.maxResultSize``.
+        """
+        found = self.table.select("column_name", "value").collect()
+        return {name: sorted(v for owner, v in found if owner == name) for name in self.columns}
+
+    def look_up(self, rows: DataFrame) -> DataFrame:
+        """Join the feature numbers of those category columns that the rows have, if not done yet.
+
+        The methods below do this themselves. Doing it beforehand on a small table, such as the
+        store register, spares the facts that it is joined to those joins.
         """
-        names = [indicator.name for indicator in self.indicators]
-        uses = Counter(name.lower() for name in names)
-        return [name if uses[name.lower()] == 1 else f"{name}#{i}" for i, name in enumerate(names)]
-
-    def position(self, name: str) -> Column:
-        """Which of the column's indicators is set, counted from 1; 0 if none is."""
-        listed = F.lit(self.values[name][1:]).cast("array<string>")
-        return F.coalesce(F.array_position(listed, F.col(name)), F.lit(0)).cast("int")
-
-    def flags(self) -> Column:
-        """All indicators as one array of 0.0 and 1.0, without an expression for each."""
-        parts = []
-        for name, values in self.values.items():
-            count = len(values[1:])
-            # A window slid along zeros with a single one in their middle shows it at any position.
-            zeros = F.array_repeat(F.lit(0.0), count)
-            ruler = F.concat(zeros, F.array(F.lit(1.0)), zeros)
-            parts.append(F.slice(ruler, count + 2 - self.position(name), count))
-        return F.concat(*parts)
+        for name, helper in self._helpers.items():
+            if name in rows.columns and helper not in rows.columns:
+                entries = self.indicators.where(F.col("column_name") == name)
+                numbers = entries.select("value", "feature_no").toDF(name, helper)
+                rows = join_lookup(rows, numbers, [name], "left")
+        return rows
 
     def add_names(self, rows: DataFrame) -> DataFrame:
         """Add ``indicators``, the compact form: a list of the names of the row's set features."""
-        names = [
-            F.when(F.col(name).isin(values[1:]), F.concat(F.lit(f"{name}_"), name)).otherwise("")
-            for name, values in self.values.items()
-        ]
-        return rows.withColumn("indicators", F.array_remove(F.array(*names), ""))
+        return self._add(rows, indicators=self._names())
 
     def add_vector(self, rows: DataFrame) -> DataFrame:
         """Add ``indicators`` and ``one_hot``, a sparse ML vector with a 0/1 entry per indicator.
 
-        A row stores only its few ones, so it takes the same space whatever the vocabulary's
-        size. The entries' names are in the column's ML metadata.
+        A row stores only its few ones, so it takes the same space whatever the vocabulary's size.
         """
-        names, named = [indicator.name for indicator in self.indicators], self.add_names(rows)
-        if not names:
-            return named.withColumn("one_hot", array_to_vector(self.flags()))
-        encoder = CountVectorizerModel.from_vocabulary(names, "indicators", "one_hot", binary=True)
-        entries = [{"idx": index, "name": name} for index, name in enumerate(names)]
-        metadata = {"ml_attr": {"attrs": {"binary": entries}, "num_attrs": len(names)}}
-        return encoder.transform(named).withMetadata("one_hot", metadata)
+        numbers = F.array(*(F.coalesce(helper, F.lit(-1)) for helper in self._helpers.values()))
+        one_hot = _ones_at(F.array_remove(numbers, -1), self.indicators.count())
+        return self._add(rows, indicators=self._names(), one_hot=one_hot)
 
     def add_columns(self, rows: DataFrame) -> DataFrame:
-        """Add one 0/1 column per indicator. Text is looked up once per column, not per value."""
-        names = self.column_names
+        """Add one 0/1 column per indicator, for which their names are collected.
+
+        Spark ignores case in column names, so names that differ only in case get ``#`` and their
+        feature number appended.
+        """
+        entries = sorted(self.indicators.select("feature_no", "indicator", "column_name").collect())
+        uses = Counter(name.lower() for _, name, _ in entries)
+        names = [name if uses[name.lower()] == 1 else f"{name}#{no}" for no, name, _ in entries]
         taken = Counter(name.lower() for name in [*rows.columns, *names])
         if clashes := [name for name in names if taken[name.lower()] > 1]:
             raise InputError(f"the indicators {clashes} would replace other columns")
-        positions = {f"_position_{name}": self.position(name) for name in self.values}
         flags = [
-            f"IF({quoted(helper)} = {position}, 1Y, 0Y)"
-            for helper, values in zip(positions, self.values.values(), strict=True)
-            for position in range(1, len(values))
+            f"IF({quoted(self._helpers[owner])} = {number}, 1Y, 0Y) AS {quoted(name)}"
+            for (number, _, owner), name in zip(entries, names, strict=True)
         ]
-        named = [f"{flag} AS {quoted(name)}" for flag, name in zip(flags, names, strict=True)]
-        return rows.withColumns(positions).selectExpr("*", *named).drop(*positions)
-
-    def to_table(self, spark: SparkSession) -> DataFrame:
-        """One row per column and value, with the name and number of its indicator if it has one."""
-        firsts = [(name, values[0]) for name, values in self.values.items() if values]
-        dropped = [(name, value, True, None, None) for name, value in firsts]
-        kept = [(*each, False, each.name, number) for number, each in enumerate(self.indicators)]
-        schema = (
-            "column_name string, value string, dropped boolean, indicator string, feature_no int"
-        )
-        return small_table(spark, dropped + kept, schema)
+        return self.look_up(rows).selectExpr("*", *flags).drop(*self._helpers.values())
+
+    @property
+    def _helpers(self) -> dict[str, str]:
+        return {name: f"_feature_no_{place}" for place, name in enumerate(self.columns)}
+
+    def _names(self) -> Column:
+        names = [
+            F.when(F.isnull(helper), "").otherwise(F.concat(F.lit(f"{name}_"), column(name)))
+            for name, helper in self._helpers.items()
+        ]
+        return F.array_remove(F.array(*names), "")
+
+    def _add(self, rows: DataFrame, **encoded: Column) -> DataFrame:
+        return self.look_up(rows).withColumns(encoded).drop(*self._helpers.values())
+
+
+def _ones_at(indices: Column, size: int) -> Column:
+    """A sparse ML vector. MLlib's encoders would need all names, so it is read from JSON."""
+    fields = F.struct(
+        F.lit(0).alias("type"),
+        F.lit(size).alias("size"),
+        indices.alias("indices"),
+        F.array_repeat(F.lit(1), F.size(indices)).alias("values"),
+    )
+    as_json = F.to_json(F.struct(fields.alias("vector")))
+    return F.from_json(as_json, StructType().add("vector", VectorUDT()))["vector"]

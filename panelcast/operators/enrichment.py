@@ -17,6 +17,7 @@ from panelcast.operators.oil import add_oil_price
 from panelcast.operators.panel import SERIES
 from panelcast.operators.stores import add_store_attributes
 from panelcast.settings import Settings
+from panelcast.sources import files
 from panelcast.sources.tables import Inputs
 
 STORE_CATEGORIES = ("city", "state", "type")
@@ -38,15 +39,18 @@ def add_calendar_parts(rows: DataFrame, time: str = "date") -> DataFrame:
     return rows.withColumns(calendar_parts(time))
 
 
-def describe_series(history: DataFrame, stores: DataFrame) -> DataFrame:
-    """One row per known store and family in the history, with the store's categories."""
-    located = add_store_attributes(history.select(*SERIES).distinct(), stores)
-    return located.select(*SERIES, *STORE_CATEGORIES)
-
-
 def learn_vocabulary(history: DataFrame, stores: DataFrame) -> Vocabulary:
     """The families, cities, states and types that occur in the sales of known stores."""
-    return Vocabulary.fit(describe_series(history, stores))
+    return Vocabulary.fit(add_store_attributes(history.select(*SERIES).distinct(), stores))
+
+
+def saved_vocabulary(inputs: Inputs, folder: str) -> Vocabulary:
+    """The folder's table ``vocabulary``. If it is absent, it is learned from the history."""
+    path = f"{folder}/vocabulary"
+    if not files.exists(inputs.spark, path):
+        with files.Scratch():
+            learn_vocabulary(inputs.history, inputs.stores).save(path)
+    return Vocabulary.load(inputs.spark, path)
 
 
 def enrichment_chain(
@@ -59,8 +63,9 @@ def enrichment_chain(
     Encoding replaces city, state and type by indicators; the family also stays as text, because
     it names the series.
     """
+    stores = inputs.stores if vocabulary is None else vocabulary.look_up(inputs.stores)
     stages = [
-        Stage(add_store_attributes, inputs.stores),
+        Stage(add_store_attributes, stores),
         Stage(add_calendar_parts),
         Stage(add_holiday_flag, inputs.holidays),
         Stage(add_oil_price, inputs.oil_quotes, settings.first_day, settings.horizon_end),

@@ -6,17 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from panelcast.operators.columns import add_constants, drop_columns, move_to_front
 from panelcast.operators.disasters import DisasterEffect
-from panelcast.operators.encoding import Vocabulary
 from panelcast.operators.enrichment import (
     STORE_CATEGORIES,
     add_calendar_parts,
-    describe_series,
     enrichment_chain,
     learn_vocabulary,
+    saved_vocabulary,
 )
 from panelcast.operators.holidays import add_holiday_scopes, holidays_per_store
 from panelcast.operators.oil import add_oil_price, daily_oil_prices
-from panelcast.operators.panel import PANEL_KEY, to_panel
+from panelcast.operators.panel import PANEL_KEY, SERIES, names_a_series, to_panel
 from panelcast.operators.sizing import spread_if_small
 from panelcast.operators.stores import add_store_attributes
 from panelcast.settings import DEFAULTS, Settings
@@ -31,8 +30,8 @@ def enrich_history(
     """Give each sales row its store attributes, calendar parts, holiday, oil price and indicators.
 
     Repeated rows stay, rows of unknown stores go, and unknown columns pass through. Writes
-    ``vocabulary.json`` and ``enriched_history``, whose vector ``one_hot`` has a 0/1 feature per
-    indicator. The result leaves the vector out and only lists the indicators that are set.
+    ``vocabulary`` and ``enriched_history``, whose vector ``one_hot`` has a 0/1 feature at each
+    indicator's ``feature_no``. The result leaves the vector out and lists the set indicators.
     """
     folder, inputs = files.output_folder(spark, out_dir), Inputs(spark, data_dir)
     history = drop_columns(move_to_front(inputs.history, list(SALES_HISTORY.columns)), "id")
@@ -44,7 +43,7 @@ def enrich_requests(
 ) -> DataFrame:
     """Give the rows to be forecast the history's feature columns, with 0 for their sales.
 
-    Uses the ``vocabulary.json`` that the history left in ``out_dir``, so values that only the
+    Uses the ``vocabulary`` that the history left in ``out_dir``, so values that only the
     requests have add no feature. Writes ``enriched_requests``.
     """
     folder, inputs = files.output_folder(spark, out_dir), Inputs(spark, data_dir)
@@ -55,20 +54,24 @@ def enrich_requests(
 def one_hot_vocabulary(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Learn the history's category values and the indicator feature that each becomes.
 
-    Saves ``vocabulary.json``, which later runs with the same ``out_dir`` load and keep using.
+    Saves the table ``vocabulary``, which later runs with the same ``out_dir`` load and keep using.
     """
     folder = files.output_folder(spark, out_dir)
-    return _saved_vocabulary(Inputs(spark, data_dir), folder).to_table(spark)
+    return saved_vocabulary(Inputs(spark, data_dir), folder).table
 
 
 def one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spell out the indicators of every series as 0/1 columns, for tools that take no vectors.
 
-    They depend on store and family alone, so one row per series can be joined to any table.
+    They depend on store and family alone, so one row per series can be joined to any table. The
+    vocabulary comes from known stores; a series of an unknown one can only set its family's.
     """
     inputs = Inputs(spark, data_dir)
-    series = files.materialize(describe_series(inputs.history, inputs.stores))
-    return drop_columns(Vocabulary.fit(series).add_columns(series), *STORE_CATEGORIES)
+    pairs = files.materialize(inputs.history.select(*SERIES).distinct())
+    series = add_store_attributes(pairs.where(names_a_series()), inputs.stores, keep_unknown=True)
+    described = series.select(*SERIES, *STORE_CATEGORIES)
+    encoded = learn_vocabulary(pairs, inputs.stores).add_columns(described)
+    return drop_columns(encoded, *STORE_CATEGORIES)
 
 
 def store_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,9 +86,12 @@ def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def holiday_flag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag the sales rows of known stores that fall on a holiday, and tell of which scope."""
+    """Tell for every sales row whether it falls on a holiday, and of which scope.
+
+    A row whose store is null or unknown has no city or state, and so only national holidays.
+    """
     inputs = Inputs(spark, data_dir)
-    located = add_store_attributes(inputs.history, inputs.stores)
+    located = add_store_attributes(inputs.history, inputs.stores, keep_unknown=True)
     rows = located.select("id", "date", "store_nbr", "city", "state")
     return add_holiday_scopes(rows, inputs.holidays)
 
@@ -127,17 +133,9 @@ def disaster_effect_feature(
     return featured.select(*PANEL_KEY, "sales", "days_since_disaster", "disaster_effect")
 
 
-def _saved_vocabulary(inputs: Inputs, folder: str) -> Vocabulary:
-    """Load the folder's vocabulary, after learning it from the history if there is none."""
-    path = f"{folder}/vocabulary.json"
-    if not files.exists(inputs.spark, path):
-        learn_vocabulary(inputs.history, inputs.stores).save(inputs.spark, path)
-    return Vocabulary.load(inputs.spark, path)
-
-
 def _write_enriched(
     rows: DataFrame, inputs: Inputs, settings: Settings, folder: str, name: str
 ) -> DataFrame:
-    chain = enrichment_chain(inputs, settings, _saved_vocabulary(inputs, folder))
+    chain = enrichment_chain(inputs, settings, saved_vocabulary(inputs, folder))
     enriched = chain.transform(spread_if_small(rows))
     return files.write_table(enriched, f"{folder}/{name}").drop("one_hot")

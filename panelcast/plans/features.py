@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import replace
 
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +14,7 @@ from panelcast.models.layout import plain_features
 from panelcast.models.training_data import TrainingData, training_rows
 from panelcast.operators import apply
 from panelcast.operators.columns import drop_columns, move_to_end
-from panelcast.operators.enrichment import STORE_CATEGORIES, add_calendar_parts
+from panelcast.operators.enrichment import STORE_CATEGORIES, add_calendar_parts, saved_vocabulary
 from panelcast.operators.holidays import add_holiday_flag
 from panelcast.operators.joins import attach
 from panelcast.operators.panel import PANEL_KEY, to_panel
@@ -101,12 +102,14 @@ def training_table(
     """Build the model-ready table: enriched panel rows after the warm-up, with a capped label.
 
     Writes the folder ``training_table`` with the rows, the vocabulary and the ordered feature
-    names, which ``TrainingData.load`` reads. Each row lists its indicators by name.
+    names, which ``TrainingData.load`` reads. Each row lists its indicators by name, from the
+    ``vocabulary`` in ``out_dir``, which is learned only if it is not there.
     """
-    path = f"{files.output_folder(spark, out_dir)}/training_table"
-    data = TrainingData.build(Inputs(spark, data_dir), settings)
-    replace(data, rows=data.layout.vocabulary.add_names(data.rows)).save(path)
-    rows = drop_columns(TrainingData.load(spark, path).rows, *STORE_CATEGORIES)
+    folder, inputs = files.output_folder(spark, out_dir), Inputs(spark, data_dir)
+    path = f"{folder}/training_table"
+    data = TrainingData.build(inputs, settings, vocabulary=saved_vocabulary(inputs, folder))
+    replace(data, rows=data.vocabulary.add_names(data.rows)).save(path)
+    rows = drop_columns(TrainingData.load(spark, path, settings).rows, *STORE_CATEGORIES)
     return move_to_end(rows, [*TimeFeatures.of(settings).names, "label"])
 
 
@@ -118,7 +121,8 @@ def features_and_label(
     ``features`` is an array in the order of the feature list that ``training_table`` saves.
     """
     data = TrainingData.build(Inputs(spark, data_dir), settings)
-    return data.layout.add_array(data.rows).select(*PANEL_KEY, "features", "label")
+    features = vector_to_array("features").alias("features")
+    return data.layout.add_vector(data.rows).select(*PANEL_KEY, features, "label")
 
 
 def min_max_scaled_features(

@@ -10,17 +10,20 @@ from pyspark.sql import functions as F
 from panelcast.models.inspection import profile_features
 from panelcast.models.training_data import TrainingData
 from panelcast.operators import gaps, profiling
-from panelcast.operators.columns import head, on_day, stack, tail
+from panelcast.operators.columns import head, on_day, stack, tail, up_to_day
 from panelcast.operators.encoding import CATEGORIES
 from panelcast.operators.holidays import add_holiday_flag
 from panelcast.operators.panel import PANEL_KEY, SERIES, names_a_series, to_panel
-from panelcast.operators.snapshots import latest_features
+from panelcast.operators.snapshots import snapshot
 from panelcast.operators.stores import add_store_attributes, flag_known_stores, of_known_stores
 from panelcast.operators.windows import TimeFeatures
 from panelcast.plans.features import capped_feature_table
 from panelcast.settings import DEFAULTS, Settings
+from panelcast.sources import csv_files
 from panelcast.sources.schemas import FORECAST_INPUTS
-from panelcast.sources.tables import Inputs
+from panelcast.sources.tables import Inputs, small_table
+
+REPORTS_PER_ROW = 16
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,6 +35,18 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def profile_unknown_csv(spark: SparkSession, data_dir: str, multiline: bool = False) -> DataFrame:
+    """Take a first look at CSV files without a schema: shape, types, missing values and ranges.
+
+    ``data_dir`` is one table, as a file or as a folder named ``*.csv``, or else a folder of such
+    tables. Each needs a header. Set ``multiline`` if fields hold line breaks.
+    """
+    return stack(
+        _of_table(name, profiling.profile_text(csv_files.read_text(spark, path, multiline)))
+        for name, path in csv_files.find_tables(spark, data_dir).items()
+    )
+
+
 def null_counts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Profile the exploration's feature table, to see which joins and windows left gaps."""
     return profiling.profile_columns(capped_feature_table(spark, data_dir, settings))
@@ -84,8 +99,8 @@ def last_feature_rows(
     The rows are chosen first, so windows run only over their ``count`` series at most.
     """
     inputs, features = Inputs(spark, data_dir), TimeFeatures.of(settings)
-    panel = of_known_stores(to_panel(inputs.history), inputs.stores)
-    chosen = F.broadcast(tail(panel.select("id", *SERIES), count, ["id"]))
+    reports = of_known_stores(inputs.history.where(names_a_series()), inputs.stores)
+    chosen = F.broadcast(_last_reported(reports, count))
     their_series = to_panel(inputs.history.join(chosen, list(SERIES), "left_semi"))
     rows = features.add(their_series).select("id", *PANEL_KEY, "sales", *features.names)
     in_order = tail(rows, count, ["id"]).agg(F.sort_array(F.collect_list(F.struct("*"))))
@@ -104,17 +119,16 @@ def request_readiness(
     asked = inputs.requests.groupBy(*SERIES).agg(
         F.count("*").alias("requests"), F.count_distinct("date").alias("days")
     )
-    latest = latest_features(inputs.history, settings.last_history_day, features).select(
-        *SERIES,
-        F.col("date").alias("last_history_date"),
-        F.greatest(*map(F.isnull, features.names)).alias("incomplete"),
-    )
+    history = up_to_day(inputs.history, settings.last_history_day)
+    last_days = history.groupBy(*SERIES).agg(F.max("date").alias("last_history_date"))
+    frozen = snapshot(history, settings.last_history_day, features)
+    latest = last_days.join(frozen, list(SERIES), "left")
     status = (
         F.when(~names_a_series(), "null_key")
         .when(~F.col("known_store"), "unknown_store")
         .when(F.col("last_history_date").isNull(), "no_history")
         .when(F.col("last_history_date") < settings.last_history_day, "no_snapshot")
-        .when(F.col("incomplete"), "incomplete_features")
+        .when(F.greatest(*map(F.isnull, features.names)), "incomplete_features")
         .otherwise("ready")
     )
     joined = flag_known_stores(asked.join(latest, list(SERIES), "left"), inputs.stores)
@@ -128,5 +142,22 @@ def training_feature_profile(
     return profile_features(TrainingData.build(Inputs(spark, data_dir), settings))
 
 
+def _last_reported(reports: DataFrame, count: int) -> DataFrame:
+    """The ``count`` series and days whose reports have the highest ids, without a shuffle.
+
+    They are read off the last few reports. Where revisions crowd out the others, the search is
+    repeated without the days already found, so it takes ``count`` passes at the very most.
+    """
+    schema, found = reports.select(*PANEL_KEY).schema, []
+    while len(found) < count:
+        known = F.broadcast(small_table(reports.sparkSession, found, schema))
+        others = reports.join(known, list(PANEL_KEY), "left_anti").orderBy(F.desc("id"))
+        last = others.select(*PANEL_KEY).take(REPORTS_PER_ROW * count)
+        if not last:
+            break
+        found += dict.fromkeys(last)
+    return small_table(reports.sparkSession, found[:count], schema)
+
+
 def _of_table(name: str, figures: DataFrame) -> DataFrame:
     return figures.select(F.lit(name).alias("table_name"), "*")

@@ -23,6 +23,8 @@ class Settings:
         max_depth: Depth of each tree.
         learning_rate: Weight of each tree after the first.
         seed: Seed of the sample from which the trees' candidate splits are drawn.
+        fit_tasks: Among how many tasks a fit is divided, unless the rows are too few for that
+            many or need more. That sample is drawn per task, so this too shapes the model.
     """
 
     first_day: date = date(2013, 1, 1)
@@ -37,6 +39,7 @@ class Settings:
     max_depth: int = 3
     learning_rate: float = 0.15
     seed: int = 17
+    fit_tasks: int = 8
 
     def __post_init__(self) -> None:
         if self.first_day > self.last_history_day:

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from dataclasses import dataclass
+from collections.abc import Collection, Mapping
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame
 
@@ -31,6 +31,15 @@ class TableSchema:
         """The columns as a schema string."""
         return ", ".join(f"{name} {data_type}" for name, data_type in self.columns.items())
 
+    def without(self, waived: Collection[str]) -> TableSchema:
+        """The table without demanding some columns. If they are there, they pass through."""
+        return replace(self, columns={k: v for k, v in self.columns.items() if k not in waived})
+
+    def renamed(self, names: Mapping[str, str]) -> TableSchema:
+        """The table with other names for some of its columns."""
+        columns = {names.get(name, name): data_type for name, data_type in self.columns.items()}
+        return replace(self, columns=columns, filled=tuple(names.get(n, n) for n in self.filled))
+
     def name_columns(self, rows: DataFrame) -> DataFrame:
         """Apply the positional names, if any, and make sure that no column is missing."""
         if self.by_position:
@@ -112,3 +121,34 @@ UPLOAD_LINES = TableSchema(
 SUBMISSION = TableSchema("submission", {"id": "bigint", "sales": "double"}, filled=("id",))
 
 FORECAST_INPUTS = (SALES_HISTORY, FORECAST_REQUESTS, STORES, HOLIDAY_EVENTS, OIL_QUOTES)
+OPTIONAL_COLUMNS = ("promo_lines", "segment")
+
+
+@dataclass(frozen=True)
+class OwnColumns:
+    """How a caller's history, requests and stores differ from the schemas above.
+
+    Attributes:
+        names: The caller's name for each column that has another one.
+        waived: Those of the ``OPTIONAL_COLUMNS`` that may be absent.
+    """
+
+    names: Mapping[str, str] = field(default_factory=dict)
+    waived: tuple[str, ...] = ()
+
+    def __post_init__(self) -> None:
+        known = [*SALES_HISTORY.columns, *STORES.columns]
+        if unknown := [name for name in self.names if name not in known]:
+            raise InputError(f"there are no columns {unknown} to rename")
+        if len({self.names.get(name, name).lower() for name in known}) < len(set(known)):
+            raise InputError("two columns would have the same name")
+        if not set(self.waived) <= set(OPTIONAL_COLUMNS):
+            raise InputError(f"only {' and '.join(OPTIONAL_COLUMNS)} can be waived")
+
+    def names_in(self, table: TableSchema) -> dict[str, str]:
+        """The caller's names that apply to a table."""
+        is_theirs = table in (SALES_HISTORY, FORECAST_REQUESTS, STORES)
+        return {k: v for k, v in self.names.items() if is_theirs and k in table.columns}
+
+
+USUAL_COLUMNS = OwnColumns()

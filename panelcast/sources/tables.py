@@ -21,11 +21,12 @@ class Inputs:
     """The tables stored as ``<data_dir>/<name>.parquet``, each a file or a folder of files.
 
     A table is opened and checked against its schema on first use, so a job needs only the tables
-    that it reads.
+    that it reads. The ``waived`` columns may be absent.
     """
 
     spark: SparkSession
     data_dir: str
+    waived: tuple[str, ...] = ()
 
     def path(self, table: TableSchema) -> str:
         """Where the table lies."""
@@ -40,7 +41,8 @@ class Inputs:
 
     def read(self, table: TableSchema) -> DataFrame:
         """The table, checked against its schema and with NaN turned into null."""
-        return table.conform(self.spark.read.parquet(self.existing_path(table)))
+        rows = self.spark.read.parquet(self.existing_path(table))
+        return table.without(self.waived).conform(rows)
 
     @cached_property
     def history(self) -> DataFrame:

@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelcast.errors import InputError
 from panelcast.models.forecast import Forecaster
+from panelcast.models.regression import SalesModel
 from panelcast.operators.panel import PANEL_KEY, SERIES, to_panel
-from panelcast.operators.snapshots import last_rows
+from panelcast.operators.snapshots import last_rows, snapshot
 from panelcast.operators.windows import TimeFeatures
-from panelcast.plans.training import saved_model
+from panelcast.plans.training import choose_model
 from panelcast.settings import DEFAULTS, Settings
 from panelcast.sources import files
 from panelcast.sources.keyed_table import KeyedTable
@@ -53,18 +55,37 @@ def stream_score_requests(
     out_dir: str | None = None,
     settings: Settings = DEFAULTS,
     pace: Pace = CATCH_UP,
+    model: str | None = None,
 ) -> DataFrame:
     """Answer forecast requests as they arrive, with the features of the last history day.
 
-    Uses the latest model in ``out_dir``, fitting and saving one first if there is none. Appends
-    to ``answers``; a request that cannot be scored is answered with the reason.
+    Appends to ``answers``; a request that cannot be scored is answered with the reason. ``model``
+    is chosen as in ``forecast_horizon``. The first run records its path and the frozen features in
+    ``answers_basis``, and every later run uses those, so all answers come from one model.
     """
     folder, inputs = files.output_folder(spark, out_dir), Inputs(spark, data_dir)
-    forecaster = Forecaster.prepare(saved_model(inputs, settings, folder), inputs, settings)
+    forecaster = _pinned_forecaster(inputs, settings, folder, model)
     answers = forecaster.answer(runner.read_stream(inputs, FORECAST_REQUESTS, pace))
     return runner.append_stream(answers, f"{folder}/answers", pace)
 
 
+def _pinned_forecaster(
+    inputs: Inputs, settings: Settings, folder: str, model: str | None
+) -> Forecaster:
+    spark, basis = inputs.spark, f"{folder}/answers_basis"
+    if not files.exists(spark, basis):
+        path = choose_model(inputs, settings, folder, model)
+        with files.Scratch(), files.publishing(spark, basis) as draft:
+            files.write_json(spark, f"{draft}/model.json", {"path": path})
+            frozen = snapshot(inputs.history, settings.last_history_day, TimeFeatures.of(settings))
+            frozen.write.parquet(f"{draft}/frozen_features")
+    path = files.read_json(spark, f"{basis}/model.json")["path"]
+    if model is not None and choose_model(inputs, settings, folder, model) != path:
+        raise InputError(f"the answers in {folder} come from {path}; choose another output folder")
+    frozen = spark.read.parquet(f"{basis}/frozen_features")
+    return Forecaster.prepare(SalesModel.load(spark, path), inputs, settings, frozen)
+
+
 def _summarise(reports: DataFrame, features: TimeFeatures) -> DataFrame:
     """One row per series: its last panel row with features, and the rows behind them."""
     rows = features.add(last_rows(to_panel(reports), features.reach + 1))

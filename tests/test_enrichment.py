@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date, timedelta
+from unittest.mock import patch
 
 import pandas as pd
 import pyarrow as pa
@@ -64,31 +65,71 @@ def test_first_unseen_and_null_values_set_no_indicator(spark):
     assert wide.columns == ["id", "type", "type_B", "type_C"]
     expected = [[1, 0], [0, 0], [0, 1], [0, 0], [0, 0]]
     assert [[row.type_B, row.type_C] for row in wide.orderBy("id").collect()] == expected
-    assert values(rows.withColumn("flags", vocabulary.flags()), "flags", "id") == expected
     vectors = values(vocabulary.add_vector(rows), "one_hot", "id")
     assert [vector.toArray().tolist() for vector in vectors] == expected
 
 
-def test_a_column_that_is_no_category_is_refused_and_not_cut_short(spark):
-    with pytest.raises(InputError, match="too many"):
-        Vocabulary.fit(spark.range(10).selectExpr("string(id) AS id"), ["id"], max_values=9)
+def test_a_huge_vocabulary_is_learned_and_applied_without_being_collected(
+    spark, tmp_path, without_broadcasts
+):
+    history = [(n, june(1), 1, f"F{n:06}", 1.0, 0) for n in range(150_000)]
+    folder = chain.write_tables(tmp_path / "in", sales_history=history, stores=chain.STORES)
+    frame = type(spark.range(0))
+    collect = frame.collect
+
+    def collect_few(rows):
+        found = collect(rows)
+        assert len(found) < 100
+        return found
+
+    with patch.object(frame, "collect", collect_few):
+        vocabulary = enrichment.one_hot_vocabulary(spark, folder, f"{tmp_path}/out")
+        enriched = enrichment.enrich_history(spark, folder, f"{tmp_path}/out")
+    assert vocabulary.where("column_name = 'family'").count() == 150_000
+    assert vocabulary.where("indicator = printf('family_F%06d', feature_no + 1)").count() == 149_999
+    assert enriched.where("indicators = array('family_' || family)").count() == 149_999
+
+
+def test_rows_of_unknown_and_null_stores_keep_their_national_holidays(spark, tmp_path):
+    reports = [(day, store) for day in (june(5), june(7)) for store in (1, 99, None)]
+    history = [(n, *report, "BREAD", 1.0, 0) for n, report in enumerate(reports)]
+    folder = chain.write_tables(
+        tmp_path, sales_history=history, stores=chain.STORES, holiday_events=chain.HOLIDAYS
+    )
+    flagged = enrichment.holiday_flag(spark, folder)
+    assert values(flagged, "is_holiday", "id") == [True, True, True, True, False, False]
+    assert values(flagged, "is_local", "id") == [True] + [False] * 5
+
+
+def test_every_series_is_encoded_but_only_known_stores_teach_values(spark, tmp_path):
+    pairs = [(1, "A"), (1, "B"), (2, None), (99, "B"), (99, "C"), (None, "B")]
+    history = [(n, june(1), *pair, 1.0, 0) for n, pair in enumerate(pairs)]
+    folder = chain.write_tables(tmp_path, sales_history=history, stores=chain.STORES)
+    encoded = enrichment.one_hot(spark, folder)
+    assert encoded.columns == ["store_nbr", "family", "family_B", "city_Birch", "type_B"]
+    assert sorted(map(tuple, encoded.collect())) == [
+        (1, "A", 0, 0, 0),
+        (1, "B", 1, 0, 0),
+        (99, "B", 1, 0, 0),
+        (99, "C", 0, 0, 0),
+    ]
 
 
 def test_an_indicator_never_replaces_another_column(spark):
     rows = small_table(spark, [("b", 1)], "type string, type_B int")
     with pytest.raises(InputError, match="type_b"):
-        Vocabulary({"type": ["a", "b"]}).add_columns(rows)
+        Vocabulary.fit(small_table(spark, zip("ab"), "type string"), ["type"]).add_columns(rows)
 
 
-def test_wide_indicators_equal_those_of_pandas(spark, messy_dir):
+def test_wide_indicators_of_known_stores_equal_those_of_pandas(spark, messy_dir):
     history, stores = (
         pd.read_parquet(f"{messy_dir}/{name}.parquet") for name in ("sales_history", "stores")
     )
     keys = ["store_nbr", "family"]
-    series = history[keys].drop_duplicates().merge(stores).sort_values(keys)
+    series = history[keys].dropna().drop_duplicates().merge(stores).sort_values(keys)
     expected = pd.get_dummies(series[["family", "city", "state", "type"]], drop_first=True)
     found = enrichment.one_hot(spark, messy_dir).toArrow().to_pandas().sort_values(keys)
-    found = found.drop(columns=keys)
+    found = found[found.store_nbr != chain.UNKNOWN_STORE].drop(columns=keys)
     assert [name.split("#")[0] for name in found.columns] == list(expected.columns)
     assert (found.to_numpy() == expected.to_numpy()).all()
 
@@ -98,13 +139,11 @@ def test_requests_get_the_features_of_the_saved_vocabulary(spark, messy_dir, tmp
     no_history = chain.write_tables(tmp_path / "in", **chain.messy_tables() | {"sales_history": []})
     enrichment.enrich_requests(spark, no_history, f"{tmp_path}/out")
 
-    vocabulary = Vocabulary.load(spark, f"{tmp_path}/out/vocabulary.json")
-    names = [indicator.name for indicator in vocabulary.indicators]
+    vocabulary = Vocabulary.load(spark, f"{tmp_path}/out/vocabulary")
+    names = values(vocabulary.indicators, "indicator", "feature_no")
     for table in ("enriched_history", "enriched_requests"):
-        written = spark.read.parquet(f"{tmp_path}/out/{table}")
-        entries = written.schema["one_hot"].metadata["ml_attr"]["attrs"]["binary"]
-        assert [entry["name"] for entry in entries] == names
-        rows = written.collect()
+        rows = spark.read.parquet(f"{tmp_path}/out/{table}").collect()
+        assert {row.one_hot.size for row in rows} == {len(names)}
         assert any(row.indicators for row in rows)
         assert all([names[i] for i in row.one_hot.indices] == row.indicators for row in rows)
 
@@ -119,7 +158,7 @@ def test_unknown_columns_pass_through_and_numeric_ones_become_features(spark, tm
     assert (row["till.no"], row["manager"]) == (4, "x")
     data = TrainingData.build(Inputs(spark, folder), DEFAULTS)
     assert "manager" not in data.layout.names
-    assert data.vectors().first().features[data.layout.names.index("till.no")] == 4
+    assert data.matrix().rows.first().features[data.layout.names.index("till.no")] == 4
 
 
 def test_exported_features_follow_the_saved_feature_list(spark, messy_dir, tmp_path):
@@ -127,6 +166,8 @@ def test_exported_features_follow_the_saved_feature_list(spark, messy_dir, tmp_p
     layout = TrainingData.load(spark, f"{tmp_path}/training_table").layout
     exported = {row[:3]: row for row in features.features_and_label(spark, messy_dir).collect()}
     assert len(layout.plain) == 13 and len(exported) == len(table)
+    listed = spark.read.parquet(f"{tmp_path}/training_table/features")
+    assert values(listed, "feature", "position") == layout.names
 
     def expected_value(row, name):
         if name not in layout.plain:

@@ -73,7 +73,7 @@ def test_text_is_ordered_by_code_point_and_dates_may_be_extreme(spark, tmp_path,
     check(spark, name, chain.write_tables(tmp_path, sales_history=history, stores=chain.STORES))
 
 
-def test_only_learned_estimated_and_wide_results_lack_a_statement():
+def test_only_learned_estimated_wide_and_csv_results_lack_a_statement():
     assert set(JOBS) - set(STATEMENTS) == {
         "approx_active_series",
         "approx_box_stats",
@@ -83,14 +83,20 @@ def test_only_learned_estimated_and_wide_results_lack_a_statement():
         "csv_to_submission",
         "feature_importance",
         "features_and_label",
+        "forecast_error_bands",
+        "forecast_from_own_columns",
         "forecast_horizon",
+        "forecast_with_chosen_model",
         "grid_search",
         "holdout_score",
         "linear_lag_model",
         "model_backtest",
         "one_hot",
         "per_family_models",
+        "profile_unknown_csv",
         "recursive_forecast",
+        "reforecast_after_updates",
         "stream_score_requests",
         "train_and_save_model",
+        "tune_to_submission",
     }

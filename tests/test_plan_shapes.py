@@ -3,10 +3,23 @@
 from __future__ import annotations
 
 import re
+from datetime import date
+from unittest.mock import patch
 
 import pytest
 
+from panelcast import DEFAULTS
+from panelcast.operators import updates
+from panelcast.operators.panel import PANEL_KEY
+from panelcast.operators.snapshots import snapshot
+from panelcast.operators.windows import TimeFeatures
 from panelcast.plans import enrichment, features, panels, patterns, profiling, validation
+from panelcast.plans.exploration import exploration_report
+from panelcast.sources.keyed_table import KeyedTable
+from panelcast.sources.tables import Inputs
+from tests import chain
+
+DAYS = chain.days(DEFAULTS.first_day, DEFAULTS.last_history_day)
 
 
 def plan_of(rows) -> str:
@@ -21,6 +34,36 @@ def shuffle_keys(rows) -> list[list[str]]:
     return [re.findall(r"(\w+)#", keys) for keys in shuffles]
 
 
+def shuffled_records(rows) -> int:
+    """How many records all shuffles of a query write, by the counters of its executed plan."""
+    rows.collect()
+    nodes, records = [rows._jdf.queryExecution().executedPlan()], 0
+    while nodes:
+        node = nodes.pop()
+        if node.nodeName() == "Exchange":
+            records += node.metrics().apply("shuffleRecordsWritten").value()
+        elif node.nodeName() == "AdaptiveSparkPlan":
+            nodes.append(node.executedPlan())
+        elif node.nodeName().endswith("QueryStage"):
+            nodes.append(node.plan())
+        nodes += [node.children().apply(index) for index in range(node.children().size())]
+    return records
+
+
+@pytest.fixture(scope="module")
+def long_dir(tmp_path_factory) -> str:
+    """Two series on every day, one that ended, one that paused for years, and two updates."""
+    spans = {"A": DAYS, "B": DAYS, "ENDED": DAYS[:-200], "PAUSED": DAYS[:30] + DAYS[-1:]}
+    reports = [(day, 1, family, 1.0, 0) for family, days in spans.items() for day in days]
+    sent = chain.messy_tables()["sales_updates"][0][-1]
+    return chain.write_tables(
+        tmp_path_factory.mktemp("long"),
+        sales_history=[(number, *report) for number, report in enumerate(reports)],
+        sales_updates=[(n, date(2013, 1, n), 1, "PAUSED", 5.0, 0, sent) for n in (1, 2)],
+        stores=chain.STORES,
+    )
+
+
 @pytest.mark.parametrize(
     "job",
     [
@@ -58,3 +101,35 @@ def test_filters_and_column_choices_reach_the_scan(spark, messy_dir):
     assert "EqualTo(date,2017-07-25)" in plan_of(profiling.inspect_holiday_day(spark, messy_dir))
     read = "ReadSchema: struct<date:date,store_nbr:bigint,family:string>"
     assert read in plan_of(panels.series_gaps(spark, messy_dir))
+
+
+def test_a_snapshot_shuffles_old_reports_only_of_short_series(spark, long_dir, without_broadcasts):
+    frozen = snapshot(Inputs(spark, long_dir).history, DAYS[-1], TimeFeatures.of(DEFAULTS))
+    assert 30 < shuffled_records(frozen) < 250
+    means = dict(frozen.select("family", "rolling_mean_28_days").collect())
+    assert means == {"A": 1, "B": 1, "PAUSED": 1}
+
+
+def test_neither_a_merge_nor_a_read_moves_the_stored_panel(
+    spark, long_dir, tmp_path, without_broadcasts
+):
+    panels.upsert_sales_updates(spark, long_dir, str(tmp_path))
+    stored = KeyedTable(spark, f"{tmp_path}/panel", PANEL_KEY).read()
+    reports = updates.latest_reports(Inputs(spark, long_dir).updates)
+    assert shuffled_records(stored) == 2
+    assert shuffled_records(updates.effective_updates(stored, reports)) <= 12
+    reached = updates.recompute_reached_rows(stored, reports, TimeFeatures.of(DEFAULTS))
+    assert 31 < shuffled_records(reached) < 50
+
+
+def test_the_exploration_reads_the_history_three_times(spark, long_dir):
+    history, rows_read = Inputs(spark, long_dir).history, spark.sparkContext.accumulator(0)
+
+    def count_rows(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    with patch.object(Inputs, "history", history.mapInArrow(count_rows, history.schema)):
+        exploration_report(spark, long_dir).collect()
+    assert rows_read.value == 3 * history.count()

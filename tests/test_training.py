@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import json
 import math
+import subprocess
+import sys
 from dataclasses import replace
 from datetime import date, timedelta
 from pathlib import Path
+from unittest.mock import patch
 
 import numpy as np
 import pandas as pd
@@ -20,8 +23,9 @@ from panelcast.models.folds import assign_test_folds, date_folds, row_folds
 from panelcast.models.grouped import GroupedRidge
 from panelcast.models.registry import ModelRegistry
 from panelcast.models.regression import SalesModel, boosted_trees
-from panelcast.models.training_data import TrainingData
+from panelcast.models.training_data import TrainingData, TrainingMatrix
 from panelcast.plans import evaluation, features_sql, training, validation_sql
+from panelcast.sources import files
 from panelcast.sources.tables import Inputs, small_table
 from tests import chain
 from tests.chain import FEW_TREES
@@ -32,12 +36,17 @@ KEY = ["store_nbr", "family", "date"]
 
 @pytest.fixture(scope="module")
 def data(spark, messy_dir) -> TrainingData:
-    return TrainingData.build(Inputs(spark, messy_dir), FEW_TREES).stored()
+    return TrainingData.build(Inputs(spark, messy_dir), FEW_TREES)
 
 
 @pytest.fixture(scope="module")
-def model(data) -> SalesModel:
-    return SalesModel.fit(boosted_trees(FEW_TREES), data)
+def matrix(data) -> TrainingMatrix:
+    return data.matrix()
+
+
+@pytest.fixture(scope="module")
+def model(matrix) -> SalesModel:
+    return SalesModel.fit(boosted_trees(FEW_TREES), matrix)
 
 
 @pytest.fixture(scope="module")
@@ -90,10 +99,72 @@ def test_the_score_is_the_root_of_the_mean_and_ties_go_to_the_first():
 
 def test_the_same_rows_give_the_same_model_however_they_are_stored(data, model):
     reshuffled = replace(data, rows=data.rows.orderBy(F.desc("label")).repartition(3))
-    again = SalesModel.fit(boosted_trees(FEW_TREES), reshuffled)
+    again = SalesModel.fit(boosted_trees(FEW_TREES), reshuffled.matrix())
     assert_same_rows(again.score(data.rows), model.score(data.rows))
 
 
+def test_the_number_of_cores_does_not_change_the_model(spark, tmp_path):
+    """There are more rows than MLlib looks at for its splits, so its sample matters."""
+    days = chain.days(date(2013, 1, 1), date(2017, 8, 15))
+    sales = np.random.default_rng(0).lognormal(4, 1, (50, len(days)))
+    history = [
+        (family * len(days) + n, day, 1, str(family), sales[family, n], 0)
+        for family in range(50)
+        for n, day in enumerate(days)
+    ]
+    folder = chain.write_tables(tmp_path / "in", sales_history=history, stores=chain.STORES)
+    options = ["--trees", "2", "--out-dir", f"{tmp_path}/out", "--save", f"{tmp_path}/scored"]
+    command = [sys.executable, "-m", "panelcast", "batch_score_history", folder, *options]
+    other_cores = 2 if spark.sparkContext.defaultParallelism != 2 else 3
+    subprocess.run([*command, f"--master=local[{other_cores}]"], check=True, capture_output=True)
+    here = evaluation.batch_score_history(spark, folder, settings=Settings(trees=2))
+    assert here.count() > 70_000
+    assert_same_rows(here, spark.read.parquet(f"{tmp_path}/scored"))
+    saved = ModelRegistry(spark, f"{tmp_path}/out").find("history_scoring")
+    assert SalesModel.load(spark, saved).fit_tasks == 8
+
+
+def test_one_sparse_matrix_serves_all_fits_and_is_freed_afterwards(spark, messy_dir, matrix):
+    checkpoints = Path(spark.sparkContext.getCheckpointDir().removeprefix("file:"))
+    before = set(checkpoints.iterdir())
+    with patch.object(files, "checkpoint", wraps=files.checkpoint) as checkpoint:
+        training.train_and_save_model(spark, messy_dir, settings=Settings(trees=1))
+    assert checkpoint.call_count == 1 and set(checkpoints.iterdir()) <= before
+    many = replace(matrix.layout, vocabulary={"family": [f"{n:04}" for n in range(2500)]})
+    row = spark.range(1).withColumns({name: F.lit(1) for name in many.plain})
+    vector = many.add_vector(row.withColumn("family", F.lit("0007"))).first().features
+    assert list(vector.indices) == [*range(13), many.names.index("family_0007")]
+
+
+@pytest.mark.parametrize(
+    "grids",
+    [
+        {"a": {"depth": [2]}},
+        {"a": {"maxDepth": ["deep"]}},
+        {"a": {"stepSize": [0.1, 7]}},
+        {"a": {"kind": "linear", "maxDepth": [2]}},
+        {"a": {"kind": "oracle"}},
+        {"a": {"maxDepth": []}},
+        {training.MODEL_NAME: {}},
+        {},
+        ["maxDepth"],
+    ],
+)
+def test_a_grid_that_cannot_be_applied_is_refused_before_any_work(spark, tmp_path, grids):
+    with pytest.raises(InputError) as error:
+        training.grid_search(spark, str(tmp_path), models=search.described_grids(grids, FEW_TREES))
+    assert "does not exist" not in str(error.value)
+
+
+def test_the_default_grids_follow_the_settings(spark):
+    def combinations(settings):
+        candidates = search.expand_grids(training.default_grids(settings))
+        return [tuple(candidate.parameters.values()) for candidate in candidates]
+
+    assert combinations(Settings()) == [(50, 3, 0.15), (50, 3, 0.1), (100, 3, 0.1)]
+    assert combinations(Settings(trees=7, max_depth=5, learning_rate=0.3))[2] == (14, 5, 0.2)
+
+
 def test_a_reloaded_model_scores_every_row_as_the_fitted_one(spark, messy_dir, data, model):
     scored = evaluation.batch_score_history(spark, messy_dir, settings=FEW_TREES)
     expected = model.score(data.rows).select(*KEY, "label", "prediction")
@@ -106,7 +177,7 @@ def test_a_reloaded_model_scores_every_row_as_the_fitted_one(spark, messy_dir, d
 
 def test_a_model_with_a_foreign_vocabulary_is_refused(spark, model, tmp_path):
     model.save(spark, f"{tmp_path}/model")
-    smaller = replace(model.layout.vocabulary, values={"family": ["A", "B"]})
+    smaller = {"family": ["A", "B"]}
     replace(model, layout=replace(model.layout, vocabulary=smaller)).save(spark, f"{tmp_path}/odd")
     assert SalesModel.load(spark, f"{tmp_path}/model").layout == model.layout
     with pytest.raises(FeatureMismatchError):
@@ -128,10 +199,11 @@ def test_training_beats_the_mean_and_keeps_earlier_runs(spark, messy_dir, table,
     log = registry.run_log().orderBy("run").collect()
     assert [json.loads(entry.parameters)["maxIter"] for entry in log] == [1, 3]
     assert [entry.saved_model for entry in log] == [Path(p).name for p in registry.model_paths()]
-    assert log[-1].cv_mse == row.cv_mse and registry.latest().regressor.getNumTrees == 3
+    newest = SalesModel.load(spark, registry.find(training.MODEL_NAME))
+    assert log[-1].cv_mse == row.cv_mse and newest.regressor.getNumTrees == 3
 
 
-def test_a_search_takes_any_regressor_and_refits_the_winner(spark, messy_dir, data, tmp_path):
+def test_a_search_takes_any_regressor_and_refits_the_winner(spark, messy_dir, matrix, tmp_path):
     models = {
         "flat line": (LinearRegression(), {"regParam": [1e9]}),
         "trees": (boosted_trees(FEW_TREES), {"maxIter": [1, 3], "maxDepth": [2]}),
@@ -145,14 +217,14 @@ def test_a_search_takes_any_regressor_and_refits_the_winner(spark, messy_dir, da
 
     registry = ModelRegistry(spark, str(tmp_path))
     assert values(registry.run_log(), "model_name", "model_name") == ["flat line", "trees"]
-    saved = registry.latest().regressor
+    saved = SalesModel.load(spark, registry.find("trees")).regressor
     assert (saved.getNumTrees, saved.getMaxDepth()) == (scores.trees[scores.selected].iloc[0], 2)
 
-    fold = row_folds(data.rows, 3)[1]
+    fold = row_folds(matrix.rows, 3)[1]
     for candidate in search.expand_grids(models)[1:]:
-        fitted_alone = SalesModel.fit(candidate.regressor, data.where(fold.is_train))
+        fitted_alone = SalesModel.fit(candidate.regressor, matrix.where(fold.is_train))
         shared = scores.mse[(scores.candidate_no == candidate.number) & (scores.fold == 1)].item()
-        assert shared == pytest.approx(fitted_alone.mse(data.rows.where(fold.is_test)))
+        assert shared == pytest.approx(fitted_alone.mse(matrix.where(fold.is_test)))
 
 
 def test_holdout_scores_and_the_boosting_curve_agree(spark, messy_dir, table):
