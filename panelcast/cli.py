@@ -7,10 +7,11 @@ import inspect
 import json
 import pkgutil
 import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import asdict
 from datetime import date
 from importlib import import_module
+from types import ModuleType
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -24,6 +25,8 @@ from panelcast.sources import files
 from panelcast.sources.schemas import OPTIONAL_COLUMNS, OwnColumns
 from panelcast.streaming.runner import Pace
 
+Jobs = dict[str, Callable[..., DataFrame]]
+
 USER_ERRORS = (InputError, FeatureMismatchError, FileExistsError, FileNotFoundError)
 PLAIN_TYPES = (int, float, date, tuple)
 GRIDS_HELP = (
@@ -32,13 +35,17 @@ GRIDS_HELP = (
 )
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
-    """All jobs by name: the public functions that take a session and a data folder."""
-    modules = (
+def jobs() -> Jobs:
+    """All sales jobs by name."""
+    return jobs_of(
         import_module(found.name)
         for package in (plans, streaming)
         for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}.")
     )
+
+
+def jobs_of(modules: Iterable[ModuleType]) -> Jobs:
+    """The public functions of some modules that take a session and a data folder."""
     return {
         name: function
         for module in modules
@@ -48,9 +55,9 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
+def main(arguments: Sequence[str] | None = None, offered: Jobs | None = None) -> int:
     """Run one job and print its first rows. Returns the exit status."""
-    parser = build_parser()
+    parser = build_parser(offered)
     options = parser.parse_args(arguments)
     try:
         keywords = _job_keywords(options)
@@ -70,11 +77,11 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return 0
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(offered: Jobs | None = None) -> argparse.ArgumentParser:
     """One subcommand per job, with the options that the job takes."""
-    parser = argparse.ArgumentParser("panelcast", description="Prepare and forecast store sales.")
+    parser = argparse.ArgumentParser("panelcast", description="Run one job on a data folder.")
     commands = parser.add_subparsers(metavar="JOB", required=True)
-    for name, job in sorted(jobs().items()):
+    for name, job in sorted((offered or jobs()).items()):
         text, takes = inspect.getdoc(job), inspect.signature(job).parameters
         summary = text.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=text)
