@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import combinations, islice, pairwise, repeat
+from itertools import combinations, islice, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +20,7 @@ from xxhash import xxh64_intdigest
 from panelcast.functions.values import column
 from panelcast.llm.columns import map_texts, row_key, spare_name, text_of
 from panelcast.llm.components import LINKS, connected_components, stars
+from panelcast.operators.columns import stack
 from panelcast.operators.joins import join_large
 from panelcast.sources.files import Scratch, materialize, ship_package
 
@@ -37,8 +38,9 @@ class SimHash:
     ``shingle_words`` words is one shingle. A null or wordless text has the fingerprint zero and
     links like any other.
 
-    The last three fields change only the cost. More ``blocks`` mean more but smaller buckets.
-    Buckets with over ``small_bucket`` fingerprints are cut into chunks of about ``chunk_size``.
+    The last four fields change only the cost. More ``blocks`` mean more but smaller buckets. A
+    bucket with over ``small_bucket`` fingerprints is cut into chunks of about ``chunk_size``, and
+    one with over ``huge_bucket`` is split by further blocks.
     """
 
     shingle_words: int = 4
@@ -46,10 +48,13 @@ class SimHash:
     blocks: int = 6
     small_bucket: int = 32
     chunk_size: int = 4096
+    huge_bucket: int = 1 << 17
 
     def __post_init__(self) -> None:
         if not 0 <= self.max_distance < self.blocks <= BITS:
             raise ValueError(f"blocks must be above max_distance and at most {BITS}")
+        if self.huge_bucket < max(2**self.blocks, self.small_bucket):
+            raise ValueError("huge_bucket must be at least small_bucket and 2 ** blocks")
 
     def group(self, docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
         """For each row its id, ``fingerprint`` and ``component_id``, the smallest id of its group.
@@ -88,19 +93,23 @@ class SimHash:
 
         ``fingerprints`` has the column ``fingerprint`` without repeats. Small buckets are joined
         with themselves. In a crowded one, every pair of chunks is a piece of work for any task,
-        which compares all its fingerprints but returns only a spanning forest of the close ones.
+        which returns only a spanning forest of its close pairs. A huge one has the bits that its
+        members do not share cut into blocks again. Each time fewer bits are left, so within a few
+        rounds no bucket can be huge, however many near copies there are.
         """
         ship_package(fingerprints.sparkSession)
-        entries = fingerprints.select("fingerprint", F.explode(self._buckets()).alias("bucket"))
-        sizes = entries.groupBy("bucket").count().where(F.col("count") > self.small_bucket)
-        crowded = materialize(
-            sizes.select("bucket", F.ceil(F.col("count") / self.chunk_size).alias("chunks"))
-        )
-        marked = join_large(entries, crowded, ["bucket"], "left")
-        is_small = F.col("chunks").isNull()
-        return self._small_bucket_links(marked.where(is_small).drop("chunks")).union(
-            self._crowded_bucket_links(marked.where(~is_small))
-        )
+        size, found, masks = F.col("count"), [], [0]
+        unsplit = fingerprints.select("fingerprint", F.lit(0).cast("long").alias("mask"))
+        while True:
+            entries = self._into_buckets(unsplit, masks)
+            crowded = materialize(entries.groupBy("bucket").count().where(size > self.small_bucket))
+            marked = join_large(entries, crowded, ["bucket"], "left")
+            found.append(self._small_bucket_links(marked.where(size.isNull())))
+            found.append(self._crowded_bucket_links(marked.where(size <= self.huge_bucket)))
+            if crowded.where(size > self.huge_bucket).isEmpty():
+                return stack(found)
+            unsplit = materialize(marked.where(size > self.huge_bucket))
+            masks = [mask for (mask,) in unsplit.select("mask").distinct().collect()]
 
     def fingerprint_text(self, text: bytes) -> int:
         """The bits that are set in over half of the shingles' hashes, as a signed long."""
@@ -139,26 +148,38 @@ class SimHash:
         firsts = members.groupBy("root").agg(F.min("first").alias("first"))
         return join_large(members.drop("first"), firsts, ["root"]).drop("root")
 
-    def _buckets(self) -> Column:
-        """A fingerprint's bucket for each choice of blocks. A collision only adds candidates."""
-        cuts = [BITS * number // self.blocks for number in range(self.blocks + 1)]
-        blocks = [(1 << end) - (1 << start) for start, end in pairwise(cuts)]
-        masks = [sum(chosen) for chosen in combinations(blocks, self.blocks - self.max_distance)]
-        signed = np.array(masks, np.uint64).view(np.int64).tolist()
-        return F.array(
-            *(F.xxhash64(F.lit(mask), F.col("fingerprint").bitwiseAND(mask)) for mask in signed)
-        )
+    def _into_buckets(self, entries: DataFrame, masks: list[int]) -> DataFrame:
+        """Each entry once per finer ``mask``, with the hash of those bits as its ``bucket``."""
+        finer = F.create_map(
+            *(F.lit(each) for mask in masks for each in (mask, self._finer_masks(mask)))
+        ).cast("map<long, array<long>>")
+        split = entries.select("fingerprint", F.explode(finer[F.col("mask")]).alias("mask"))
+        if masks != [0]:
+            # Several buckets of one fingerprint may lead to the same finer one.
+            split = split.distinct()
+        shared_bits = F.col("fingerprint").bitwiseAND(F.col("mask"))
+        return split.withColumn("bucket", F.xxhash64("mask", shared_bits))
+
+    def _finer_masks(self, mask: int) -> list[int]:
+        """The mask with each choice of enough blocks of the other bits, as signed longs."""
+        free = [1 << bit for bit in range(BITS) if not mask >> bit & 1]
+        blocks = [sum(free[number :: self.blocks]) for number in range(self.blocks)]
+        choices = combinations(blocks, self.blocks - self.max_distance)
+        masks = [mask % 2**BITS | sum(chosen) for chosen in choices]
+        return np.array(masks, np.uint64).view(np.int64).tolist()
 
     def _small_bucket_links(self, entries: DataFrame) -> DataFrame:
         node, parent = F.col("node"), F.col("parent")
-        pairs = entries.toDF("node", "bucket").join(entries.toDF("parent", "bucket"), "bucket")
+        members = entries.select("fingerprint", "bucket")
+        pairs = members.toDF("node", "bucket").join(members.toDF("parent", "bucket"), "bucket")
         is_close = F.bit_count(node.bitwiseXOR(parent)) <= self.max_distance
         return pairs.where((parent < node) & is_close).select(node, parent)
 
     def _crowded_bucket_links(self, entries: DataFrame) -> DataFrame:
-        chunk, last = F.col("chunk"), F.col("chunks") - 1
+        count = F.ceil(F.col("count") / self.chunk_size)
+        chunk, last = F.col("chunk"), count - 1
         chunks = entries.groupBy(
-            "bucket", "chunks", F.pmod(F.xxhash64("fingerprint"), "chunks").alias("chunk")
+            "bucket", "count", F.pmod(F.xxhash64("fingerprint"), count).alias("chunk")
         ).agg(F.collect_list("fingerprint").alias("members"))
         rows = chunks.select("bucket", chunk, F.explode(F.sequence(chunk, last)), "members")
         columns = chunks.select("bucket", F.explode(F.sequence(F.lit(0), chunk)), chunk, "members")

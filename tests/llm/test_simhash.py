@@ -76,8 +76,15 @@ def test_a_long_chain_and_a_huge_star_over_many_tasks(spark, without_broadcasts,
     assert sorted(map(tuple, connected_components(links).collect())) == sorted(expected.items())
 
 
-@pytest.mark.parametrize("simhash", [SimHash(), SimHash(blocks=5, small_bucket=3, chunk_size=25)])
-def test_no_close_pair_is_lost_in_small_or_crowded_buckets(spark, simhash):
+@pytest.mark.parametrize(
+    "simhash",
+    [
+        SimHash(),
+        SimHash(blocks=5, small_bucket=3, chunk_size=25),
+        SimHash(small_bucket=3, chunk_size=25, huge_bucket=64),
+    ],
+)
+def test_no_close_pair_is_lost_in_buckets_of_any_size(spark, simhash):
     rng = random.Random(1)
     centres = [rng.getrandbits(64) for _ in range(30)]
     centres += centres[:1] * 30
@@ -120,4 +127,5 @@ def test_an_empty_table_and_text_ids(spark):
     assert SimHash().group(documents(spark, [])).collect() == []
     assert SimHash().deduplicate(documents(spark, [])).collect() == []
     named = documents(spark, [(9, "a"), (10, "A")]).select(F.col("doc_id").cast("string"), "text")
-    assert bag(SimHash().group(named.toDF("url", "body"), "url", "body"), "component_id") == {("10",): 2}
+    groups = SimHash().group(named.toDF("url", "body"), "url", "body")
+    assert bag(groups, "component_id") == {("10",): 2}
