@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
+from collections.abc import Container
 from functools import lru_cache
 
 from panelcast.llm.markup import HEADINGS, Block, Element, Page
@@ -46,21 +48,51 @@ class PageRoles:
             or element not in wrappers
             and _marks_furniture(element.tag, element.attributes, element in in_article)
         }
+        self._in_article = in_article
         self.furniture = _with_descendants(page, marked)
         with_text = {block.element for block in page.blocks} - self.furniture
         scopes = (scope for scope in (in_article, in_main) if scope & with_text)
         self.article = next(scopes, set()) - self.furniture
 
-    def main_blocks(self) -> list[Block]:
-        """The blocks of the article. Without one, all but the furniture and lists of links."""
-        if self.article:
-            return [block for block in self._page.blocks if block.element in self.article]
-        return [
+    def main_blocks(self, deleted: Container[Element] = ()) -> list[Block]:
+        """The blocks of the article, or of what most likely is one, outside ``deleted`` elements.
+
+        Lists of links count as menus, unless they lie in an ``article`` element.
+        """
+        blocks = [
             block
             for block in self._page.blocks
             if block.element not in self.furniture
-            and (not block.is_link or block.element.tag == "p" or block.element.tag in HEADINGS)
+            and block.element not in deleted
+            and (block.element in self._in_article or not _is_menu_entry(block))
         ]
+        scope = self.article or self._around_headline(blocks)
+        return [block for block in blocks if block.element in scope]
+
+    def _around_headline(self, blocks: list[Block]) -> set[Element]:
+        """The smallest subtree with a headline and most of the text, or else the whole page.
+
+        A subtree is passed over if it has a twin, as it may be just the article's first part.
+        """
+        elements, sizes = self._page.elements, Counter()
+        for block in blocks:
+            sizes[block.element] += len(block.text) * (block.element.tag != "h1")
+        headlined = _with_ancestors({element for element in sizes if element.tag == "h1"})
+        for element in reversed(elements):
+            sizes[element.parent] += sizes[element]
+        kinds = Counter((e.parent, e.tag, e.attributes) for e in elements if sizes[e])
+        containers = (
+            element
+            for element in reversed(elements)
+            if element in headlined
+            and 2 * sizes[element] > sizes[elements[0]]
+            and kinds[element.parent, element.tag, element.attributes] == 1
+        )
+        return _with_descendants(self._page, {next(containers, elements[0])})
+
+
+def _is_menu_entry(block: Block) -> bool:
+    return block.is_link and block.element.tag != "p" and block.element.tag not in HEADINGS
 
 
 @lru_cache(maxsize=4096)

@@ -120,5 +120,5 @@ def _extract(source: str, common: set[int], pervasive: set[int]) -> tuple[str, i
         recurring = pervasive if element in roles.article else common
         if element.parent in deleted or element.subtree_hash in recurring:
             deleted.add(element)
-    text = "\n".join(block.text for block in roles.main_blocks() if block.element not in deleted)
+    text = "\n".join(block.text for block in roles.main_blocks(deleted))
     return text, sum(block.element in deleted for block in page.blocks)

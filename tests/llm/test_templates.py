@@ -39,11 +39,15 @@ def unnamed_page(number):
     [
         ("<p> a\n b&nbsp;&amp;&#99;&lt;p&gt; </p><P>d<b>e</b> <i>f<br>g", "a b &c<p>\nde f\ng"),
         ("<title>t</title><script>x='</p>'</script><style>p{}</style><!-- <p>c -->a < b", "a < b"),
-        ("<p title='a>b' lang=\"c>d\">text</div></span><ul><li>one<li>two</ul>end", "text\none\ntwo\nend"),
+        ("<p title='a>b' lang=\"c>d\">a</div></span><ul><li>b<li>c</ul>d", "a\nb\nc\nd"),
         ("<header>h</header><nav>n</nav>text<aside>s</aside><footer>f</footer>", "text"),
         ("<div class='top cookieBanner'>c</div><p class=lead>text<div id=ad-1>a</div>", "text"),
         ("<form><p>Search<button>Go</form>text <select><option>o</select>goes on", "text goes on"),
-        ("<div><a href=/>Home</a> | <a href=/x>News</a></div><p>See <a href=y>this</a>", "See this"),
+        ("<div><a href=/>Home</a> | <a href=x>News</a></div><p>See <a href=y>it</a>", "See it"),
+        ("<div id=a>Buy!</div><div id=b><h1>T</h1><p>Most of it</div>Nice!", "T\nMost of it"),
+        ("<div id=b><h1>T</h1><p>Half</div>half", "T\nHalf\nhalf"),
+        ("<div id=a><h1>A long title</h1></div><div id=b>Short</div>", "A long title\nShort"),
+        ("<section><h1>T</h1>Part one is long</section><section>Two", "T\nPart one is long\nTwo"),
         ("<p hidden>a<p style='display: none'>b<p title='not hidden'>c<svg/> d", "c d"),
         ("out<article><header><h1>T</h1></header>in<div class=comments>c</div></article>", "T\nin"),
         ("<main>text<section id=comments><article>c</article></section></main>out", "text"),
@@ -55,9 +59,10 @@ def test_what_the_markup_gives_away(source, text):
     assert main_text(source) == text
 
 
-@given(st.lists(st.sampled_from(["<", ">", "/", "p", "div", "a ", "=", "'", "<!--", "svg", "&", " x"])))
+@given(st.lists(st.sampled_from([*"<>/='&", "p", "div", "h1", "a ", "<!--", "svg", " x"])))
 def test_any_input_gives_trimmed_blocks(parts):
-    assert all(block.text == " ".join(block.text.split()) != "" for block in Page("".join(parts)).blocks)
+    blocks = main_text("".join(parts)).splitlines()
+    assert all(block and block == " ".join(block.split()) for block in blocks)
 
 
 @pytest.mark.parametrize("unit", ["<div>x", "<a b='", "<script ", "<!--", "</p>", "<", "<a =  "])
