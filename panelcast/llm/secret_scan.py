@@ -10,10 +10,11 @@ from __future__ import annotations
 import binascii
 import re
 from collections.abc import Iterator
+from functools import partial
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.functions.values import column
@@ -39,7 +40,7 @@ TOKEN = re.compile(r"(?<![\w-])(?=(([\w-]{16,})\.[\w-]*\.([\w-]{20,})))", re.ASC
 WORTH_A_LOOK = rf"{PATTERNS['assign'][0]}|AKIA|[\w+/-]{{20}}"
 TO_STANDARD_BASE64 = str.maketrans("-_", "+/", "=")
 
-FINDING = pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())])
+FINDINGS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
 Finding = tuple[str, int, int]
 
 
@@ -50,34 +51,14 @@ def find_secrets(docs: DataFrame, text: str = "text") -> DataFrame:
     start, then with the kinds of ``PATTERNS`` first. Those of different kinds may overlap. Nothing
     is shuffled.
     """
-    found = map_texts(docs.sparkSession, _scan_batch, pa.list_(FINDING), text_of(text))
+    found = map_texts(docs.sparkSession, _scan_batch, FINDINGS, text_of(text))
     return docs.withColumn("secrets", found)
 
 
 def redact_secrets(docs: DataFrame, text: str = "text", mask: str = "[SECRET]") -> DataFrame:
-    """As ``find_secrets``, with each stretch of findings in the text replaced by one mask.
-
-    A text without findings stays as it is, even if null.
-    """
-    original = text_of(text)
-
-    def progress(done: Column, end: Column) -> Column:
-        return F.struct(done.alias("done"), end.cast("int").alias("end"))
-
-    def cover(so_far: Column, secret: Column) -> Column:
-        gap = (secret["start"] - so_far["end"]).cast("int")
-        masked = F.concat(so_far["done"], original.substr(so_far["end"] + 1, gap), F.lit(mask))
-        done = F.when(gap >= 0, masked).otherwise(so_far["done"])
-        return progress(done, F.greatest(so_far["end"], secret["end"]))
-
-    def finish(so_far: Column) -> Column:
-        return F.concat(so_far["done"], F.substr(original, so_far["end"] + 1))
-
-    redacted = F.aggregate("secrets", progress(F.lit(""), F.lit(0)), cover, finish)
-    has_secrets = F.size("secrets") > 0
-    return find_secrets(docs, text).withColumn(
-        text, F.when(has_secrets, redacted).otherwise(column(text))
-    )
+    """Replace each stretch of findings in the texts by one mask. A null text stays null."""
+    masked = map_texts(docs.sparkSession, partial(_redact_batch, mask), pa.string(), text_of(text))
+    return docs.withColumn(text, F.coalesce(masked, column(text)))
 
 
 def scan_text(text: str) -> list[Finding]:
@@ -87,8 +68,25 @@ def scan_text(text: str) -> list[Finding]:
 
 
 def _scan_batch(texts: pa.Array) -> pa.Array:
-    suspects = pc.if_else(pc.match_substring_regex(texts, WORTH_A_LOOK), texts, None).to_pylist()
-    return pa.array([scan_text(text) if text else [] for text in suspects], pa.list_(FINDING))
+    return pa.array([scan_text(text) if text else [] for text in _suspects(texts)], FINDINGS)
+
+
+def _redact_batch(mask: str, texts: pa.Array) -> pa.Array:
+    return pa.array([text and _redact(text, mask) for text in _suspects(texts)], pa.string())
+
+
+def _suspects(texts: pa.Array) -> list[str | None]:
+    """The texts that are worth a look, and None for all others."""
+    return pc.if_else(pc.match_substring_regex(texts, WORTH_A_LOOK), texts, None).to_pylist()
+
+
+def _redact(text: str, mask: str) -> str:
+    between, covered_to = [], 0
+    for _, start, end in scan_text(text):
+        if start >= covered_to:
+            between.append(text[covered_to:start])
+        covered_to = max(covered_to, end)
+    return mask.join([*between, text[covered_to:]])
 
 
 def _pattern_findings(text: str) -> Iterator[Finding]:

@@ -19,7 +19,9 @@ from panelcast.llm.secret_scan import PATTERNS, find_secrets, redact_secrets, sc
 from tests.llm import corpus
 from tests.llm.corpus import documents, prose
 
-ASSIGNMENT = r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+ASSIGNMENT = (
+    r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+)
 
 
 def plain_findings(text):
@@ -68,7 +70,7 @@ KEYS = {
     "openssh_key": b"openssh-key-v1\0%s\0\0\0\1%s"
     % (strings(b"none", b"none", b""), strings(noise(51), noise(136))),
 }
-PIECES = ["Token", "paſſword", "API_key", "secret", '"', " ", "=", ":", "AKIA", "A1B2C3", "0a" * 8, "é"]
+PIECES = ["Token", "paſſword", "API_key", "secret", *'" =:é', "AKIA", "A1B2C3", "0a" * 8]
 
 
 @given(st.lists(st.sampled_from(PIECES), max_size=30).map("".join))
