@@ -27,10 +27,14 @@ class CrossSiteLines:
     Lines end at a line feed and are compared by a 64-bit hash, without the white space around
     them. Blank lines always stay. A null site counts as no site, but its texts are cleaned too.
     Each line's sketch has ``2 ** sketch_bits`` registers.
+
+    A text that many sites have copied whole has only widespread lines. With ``keep_one_copy`` its
+    copy with the smallest id is left as it is, so that it does not vanish from the corpus.
     """
 
     min_sites: int = 10
     sketch_bits: int = 12
+    keep_one_copy: bool = False
 
     def __post_init__(self) -> None:
         if self.min_sites < 2:
@@ -59,8 +63,7 @@ class CrossSiteLines:
         key, cuts = spare_name(docs, "row"), spare_name(docs, "cuts")
         with Scratch() as scratch:
             lines = materialize(hash_lines(docs, site, doc_id, text))
-            found = lines.join(materialize(self.widespread(lines)), "line", "left_semi")
-            positions = scratch.keep(found.groupBy("row").agg(F.collect_set("position")))
+            positions = scratch.keep(self._positions_to_cut(lines))
         marked = docs.withColumn(key, row_key(doc_id, text)).join(
             positions.toDF(key, cuts), key, "left"
         )
@@ -96,17 +99,33 @@ class CrossSiteLines:
             candidates.where(is_clear).withColumn("is_exact", F.lit(False))
         )
 
+    def _positions_to_cut(self, lines: DataFrame) -> DataFrame:
+        """Each ``row`` that loses lines, with their ``positions``."""
+        is_widespread = F.col("sites").isNotNull()
+        marked = lines.join(materialize(self.widespread(lines)), "line", "left")
+        if not self.keep_one_copy:
+            return marked.where(is_widespread).groupBy("row").agg(F.collect_set("position"))
+        rows = marked.groupBy("row", "id").agg(
+            F.collect_set(F.when(is_widespread, F.col("position"))).alias("positions"),
+            F.every(is_widespread).alias("loses_all"),
+        )
+        losing = materialize(rows.where(F.size("positions") > 0))
+        first = F.min_by("row", F.struct(F.isnull("id"), "id")).alias("row")
+        spared = losing.where("loses_all").groupBy("row.text").agg(first)
+        return losing.join(spared, "row", "left_anti").select("row", "positions")
+
 
 def hash_lines(docs: DataFrame, site: str, doc_id: str, text: str) -> DataFrame:
-    """One narrow row per line that is not blank: ``row``, ``site``, ``position`` and ``line``."""
+    """Each line that is not blank, as ``row``, ``id``, ``site``, ``position`` and ``line``."""
     lines = docs.select(
         row_key(doc_id, text).alias("row"),
+        column(doc_id).alias("id"),
         F.when(column(site).isNotNull(), F.xxhash64(column(site))).alias("site"),
         F.posexplode(F.split(column(text), "\n")).alias("position", "content"),
     )
     content = F.btrim("content", F.lit(BLANKS))
     hashed = F.xxhash64(content).alias("line")
-    return lines.where(content != "").select("row", "site", "position", hashed)
+    return lines.where(content != "").select("row", "id", "site", "position", hashed)
 
 
 def _without_lines(text: Column, positions: Column) -> Column:

@@ -30,13 +30,22 @@ def test_lines_near_the_threshold_are_counted_exactly(spark):
     lines = F.array_join(F.sequence(F.col("id"), F.lit(700)).cast("array<string>"), "\n")
     docs = spark.range(1, 701).select("id", lines.alias("text"))
     found = CrossSiteLines(300, sketch_bits=7).widespread(hash_lines(docs, "id", "id", "text"))
-    rows = found.join(docs.select("id", F.xxhash64(F.col("id").cast("string")).alias("line")), "line")
-    rows = sorted(rows.collect(), key=lambda row: row.id)
+    numbers = docs.select("id", F.xxhash64(F.col("id").cast("string")).alias("line"))
+    rows = sorted(found.join(numbers, "line").collect(), key=lambda row: row.id)
     assert [row.id for row in rows] == list(range(300, 701))
     assert all(row.sites == row.id for row in rows if row.is_exact)
     assert rows[0].is_exact and not rows[-1].is_exact
 
 
+def test_one_copy_of_a_text_that_many_sites_share_can_be_spared(spark):
+    copies = [(i, "A news report\nin two lines", f"site {i}") for i in (None, 12, 11, 13)]
+    cleaned = CrossSiteLines(3, keep_one_copy=True).remove(documents(spark, THREE_SITES + copies))
+    assert dict(cleaned.select("doc_id", "text").collect()) == {
+        **{i: f"own {i}" for i in range(3)},
+        **{None: "", 11: "A news report\nin two lines", 12: "", 13: ""},
+    }
+
+
 def test_odd_rows(spark, without_broadcasts):
     own = [f"line {number}" for number in range(60_000)]
     rows = [(7, None), (8, ""), (9, "Accept cookies"), (10, "\nAccept cookies\n".join(own))]
