@@ -7,6 +7,8 @@ so nulls in other columns are kept as they are. An empty table stays empty.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from panelcast.llm.columns import spare_name
 from panelcast.llm.decontamination import Benchmark
 from panelcast.llm.simhash import SimHash
 from panelcast.operators.sizing import spread_if_small
+from panelcast.session import build_session
 from panelcast.sources import files
 
 
@@ -27,10 +30,11 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut the lines that many sources share, and drop the documents that had no others.
 
-    ``n_chars`` follows a text that changes. Texts that were null or empty before stay.
+    Of a text that many sources have copied whole, one copy stays whole. ``n_chars`` follows a text
+    that changes. Texts that were null or empty before stay.
     """
     removed = spare_name(docs, "removed")
-    cleaned = CrossSiteLines().remove(docs, count=removed)
+    cleaned = CrossSiteLines(keep_one_copy=True).remove(docs, count=removed)
     is_unchanged = F.col(removed) == 0
     n_chars = F.when(is_unchanged, F.col("n_chars")).otherwise(F.length("text"))
     kept = cleaned.where(is_unchanged | F.col("text").rlike(r"\S"))
@@ -84,3 +88,11 @@ def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFra
             with files.Scratch():
                 docs = files.write_table(stage(spark, docs, sf_dir), path)
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=run.__doc__)
+    parser.add_argument("data_dir", help="the folder with documents, labels and benchmark")
+    parser.add_argument("out_dir", help="the folder that gets each stage's table")
+    options = parser.parse_args()
+    print(run(build_session(), options.data_dir, options.out_dir).count(), "pieces in the mix")
