@@ -51,7 +51,7 @@ def sample_labelled(
     """
     known = labels.where(column(doc_id).isNotNull()).select(
         column(doc_id).alias("id"),
-        column(label).cast("int").alias("label"),
+        column(label).try_cast("int").alias("label"),
         luck(seed, column(doc_id)),
     )
     counts = dict(known.where(F.col("label").isin(0, 1)).groupBy("label").count().collect())

@@ -19,15 +19,15 @@ SYLLABLES = {
 }
 INSULTS = ["grubwort", "snivelkin", "dolthead"]
 # Names that the operators use for results or for working columns, and some that need quoting.
-CLASHING = """score predicted fingerprint component_id line row key id label luck size position shard
-matches secrets n_removed page host _row _row_ _cuts _scan _salt _key _salts _pieces _removed
+CLASHING = """score predicted fingerprint component_id line row key id label luck size position
+shard matches secrets n_removed page host _row _row_ _cuts _scan _salt _key _salts _pieces _removed
 _template a.b `q`""".split()
 
 
 def prose(seed: int, words: int = 60, lang: str = "ka") -> str:
     """Words of one to four syllables, the same for the same seed."""
-    rng = random.Random(seed)
-    return " ".join("".join(rng.choices(SYLLABLES[lang], k=rng.randint(1, 4))) for _ in range(words))
+    rng, syllables = random.Random(seed), SYLLABLES[lang]
+    return " ".join("".join(rng.choices(syllables, k=rng.randint(1, 4))) for _ in range(words))
 
 
 def insulting(seed: int, words: int = 60) -> str:

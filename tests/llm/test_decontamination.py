@@ -14,7 +14,7 @@ from tests.llm.corpus import documents, prose
 
 # Made-up test items.
 QUESTION = "Which river flows through the old town of Ëlm before it reaches the sea?"
-ITEMS = [(10, QUESTION, "The Ëlm Brook"), (9, prose(1, 30), None), (None, "no id", ""), (9, "!", "?")]
+ITEMS = [(10, QUESTION, "The Ëlm Brook"), (9, prose(1, 30), None), (None, "no id", "?!")]
 
 
 def plain_words(text):
@@ -79,11 +79,12 @@ def test_marks_with_one_automaton_and_with_several(spark, options):
     (match,) = found[0].matches
     assert found[0].text[match.start : match.end] == quoted
     kept = search.remove_from(docs)
-    assert kept.columns == docs.columns and sorted(row.doc_id for row in kept.collect()) == [2, 4, 5]
+    assert kept.columns == docs.columns
+    assert sorted(row.doc_id for row in kept.collect()) == [2, 4, 5]
 
 
 def test_overlapping_items_count_each_word_once(spark):
-    items = small_table(spark, [(1, "a b c d"), (2, "b c"), (3, "d e")], "item_id long, text string")
+    items = small_table(spark, enumerate(["a b c d", "b c", "d e"]), "item_id long, text string")
     assert Benchmark(items).mark(documents(spark, [(1, "a b c d e f")])).first().n_hit == 5
 
 

@@ -7,6 +7,7 @@ import re
 import pandas as pd
 import pytest
 
+from panelcast import cli
 from panelcast.llm import jobs, jobs_sql
 from tests.comparison import assert_same_rows, run_sql
 from tests.llm.corpus import documents
@@ -44,12 +45,21 @@ def test_jobs_match_their_sql(spark, sample_dir, job, statement):
     assert_same_rows(job(spark, sample_dir), run_sql(statement, sample_dir))
 
 
+def test_the_command_line_offers_each_job_with_its_options(spark, sample_dir, tmp_path):
+    offered = cli.jobs_of([jobs])
+    arguments = ["search_embeddings", sample_dir, "--k", "2", "--save", f"{tmp_path}/best"]
+    assert len(offered) == 10 and cli.main(arguments, offered) == 0
+    assert set(pd.read_parquet(f"{tmp_path}/best")["rank"]) == {1, 2}
+
+
 def test_held_out_languages(result_of):
     rows = result_of(jobs.identify_languages, "documents").query("held_out")
     assert (rows.lang == rows.lang_pred).mean() >= 0.95
 
 
-@pytest.mark.parametrize(("job", "label"), [(jobs.score_toxicity, "toxic"), (jobs.score_quality, "quality")])
+@pytest.mark.parametrize(
+    ("job", "label"), [(jobs.score_toxicity, "toxic"), (jobs.score_quality, "quality")]
+)
 def test_held_out_labels(result_of, job, label):
     rows = result_of(job, "labels").query("held_out")
     assert (rows[label] == rows.predicted).mean() >= 0.9

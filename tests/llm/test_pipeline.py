@@ -1,5 +1,7 @@
 """The pipeline on a corpus with one planted case for each stage, on odd rows and on none."""
 
+from unittest.mock import patch
+
 import pytest
 
 import corpus_pipeline
@@ -9,7 +11,8 @@ from tests.llm.corpus import bag, documents, insulting, prose
 
 NOTICE, QUESTION = "This site uses made-up cookies.", prose(-1, 15, "öz")
 CLEAN = [seed for seed in range(200) if seed % 5]
-PLANTED = [(200, prose(1).upper()), (201, f"{prose(201)} {QUESTION}"), (202, NOTICE)]
+PLANTED = [(200, prose(1).upper()), (201, f"{prose(201)} {QUESTION}")]
+SYNDICATED = [(202 + site, prose(202), f"site {site}") for site in range(12)]
 ODD = [(None, prose(900), None, None), *[(901, prose(901))] * 2, (902, None), (903, "")]
 
 
@@ -17,12 +20,12 @@ ODD = [(None, prose(900), None, None), *[(901, prose(901))] * 2, (902, None), (9
 def data_dir(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("corpus")
     rows = [
-        (seed, f"{prose(seed) if seed in CLEAN else insulting(seed)}\n{NOTICE}", f"site {seed % 12}")
+        (seed, f"{(prose if seed in CLEAN else insulting)(seed)}\n{NOTICE}", f"site {seed % 12}")
         for seed in range(200)
     ]
     marks = [(seed, int(seed not in CLEAN)) for seed in range(200)]
     tables = {
-        "documents": documents(spark, rows + PLANTED),
+        "documents": documents(spark, rows + PLANTED + SYNDICATED),
         "labels": small_table(spark, marks, "doc_id long, toxic int"),
         "benchmark": small_table(spark, [(1, QUESTION)], "item_id long, text string"),
     }
@@ -31,18 +34,22 @@ def data_dir(spark, tmp_path_factory):
     return str(folder)
 
 
-def test_each_stage_removes_its_case_and_a_second_run_resumes(spark, data_dir, tmp_path, monkeypatch):
-    mix = bag(corpus_pipeline.run(spark, data_dir, str(tmp_path)), "doc_id", "epoch", "text")
-    kept = [spark.read.parquet(str(path)) for path in sorted(tmp_path.iterdir())]
-    assert [sorted(row.doc_id for row in rows.collect()) for rows in kept[:4]] == [
-        CLEAN + planted for planted in ([200, 201, 202], [200, 201], [201], [])
+def test_each_stage_removes_its_case_and_a_second_run_resumes(spark, data_dir, tmp_path):
+    def run():
+        return bag(corpus_pipeline.run(spark, data_dir, str(tmp_path)), "doc_id", "epoch", "text")
+
+    mix = run()
+    kept = [spark.read.parquet(str(path)).collect() for path in sorted(tmp_path.iterdir())]
+    assert [sorted(row.doc_id for row in rows) for rows in kept[:4]] == [
+        [*CLEAN, *planted] for planted in (range(200, 214), [200, 201, 202], [201, 202], [202])
     ]
-    assert all(row.text == prose(row.doc_id) and row.n_chars == len(row.text) for row in kept[3].collect())
+    assert all(row.text == prose(row.doc_id) and row.n_chars == len(row.text) for row in kept[3])
     words = sum(len(text.split()) * count for (_, _, text), count in mix.items())
-    assert words == pytest.approx(1.5 * 60 * len(CLEAN), abs=6)
+    assert words == pytest.approx(1.5 * 60 * len(kept[3]), abs=6)
 
-    monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, None) for name, _ in corpus_pipeline.STAGES])
-    assert bag(corpus_pipeline.run(spark, data_dir, str(tmp_path)), "doc_id", "epoch", "text") == mix
+    unusable = [(name, None) for name, _ in corpus_pipeline.STAGES]
+    with patch.object(corpus_pipeline, "STAGES", unusable):
+        assert run() == mix
 
 
 @pytest.mark.parametrize(
@@ -64,7 +71,8 @@ def test_cleaning_stages_leave_odd_rows_and_further_columns_as_they_are(spark, d
 
 def test_mixing_takes_odd_rows_that_have_words(spark, data_dir):
     docs = corpus.with_clashing_columns(documents(spark, ODD))
-    assert set(bag(corpus_pipeline.mix_sources(spark, docs, data_dir), "doc_id")) == {(None,), (901,)}
+    pieces = corpus_pipeline.mix_sources(spark, docs, data_dir)
+    assert {piece.doc_id for piece in pieces.collect()} == {None, 901}
 
 
 @pytest.mark.parametrize("stage", [stage for _, stage in corpus_pipeline.STAGES])

@@ -2,6 +2,7 @@
 
 import math
 import random
+from operator import mul
 
 import pytest
 
@@ -19,7 +20,7 @@ def vectors(spark, rows, number="long"):
 def plain_search(queries, candidates, k):
     results = []
     for query_id, query in queries:
-        scores = [(-sum(a * b for a, b in zip(query, v)), i) for i, v in candidates if i != query_id]
+        scores = [(-sum(map(mul, query, vector)), i) for i, vector in candidates if i != query_id]
         results += [(query_id, rank, i, -s) for rank, (s, i) in enumerate(sorted(scores)[:k], 1)]
     return sorted(results)
 
@@ -55,5 +56,5 @@ def test_integer_scores_are_exact_beyond_doubles(spark):
 
 @pytest.mark.parametrize(("queries", "candidates"), [(0, 0), (1, 0), (0, 1), (1, 1)])
 def test_nothing_to_find(spark, queries, candidates):
-    row = [(1, [1, 2])]
-    assert found(ExactSearch(), vectors(spark, row * queries), vectors(spark, row * candidates)) == []
+    sides = (vectors(spark, [(1, [1, 2])] * count) for count in (queries, candidates))
+    assert found(ExactSearch(), *sides) == []
