@@ -192,7 +192,7 @@ def ship_package(spark: SparkSession) -> None:
         for module in package.rglob("*.py"):
             archive.write(module, module.relative_to(package.parent))
     path = f"{shared_folder(spark)}/panelcast/{name}"
-    _write_bytes(spark, path, content.getvalue())
+    write_bytes(spark, path, content.getvalue())
     file_system, location = _locate(spark, path)
     file_system.deleteOnExit(location)
     context.addPyFile(absolute(spark, path))
@@ -222,10 +222,11 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 def write_json(spark: SparkSession, path: str, document: Any) -> None:
     """Publish a small JSON document, such as a list of feature names."""
-    _write_bytes(spark, path, json.dumps(document, indent=2, ensure_ascii=False).encode())
+    write_bytes(spark, path, json.dumps(document, indent=2, ensure_ascii=False).encode())
 
 
-def _write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Publish a small file."""
     with publishing(spark, path) as draft:
         file_system, location = _locate(spark, draft)
         stream = file_system.create(location, False)
@@ -237,11 +238,16 @@ def _write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
 
 def read_json(spark: SparkSession, path: str) -> Any:
     """Read a document that ``write_json`` wrote."""
+    return json.loads(read_bytes(spark, path))
+
+
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """Read a small file."""
     file_system, location = _locate(spark, path)
     if not file_system.exists(location):
         raise FileNotFoundError(f"{path} does not exist")
     stream = file_system.open(location)
     try:
-        return json.loads(bytes(stream.readAllBytes()))
+        return bytes(stream.readAllBytes())
     finally:
         stream.close()
