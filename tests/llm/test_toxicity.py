@@ -5,6 +5,7 @@ import pyarrow as pa
 import pytest
 
 from panelcast.llm.sampling import sample_labelled
+from panelcast.llm.saving import load_model, save_model
 from panelcast.llm.toxicity import AttentionNetwork, ToxicityClassifier, WordInputs
 from panelcast.llm.word_evidence import CHANNELS, FAMILIARITY, Evidence, Spellings, plain_words
 from panelcast.sources.tables import small_table
@@ -44,8 +45,10 @@ def test_gradients_through_attention_and_time_match_finite_differences():
     )
 
 
-def test_unseen_texts_are_told_apart(spark, model):
-    rows = model.score(documents(spark, texts(range(1000, 1200)))).collect()
+def test_unseen_texts_are_told_apart_by_the_saved_model(spark, model, tmp_path):
+    save_model(spark, model, f"{tmp_path}/model")
+    loaded = load_model(spark, f"{tmp_path}/model")
+    rows = loaded.score(documents(spark, texts(range(1000, 1200)))).collect()
     assert [row.predicted for row in rows] == [int(row.doc_id % 5 == 0) for row in rows]
 
 
