@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from panelcast.functions.values import column
 from panelcast.llm.columns import row_key, spare_name
+from panelcast.operators.joins import join_large
 from panelcast.sources.files import Scratch, materialize
 
 BLANKS = " \t\r\x0b\x0c"
@@ -90,7 +91,7 @@ class CrossSiteLines:
         )
         is_clear = sites > self.min_sites + self.margin
         counted = (
-            sited.join(candidates.where(~is_clear), "line", "left_semi")
+            join_large(sited, candidates.where(~is_clear), ["line"], "left_semi")
             .groupBy("line")
             .agg(F.count_distinct("site").alias("sites"))
             .where(sites >= self.min_sites)
@@ -102,7 +103,7 @@ class CrossSiteLines:
     def _positions_to_cut(self, lines: DataFrame) -> DataFrame:
         """Each ``row`` that loses lines, with their ``positions``."""
         is_widespread = F.col("sites").isNotNull()
-        marked = lines.join(materialize(self.widespread(lines)), "line", "left")
+        marked = join_large(lines, materialize(self.widespread(lines)), ["line"], "left")
         if not self.keep_one_copy:
             return marked.where(is_widespread).groupBy("row").agg(F.collect_set("position"))
         rows = marked.groupBy("row", "id").agg(
