@@ -63,7 +63,8 @@ def enrichment_chain(
     Encoding replaces city, state and type by indicators; the family also stays as text, because
     it names the series.
     """
-    stores = inputs.stores if vocabulary is None else vocabulary.look_up(inputs.stores)
+    # The encoded register is stored because Spark overrates the size of a join by far.
+    stores = files.materialize(vocabulary.look_up(inputs.stores)) if vocabulary else inputs.stores
     stages = [
         Stage(add_store_attributes, stores),
         Stage(add_calendar_parts),

@@ -10,6 +10,7 @@ import pytest
 
 from panelcast import DEFAULTS
 from panelcast.operators import updates
+from panelcast.operators.enrichment import enrichment_chain, saved_vocabulary
 from panelcast.operators.panel import PANEL_KEY
 from panelcast.operators.snapshots import snapshot
 from panelcast.operators.windows import TimeFeatures
@@ -91,6 +92,12 @@ def test_sales_rows_are_not_shuffled_for_small_lookups(spark, messy_dir):
     assert shuffle_keys(enrichment.oil_change_enrich(spark, messy_dir)) == []
 
 
+def test_encoding_with_a_small_vocabulary_salts_nothing(spark, messy_dir, tmp_path):
+    inputs = Inputs(spark, messy_dir)
+    encoding = enrichment_chain(inputs, DEFAULTS, saved_vocabulary(inputs, str(tmp_path)))
+    assert "_salt#" not in plan_of(encoding.transform(inputs.history))
+
+
 def test_a_large_register_is_salted_and_not_broadcast(spark, messy_dir, without_broadcasts):
     result = enrichment.store_enrich(spark, messy_dir)
     assert shuffle_keys(result) == [["store_nbr", "_salt"]] * 2
