@@ -7,9 +7,7 @@ from panelcast.plans.common_sql import (
     HISTORY,
     INDICATOR_NAMES,
     INDICATORS,
-    IS_HOLIDAY,
     JOIN_ALL_SIDES,
-    JOIN_STORES_AND_HOLIDAYS,
     OIL_BY_DAY,
     PANEL,
     STORE_HOLIDAYS,
@@ -39,11 +37,18 @@ STORE_ENRICH = f"SELECT * FROM {HISTORY} JOIN stores USING (store_nbr)"
 
 CALENDAR_FEATURES = f"SELECT *, {CALENDAR_PARTS} FROM {HISTORY}"
 
-HOLIDAY_FLAG = f"""
-SELECT id, date, store_nbr, city, state,
-       coalesce(COLUMNS(['is_national', 'is_regional', 'is_local']), false),
-       {IS_HOLIDAY} AS is_holiday
-FROM sales_history {JOIN_STORES_AND_HOLIDAYS}
+HOLIDAY_FLAG = """
+WITH held AS (SELECT date AS day, locale, locale_name FROM holiday_events WHERE NOT transferred)
+SELECT *, is_national OR is_regional OR is_local AS is_holiday
+FROM (
+    SELECT id, date, store_nbr, city, state,
+        EXISTS (FROM held WHERE day = date AND locale = 'National') AS is_national,
+        EXISTS (
+            FROM held WHERE day = date AND locale = 'Regional' AND locale_name = state
+        ) AS is_regional,
+        EXISTS (FROM held WHERE day = date AND locale = 'Local' AND locale_name = city) AS is_local
+    FROM sales_history LEFT JOIN stores USING (store_nbr)
+)
 """
 
 OIL_DAILY_FILLED = f"SELECT * EXCLUDE (oil_change) FROM {OIL_BY_DAY}"
