@@ -118,8 +118,10 @@ class LanguageModel:
 
     def predict_batch(self, texts: pa.Array) -> pa.Array:
         """The ``PREDICTION`` of each text."""
-        readable = pc.if_else(pc.match_substring_regex(texts, LETTER), texts, "")
-        pooled = self.pool(readable) if self.languages else np.zeros((len(texts), 0))
+        has_letter = pc.match_substring_regex(texts, LETTER).to_numpy(zero_copy_only=False)
+        pooled = np.zeros((len(texts), len(self.languages)))
+        if self.languages:
+            pooled[has_letter] = self.pool(texts.filter(has_letter))
         rows = [
             (self.languages[row.argmax()] if row.any() else UNDETERMINED, row.max(initial=0), row)
             for row in pooled

@@ -77,7 +77,8 @@ def _redact_batch(mask: str, texts: pa.Array) -> pa.Array:
 
 def _suspects(texts: pa.Array) -> list[str | None]:
     """The texts that are worth a look, and None for all others."""
-    return pc.if_else(pc.match_substring_regex(texts, WORTH_A_LOOK), texts, None).to_pylist()
+    looks = pc.match_substring_regex(texts, WORTH_A_LOOK).to_pylist()
+    return [texts[number].as_py() if look else None for number, look in enumerate(looks)]
 
 
 def _redact(text: str, mask: str) -> str:
