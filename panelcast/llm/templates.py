@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from panelcast.llm.columns import map_texts, spare_name, text_of
-from panelcast.llm.markup import Page
+from panelcast.llm.markup import HEADINGS, Element, Page
 from panelcast.llm.page_roles import PageRoles
 from panelcast.operators.joins import join_large
 from panelcast.sources.files import Scratch, materialize
@@ -24,6 +24,7 @@ from panelcast.sources.files import Scratch, materialize
 # The host of a URL, with or without a scheme, a user and a port.
 HOST = r"^\s*(?:(?:[A-Za-z][A-Za-z0-9+.-]*:)?//)?(?:[^/?#@]*@)?(\[[^\]/]*\]|[^/?#:\s]*)"
 
+PROSE_TAGS = HEADINGS | {"p"}
 OUTLINE = pa.struct([("content", pa.int64()), ("subtrees", pa.list_(pa.int64()))])
 EXTRACT = pa.struct([("text", pa.string()), ("n_template_blocks", pa.int64())])
 
@@ -33,14 +34,14 @@ class SiteTemplates:
     """Extracts the main text of pages.
 
     A subtree is template if it is on at least ``min_pages`` pages of its host, and on
-    ``min_share`` of them. Inside an element marked as the article it must be on
-    ``min_share_in_article``, since articles also quote one another. Pages with the same main text
-    count as one, so copies of an article never turn it into template.
+    ``min_share`` of them. A single paragraph or heading, and anything marked as the article, must
+    be on ``min_share_of_prose``, since articles also quote one another. So must a subtree without
+    which a page would be empty. Pages with the same main text count as one.
     """
 
     min_pages: int = 4
-    min_share: float = 0.2
-    min_share_in_article: float = 0.7
+    min_share: float = 0.01
+    min_share_of_prose: float = 0.7
 
     def extract(self, pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
         """Add each page's main ``text`` and ``n_template_blocks``, the blocks lost to the template.
@@ -85,7 +86,7 @@ class SiteTemplates:
         )
         totals = materialize(distinct.groupBy("host").agg(F.count("*").alias("all_pages")))
         share = F.col("pages") / F.col("all_pages")
-        pervasive = F.when(share >= self.min_share_in_article, F.col("subtree"))
+        pervasive = F.when(share >= self.min_share_of_prose, F.col("subtree"))
         lists = F.struct(
             F.collect_list("subtree").alias("common"), F.collect_list(pervasive).alias("pervasive")
         )
@@ -115,10 +116,21 @@ def _extract_batch(sources: pa.Array, *templates: pa.Array) -> pa.Array:
 
 def _extract(source: str, common: set[int], pervasive: set[int]) -> tuple[str, int]:
     page = Page(source)
-    roles, deleted = PageRoles(page), set()
+    roles = PageRoles(page)
+    deleted = _template_elements(page, roles, common, pervasive)
+    if not (blocks := roles.main_blocks(deleted)):
+        deleted = _template_elements(page, roles, pervasive, pervasive)
+        blocks = roles.main_blocks(deleted)
+    lost = sum(block.element in deleted for block in page.blocks)
+    return "\n".join(block.text for block in blocks), lost
+
+
+def _template_elements(
+    page: Page, roles: PageRoles, common: set[int], pervasive: set[int]
+) -> set[Element]:
+    found = set()
     for element in page.elements:
-        recurring = pervasive if element in roles.article else common
-        if element.parent in deleted or element.subtree_hash in recurring:
-            deleted.add(element)
-    text = "\n".join(block.text for block in roles.main_blocks(deleted))
-    return text, sum(block.element in deleted for block in page.blocks)
+        is_prose = element.tag in PROSE_TAGS or element in roles.article
+        if element.parent in found or element.subtree_hash in (pervasive if is_prose else common):
+            found.add(element)
+    return found

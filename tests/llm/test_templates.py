@@ -87,6 +87,15 @@ def test_articles_lose_only_what_nearly_all_of_them_have(spark):
     assert texts == {n: prose(n) + "\nA famous quote" * (n < 5) for n in range(10)}
 
 
+def test_rotating_adverts_go_but_an_article_that_they_surround_several_times_stays(spark):
+    def page(n):
+        return f"<div>Offer {n % 10}</div><div><p>{prose(min(n, 50))}</p></div>"
+
+    texts = extracted(spark, [(n, f"//news.example/{n}", page(n)) for n in range(60)])
+    assert [texts[n] for n in range(50)] == [prose(n) for n in range(50)]
+    assert all(texts[n].endswith(prose(50)) for n in range(50, 60))
+
+
 def test_copies_of_a_page_do_not_become_its_template(spark):
     rows = [(n, f"http://shop.example/{n}", unnamed_page(min(n, 4))) for n in range(60)]
     assert extracted(spark, rows) == {n: prose(min(n, 4)) for n in range(60)}
