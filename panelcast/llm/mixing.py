@@ -8,6 +8,7 @@ tree deals the blocks to shards. All of this is worked out on sizes; texts move
 from __future__ import annotations
 
 import math
+from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
@@ -97,7 +98,7 @@ class Mixer:
         """Give each document a unique ``place`` and its ``start`` in its source's stream.
 
         The running sum is taken within ranges of the random order, so a hot source is spread over
-        many tasks. Only the ranges' totals are summed per source.
+        many tasks. Only rows that are equal in both id and text stay together.
         """
         # Inside an array, a null source equals itself.
         sizes, sources = (rows.withColumn("source", F.array("source")) for rows in (sizes, sources))
@@ -106,13 +107,11 @@ class Mixer:
         ranged = materialize(
             known.withColumns({"luck": order, "range": F.floor(order * F.col("ranges"))})
         )
-        total = F.sum("size")
-        earlier = F.sum(total).over(Window.partitionBy("source_no").orderBy("range")) - total
-        offsets = ranged.groupBy("source_no", "range").agg(earlier.alias("offset"))
+        placed = join_lookup(ranged, _range_offsets(ranged), ["source_no", "range"])
         in_range = Window.partitionBy("source_no", "range").orderBy("luck", "row")
-        so_far = total.over(in_range.rowsBetween(Window.unboundedPreceding, 0))
+        so_far = F.sum("size").over(in_range.rowsBetween(Window.unboundedPreceding, 0))
         place = F.struct("source_no", "range", F.row_number().over(in_range).alias("number"))
-        return ranged.join(offsets, ["source_no", "range"]).select(
+        return placed.select(
             *("doc_id", "row", "size", "source_no", "source_size", "target", "words"),
             place.alias("place"),
             (F.col("offset") + so_far - F.col("size")).alias("start"),
@@ -195,6 +194,15 @@ def capped_targets(
     return targets
 
 
+def _range_offsets(ranged: DataFrame) -> DataFrame:
+    """The words of its source before each range. There are a few ranges per source and per task."""
+    offsets, words_before = [], Counter()
+    for source, number, words in sorted(ranged.groupBy("source_no", "range").sum("size").collect()):
+        offsets.append((source, number, words_before[source]))
+        words_before[source] += words
+    return small_table(ranged.sparkSession, offsets, "source_no long, range long, offset long")
+
+
 def _with_texts(pieces: Column, text: Column) -> Column:
     """Add to each piece its ``text``: its words, each with the white space that follows it."""
 
