@@ -24,8 +24,13 @@ def text_of(name: str) -> Column:
 
 
 def row_key(doc_id: str, text: str) -> Column:
-    """128 bits that tell rows apart even where ids are null or repeated, unless they are copies."""
-    return F.struct(F.xxhash64(column(doc_id)).alias("id"), F.xxhash64(column(text)).alias("text"))
+    """128 bits that tell rows apart even where ids are null or repeated, unless they are copies.
+
+    The key has the type that it has when read from a table. Otherwise a join of the two would cast
+    one side, and so shuffle it again even if it is already dealt out by the key.
+    """
+    hashes = F.struct(F.xxhash64(column(doc_id)), F.xxhash64(column(text)))
+    return hashes.cast("struct<id: long, text: long>")
 
 
 def spare_name(rows: DataFrame, stem: str) -> str:
