@@ -170,7 +170,9 @@ class Mix:
         pieces = joined.withColumn(cuts, F.explode(_with_texts(F.col(cuts), text_of(self.text))))
         results = {self.text: F.col(cuts)["text"], **{name: F.col(cuts)[name] for name in fields}}
         rendered = pieces.withColumns(results).drop(key, cuts)
-        return rendered.repartition("shard").sortWithinPartitions(*fields[:3])
+        tasks = shuffle_tasks(rendered)
+        dealt = rendered.repartitionById(tasks, (F.col("shard") % tasks).cast("int"))
+        return dealt.sortWithinPartitions(*fields[:3])
 
 
 def capped_targets(
