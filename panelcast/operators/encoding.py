@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,33 +24,21 @@ ENTRY = "column_name string, value string, dropped boolean, indicator string, fe
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """A ``table`` with one ``ENTRY`` for each value of each category column, of any size.
+    """The ``values`` of each category column, as a table of any size.
 
     Indicators are named like ``type_B`` and numbered by column, then by value in code point order.
     A column's first value is dropped, since the others imply it. That value, nulls and values that
     the vocabulary has never seen all leave the column's indicators at zero.
     """
 
-    table: DataFrame
+    values: DataFrame
     columns: Sequence[str] = CATEGORIES
 
     @classmethod
     def fit(cls, rows: DataFrame, columns: Sequence[str] = CATEGORIES) -> Vocabulary:
-        """Learn the values of all columns in one aggregation, collecting one number per column."""
-        cells = F.posexplode(F.array(*map(column, columns))).alias("column_no", "value")
-        numbered = number_rows(rows.select(cells).dropna().distinct(), ["column_no", "value"])
-        firsts = [first for _, first in numbered.groupBy("column_no").min("row_no").collect()]
-        name, row_no = F.lit(list(columns))[F.col("column_no")], F.col("row_no")
-        is_kept = ~row_no.isin(firsts)
-        feature_no = row_no - sum((row_no > first).cast("int") for first in firsts)
-        table = numbered.select(
-            name.alias("column_name"),
-            "value",
-            (~is_kept).alias("dropped"),
-            F.when(is_kept, F.concat(name, F.lit("_"), "value")).alias("indicator"),
-            F.when(is_kept, feature_no.cast("int")).alias("feature_no"),
-        )
-        return cls(table, columns)
+        """Learn the values of all columns in one aggregation."""
+        cells = rows.unpivot([], list(columns), "column_name", "value")
+        return cls(cells.dropna().distinct(), columns)
 
     @classmethod
     def load(
@@ -62,6 +51,24 @@ class Vocabulary:
         """Publish the vocabulary as a Parquet table."""
         files.write_table(self.table, path)
 
+    @cached_property
+    def table(self) -> DataFrame:
+        """One ``ENTRY`` per value. Numbering them collects one number per column."""
+        if "feature_no" in self.values.columns:
+            return self.values
+        column_no = F.array_position(F.lit(list(self.columns)), F.col("column_name"))
+        numbered = number_rows(self.values, [column_no, "value"])
+        firsts = [first for _, first in numbered.groupBy("column_name").min("row_no").collect()]
+        is_kept = ~F.col("row_no").isin(firsts)
+        dropped_before = sum((F.col("row_no") > first).cast("int") for first in firsts)
+        return numbered.select(
+            "column_name",
+            "value",
+            (~is_kept).alias("dropped"),
+            F.when(is_kept, F.concat_ws("_", "column_name", "value")).alias("indicator"),
+            F.when(is_kept, F.col("row_no") - dropped_before).cast("int").alias("feature_no"),
+        )
+
     @property
     def indicators(self) -> DataFrame:
         """The entries that are features."""
@@ -72,7 +79,7 @@ class Vocabulary:
 
         Like the model itself, they must fit into ``spark.driver.maxResultSize``.
         """
-        found = self.table.select("column_name", "value").collect()
+        found = self.values.select("column_name", "value").collect()
         return {name: sorted(v for owner, v in found if owner == name) for name in self.columns}
 
     def look_up(self, rows: DataFrame) -> DataFrame:
