@@ -21,7 +21,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     ``links`` has the long columns ``node`` and ``parent``, with ``parent < node``. In each round
     every node skips to its grandparent, and each task flattens the links that it holds into
-    stars. A round never adds links and at least halves every chain. Links are dealt by their
+    stars. A round never adds links, and chains shrink geometrically. Links are dealt by their
     larger end, so the many links of a huge star's centre never meet in one task.
     """
     ship_package(links.sparkSession)
@@ -35,18 +35,29 @@ def connected_components(links: DataFrame) -> DataFrame:
     return links.withColumnRenamed("parent", "root")
 
 
-def stars(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Replace links by as few as connect the same nodes: one from each node to its root."""
-    nodes, ends = np.unique(np.concatenate([left, right]), return_inverse=True)
-    ends = ends.reshape(2, -1)
-    roots = np.arange(len(nodes))
-    while (ends := ends[:, ends[0] != ends[1]]).size:
-        np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
-        while not np.array_equal(further := roots[roots], roots):
-            roots = further
-        ends = roots[ends]
-    is_child = roots != np.arange(len(nodes))
-    return nodes[is_child], nodes[roots[is_child]]
+class Forest:
+    """Which of some ``nodes``, sorted and in memory, are connected so far.
+
+    ``roots`` holds for each node the place of the smallest node that it reaches.
+    """
+
+    def __init__(self, nodes: np.ndarray) -> None:
+        self.nodes, self.roots = nodes, np.arange(len(nodes), dtype=np.int32)
+
+    def connect(self, places: np.ndarray) -> None:
+        """Link the nodes at each column of a two-row array of places."""
+        ends = self.roots[places]
+        while (ends := ends[:, ends[0] != ends[1]]).size:
+            np.minimum.at(self.roots, ends.max(axis=0), ends.min(axis=0))
+            while not np.array_equal(further := self.roots[self.roots], self.roots):
+                self.roots = further
+            ends = self.roots[ends]
+
+    def links(self) -> pa.RecordBatch:
+        """As few ``LINKS`` as connect the same nodes: one from each node to its root."""
+        is_child = self.roots != np.arange(len(self.nodes))
+        ends = [self.nodes[is_child], self.nodes[self.roots[is_child]]]
+        return pa.record_batch(ends, ["node", "parent"])
 
 
 def _inner_nodes(links: DataFrame) -> DataFrame:
@@ -62,7 +73,10 @@ def _inner_nodes(links: DataFrame) -> DataFrame:
 
 def _flatten(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for links in _bounded_runs(batches):
-        yield pa.record_batch(list(stars(*links)), ["node", "parent"])
+        nodes, places = np.unique(links, return_inverse=True)
+        forest = Forest(nodes)
+        forest.connect(places.reshape(links.shape))
+        yield forest.links()
 
 
 def _bounded_runs(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:

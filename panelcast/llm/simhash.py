@@ -19,7 +19,7 @@ from xxhash import xxh64_intdigest
 
 from panelcast.functions.values import column
 from panelcast.llm.columns import map_texts, row_key, spare_name, text_of
-from panelcast.llm.components import LINKS, connected_components, stars
+from panelcast.llm.components import LINKS, Forest, connected_components
 from panelcast.operators.columns import stack
 from panelcast.operators.joins import join_large
 from panelcast.sources.files import Scratch, materialize, ship_package
@@ -27,7 +27,7 @@ from panelcast.sources.files import Scratch, materialize, ship_package
 BITS = 64
 SHINGLE_SEED = 42
 SHINGLES_AT_ONCE = 1 << 15
-ROWS_COMPARED_AT_ONCE = 128
+ROWS_COMPARED_AT_ONCE = 32
 
 
 @dataclass(frozen=True)
@@ -190,14 +190,16 @@ class SimHash:
     def _link_tiles(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for left, right in zip(batch["left"], batch["right"], strict=True):
-                forest = self._spanning_forest(left.values.to_numpy(), right.values.to_numpy())
-                yield pa.record_batch(list(forest), ["node", "parent"])
+                yield self._spanning_forest(left.values.to_numpy(), right.values.to_numpy())
 
-    def _spanning_forest(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, ...]:
-        nodes = roots = left[:0]
+    def _spanning_forest(self, left: np.ndarray, right: np.ndarray) -> pa.RecordBatch:
+        forest = Forest(np.union1d(left, right))
+        left_places, right_places = (np.searchsorted(forest.nodes, side) for side in (left, right))
         for start in range(0, len(left), ROWS_COMPARED_AT_ONCE):
-            some = left[start : start + ROWS_COMPARED_AT_ONCE]
-            distances = np.bitwise_count((some[:, None] ^ right).view(np.uint64))
-            rows, columns = np.nonzero(distances <= self.max_distance)
-            nodes, roots = stars(np.append(nodes, some[rows]), np.append(roots, right[columns]))
-        return nodes, roots
+            some = left_places[start : start + ROWS_COMPARED_AT_ONCE]
+            distances = np.bitwise_count((forest.nodes[some, None] ^ right).view(np.uint64))
+            is_apart = forest.roots[some, None] != forest.roots[right_places]
+            joining = np.flatnonzero(is_apart & (distances <= self.max_distance))
+            rows, columns = np.divmod(joining, len(right))
+            forest.connect(np.stack([some[rows], right_places[columns]]))
+        return forest.links()

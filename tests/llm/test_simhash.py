@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64
 
 from panelcast.llm import components
-from panelcast.llm.components import LINKS, connected_components, stars
+from panelcast.llm.components import LINKS, Forest, connected_components
 from panelcast.llm.simhash import SimHash
 from panelcast.sources.tables import small_table
 from tests.llm import corpus
@@ -56,9 +56,12 @@ def test_a_very_long_text_is_fingerprinted_whole():
 
 
 @given(st.lists(st.tuples(st.integers(-20, 20), st.integers(-20, 20)), min_size=1))
-def test_stars_connect_what_the_links_connect(pairs):
+def test_a_forest_connects_what_the_links_connect(pairs):
     roots = plain_roots({node for pair in pairs for node in pair}, pairs)
-    nodes, found = stars(*np.array(pairs).T)
+    forest = Forest(np.arange(-20, 21))
+    for some in np.array_split(np.array(pairs) + 20, 3):
+        forest.connect(some.T)
+    nodes, found = forest.links().to_pydict().values()
     assert dict(zip(nodes, found)) == {node: root for node, root in roots.items() if node != root}
 
 
