@@ -83,6 +83,7 @@ class ToxicityClassifier:
         Each step scores all windows of some texts, and learns from each text's worst ones.
         """
         words = plain_words(texts)
+        pa.default_memory_pool().release_unused()
         by_label = [np.flatnonzero((labels == label) & (words.counts > 0)) for label in (0, 1)]
         if not all(map(len, by_label)):
             return ToxicityModel(toxic_share)

@@ -24,10 +24,12 @@ class Words:
     def split(cls, texts: pa.Array) -> Words:
         """Split texts at ASCII white space. ``counts`` tells how many words each has."""
         lists = pc.ascii_split_whitespace(texts)
-        is_word = pc.not_equal(lists.flatten(), "")
-        encoded = lists.flatten().filter(is_word).dictionary_encode()
-        owners = pc.list_parent_indices(lists).filter(is_word).to_numpy()
-        counts = np.bincount(owners, minlength=len(texts))
+        is_word = pc.not_equal(lists.values, "")
+        encoded = lists.values.filter(is_word).dictionary_encode()
+        blanks = np.flatnonzero(~is_word.to_numpy(zero_copy_only=False))
+        bounds = lists.offsets.to_numpy()
+        counts = np.diff(bounds - np.searchsorted(blanks, bounds))
+        owners = np.repeat(np.arange(len(texts), dtype=np.int32), counts)
         return cls(encoded.dictionary, encoded.indices.to_numpy(), owners, counts)
 
 
