@@ -9,10 +9,12 @@ from __future__ import annotations
 
 import math
 import re
+from array import array
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import chain
 
 import ahocorasick
 import pyarrow as pa
@@ -95,14 +97,14 @@ class Benchmark:
         if parts == 1:
             return docs.withColumn(name, first)
         key, more = spare_name(docs, "row"), spare_name(docs, "more")
+        keyed = docs.withColumn(key, row_key(doc_id, text))
         with Scratch() as scratch:
             further = (
-                docs.select(row_key(doc_id, text), F.explode(scan_for(part)["matches"]))
-                for part in range(1, parts)
+                keyed.select(key, F.explode(scan_for(part)["matches"])) for part in range(1, parts)
             )
             found = stack(materialize(rows.toDF(key, more)) for rows in further)
             found = scratch.keep(found.groupBy(key).agg(F.collect_set(more).alias(more)))
-        joined = docs.withColumn(key, row_key(doc_id, text)).join(found, key, "left")
+        joined = keyed.join(found, key, "left")
         matches = F.concat(first["matches"], F.coalesce(more, F.array()))
         return joined.withColumn(name, first.withField("matches", matches)).drop(key, more)
 
@@ -145,9 +147,10 @@ class PassageMatcher:
                 of_item[-1][1] = max(of_item[-1][1], end)
             else:
                 of_item.append([first, end])
-        spans = [word.span() for word in WORD.finditer(text)] if stretches else []
+        spans = (word.span() for word in WORD.finditer(text if stretches else ""))
+        edges = array("q", chain.from_iterable(spans))
         return len(words), [
-            (first, end, spans[first][0], spans[end - 1][1], item_id)
+            (first, end, edges[2 * first], edges[2 * end - 1], item_id)
             for item_id, of_item in stretches.items()
             for first, end in of_item
         ]
