@@ -118,12 +118,14 @@ class CrossSiteLines:
 
 def hash_lines(docs: DataFrame, site: str, doc_id: str, text: str) -> DataFrame:
     """Each line that is not blank, as ``row``, ``id``, ``site``, ``position`` and ``line``."""
-    lines = docs.select(
+    keyed = docs.select(
         row_key(doc_id, text).alias("row"),
         column(doc_id).alias("id"),
         F.when(column(site).isNotNull(), F.xxhash64(column(site))).alias("site"),
-        F.posexplode(F.split(column(text), "\n")).alias("position", "content"),
+        column(text).alias("text"),
     )
+    # In one step with the explosion, the whole text would be hashed again for every line.
+    lines = keyed.select("*", F.posexplode(F.split("text", "\n")).alias("position", "content"))
     content = F.btrim("content", F.lit(BLANKS))
     hashed = F.xxhash64(content).alias("line")
     return lines.where(content != "").select("row", "id", "site", "position", hashed)
