@@ -43,6 +43,7 @@ def join_large(
     Only hot keys are salted, each cut into pieces of a fraction of one task's fair share, since
     several pieces may land on one task. There are fewer hot keys than pieces, so their list is
     broadcast. Finding them takes a pass over the facts, which is skipped if either side is small.
+    Without any, a side that is already dealt out by the key stays where it is.
     """
     if fits_broadcast(facts) or fits_broadcast(other):
         return _join(facts, other, on, how)
@@ -50,6 +51,8 @@ def join_large(
     piece = max(facts.count() / (PIECES_PER_TASK * shuffle_tasks(facts)), 1)
     needs = facts.groupBy(key).agg(F.ceil(F.count("*") / piece).cast("int").alias("_salts"))
     hot = F.broadcast(materialize(needs.where(F.col("_salts") > 1)))
+    if hot.isEmpty():
+        return _join(facts, other, on, how)
     count = F.coalesce("_salts", F.lit(1))
     salted, copied = (
         prepare(side.select("*", key).join(hot, "_key", "left"), count).drop("_key", "_salts")
