@@ -23,13 +23,14 @@ def text_of(name: str) -> Column:
     return F.make_valid_utf8(F.coalesce(column(name).cast("string"), F.lit("")))
 
 
-def row_key(doc_id: str, text: str) -> Column:
+def row_key(doc_id: str, text: str, *scope: str) -> Column:
     """128 bits that tell rows apart even where ids are null or repeated, unless they are copies.
 
-    The key has the type that it has when read from a table. Otherwise a join of the two would cast
-    one side, and so shuffle it again even if it is already dealt out by the key.
+    The columns of the ``scope`` count as part of the id. The key has the type that it has when
+    read from a table. Otherwise a join of the two would cast one side, and so shuffle it again
+    even if it is already dealt out by the key.
     """
-    hashes = F.struct(F.xxhash64(column(doc_id)), F.xxhash64(column(text)))
+    hashes = F.struct(F.xxhash64(*map(column, (doc_id, *scope))), F.xxhash64(column(text)))
     return hashes.cast("struct<id: long, text: long>")
 
 

@@ -1,9 +1,10 @@
-"""Which blocks each output shard of a mix draws. Every shard works this out without the others."""
+"""Which blocks each output shard of a mix draws. Every task works this out without the others."""
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -14,13 +15,28 @@ DRAWS = "shard long, position long, source_no long, block long"
 FEISTEL_ROUNDS = 4
 
 
+@dataclass(frozen=True)
+class Node:
+    """Some ``shards`` and their blocks: of each of ``sources``, ``counts`` from ``starts`` on."""
+
+    shards: range
+    sources: np.ndarray
+    starts: np.ndarray
+    counts: np.ndarray
+
+    def child(self, shards: range, starts: np.ndarray, counts: np.ndarray) -> Node:
+        """A part of the node. It lists only the sources that it has blocks of."""
+        present = counts > 0
+        return Node(shards, self.sources[present], starts[present], counts[present])
+
+
 @dataclass(frozen=True)
 class SplittingTree:
     """Deals ``quotas[s]`` blocks of each source ``s`` to shards as a global shuffle would.
 
     A node stands for a range of shards. It hands its left half a multivariate hypergeometric draw
-    from its own quotas, and its right half the rest. The draw is seeded by the node, so all shards
-    below it repeat the same one. The counts therefore add up to the quotas exactly, the shards
+    from its own quotas, and its right half the rest. The draw is seeded by the node, so all tasks
+    that pass it repeat the same one. The counts therefore add up to the quotas exactly, the shards
     differ by at most one block, and a task that is run again gives the same rows.
     """
 
@@ -29,37 +45,52 @@ class SplittingTree:
     seed: int
 
     def draw_shards(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Turn shard numbers into rows of ``DRAWS``."""
-        for batch in batches:
-            yield from map(self.draw, batch.column(0).to_pylist())
+        """Turn batches of consecutive shard numbers into rows of ``DRAWS``."""
+        for batch in filter(len, batches):
+            first = batch.column(0)[0].as_py()
+            yield from self.draw(range(first, first + len(batch)))
+
+    def draw(self, shards: range) -> Iterator[pa.RecordBatch]:
+        """The ``DRAWS`` of each of the shards. Every node above them is split only once."""
+        sources = np.arange(len(self.quotas))
+        root = Node(range(self.shards), sources, np.zeros_like(self.quotas), self.quotas)
+        return map(self._draw_leaf, self._leaves(root, shards))
+
+    @cached_property
+    def _blocks(self) -> int:
+        return int(self.quotas.sum())
+
+    def _leaves(self, node: Node, wanted: range) -> Iterator[Node]:
+        if node.shards.stop <= wanted.start or wanted.stop <= node.shards.start:
+            return
+        if len(node.shards) == 1:
+            yield node
+        else:
+            for half in self._split(node):
+                yield from self._leaves(half, wanted)
+
+    def _split(self, node: Node) -> tuple[Node, Node]:
+        low, high = node.shards.start, node.shards.stop
+        middle = (low + high) // 2
+        wanted = self._blocks * middle // self.shards - self._blocks * low // self.shards
+        left = hypergeometric(np.random.default_rng([self.seed, low, high]), node.counts, wanted)
+        return (
+            node.child(range(low, middle), node.starts, left),
+            node.child(range(middle, high), node.starts + left, node.counts - left),
+        )
 
-    def draw(self, shard: int) -> pa.RecordBatch:
+    def _draw_leaf(self, leaf: Node) -> pa.RecordBatch:
         """A shard's own range of each source's permuted blocks, shuffled within the shard."""
-        starts, counts = self.share(shard)
-        sources = np.repeat(np.arange(len(counts)), counts)
+        (shard,) = leaf.shards
+        sources = np.repeat(leaf.sources, leaf.counts)
         keys = scramble(scramble(sources) + np.uint64(self.seed))
-        blocks = permute(concatenated_ranges(starts, counts), self.quotas[sources], keys)
+        blocks = permute(concatenated_ranges(leaf.starts, leaf.counts), self.quotas[sources], keys)
         positions = np.random.default_rng([self.seed, shard, shard + 1]).permutation(len(blocks))
         return pa.record_batch(
             [np.full(len(blocks), shard), positions, sources, blocks],
             ["shard", "position", "source_no", "block"],
         )
 
-    def share(self, shard: int) -> tuple[np.ndarray, np.ndarray]:
-        """For each source, how many blocks go to earlier shards and how many to this one."""
-        total = int(self.quotas.sum())
-        starts, counts = np.zeros_like(self.quotas), self.quotas
-        low, high = 0, self.shards
-        while high - low > 1:
-            middle = (low + high) // 2
-            wanted = total * middle // self.shards - total * low // self.shards
-            left = hypergeometric(np.random.default_rng([self.seed, low, high]), counts, wanted)
-            if shard < middle:
-                counts, high = left, middle
-            else:
-                starts, counts, low = starts + left, counts - left, middle
-        return starts, counts
-
 
 def hypergeometric(random: np.random.Generator, counts: np.ndarray, wanted: int) -> np.ndarray:
     """How many of each kind are among ``wanted`` items drawn without replacement.

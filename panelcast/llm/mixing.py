@@ -21,7 +21,7 @@ from panelcast.functions.values import column
 from panelcast.llm.columns import row_key, spare_name, text_of
 from panelcast.llm.draws import DRAWS, SplittingTree
 from panelcast.llm.sampling import luck
-from panelcast.operators.joins import PIECES_PER_TASK, join_lookup
+from panelcast.operators.joins import PIECES_PER_TASK, join_large, join_lookup
 from panelcast.operators.sizing import shuffle_tasks
 from panelcast.sources.files import Scratch, materialize, ship_package
 from panelcast.sources.tables import small_table
@@ -30,6 +30,7 @@ Source = str | None
 Weights = Mapping[Source, float] | Callable[[Sequence[Source]], Sequence[float]]
 
 SOURCES = "source string, source_no long, source_size long, target double, words long, ranges long"
+RUN_COPIES = 1024
 
 
 @dataclass(frozen=True)
@@ -63,7 +64,7 @@ class Mixer:
             sizes = materialize(
                 docs.select(
                     column(doc_id).alias("doc_id"),
-                    row_key(doc_id, text).alias("row"),
+                    row_key(doc_id, text, source).alias("row"),
                     column(source).cast("string").alias("source"),
                     F.regexp_count(text_of(text), F.lit(r"\S+")).cast("long").alias("size"),
                 )
@@ -76,7 +77,7 @@ class Mixer:
         draws = spark.range(tree.shards).mapInArrow(tree.draw_shards, DRAWS)
         # The size of the draws must not be judged by the few shard numbers that they come from.
         pieces = self._cut(laid_out).join(draws.hint("merge"), ["source_no", "block"])
-        return Mix(docs, doc_id, text, laid_out, pieces)
+        return Mix(docs, source, doc_id, text, laid_out, pieces)
 
     def _describe_sources(self, sizes: DataFrame) -> list[tuple]:
         """The rows of ``SOURCES``. A source is cut into ``ranges`` by its share of the rows."""
@@ -95,26 +96,29 @@ class Mixer:
         ]
 
     def _lay_out(self, sizes: DataFrame, sources: DataFrame) -> DataFrame:
-        """Give each document a unique ``place`` and its ``start`` in its source's stream.
+        """Give each ``copy`` of each ``row`` its ``start`` in its source's stream.
 
         The running sum is taken within ranges of the random order, so a hot source is spread over
-        many tasks. Only rows that are equal in both id and text stay together.
+        many tasks. So is a row with very many copies, as each run of them gets a place of its own.
         """
         # Inside an array, a null source equals itself.
-        sizes, sources = (rows.withColumn("source", F.array("source")) for rows in (sizes, sources))
-        known = join_lookup(sizes, sources, ["source"])
-        order = luck(self.seed, F.col("row"))
+        runs, sources = (
+            rows.withColumn("source", F.array("source")) for rows in (_into_runs(sizes), sources)
+        )
+        known = join_lookup(runs, sources, ["source"])
+        order = luck(self.seed, F.col("row"), F.col("first_copy"))
         ranged = materialize(
             known.withColumns({"luck": order, "range": F.floor(order * F.col("ranges"))})
         )
         placed = join_lookup(ranged, _range_offsets(ranged), ["source_no", "range"])
-        in_range = Window.partitionBy("source_no", "range").orderBy("luck", "row")
-        so_far = F.sum("size").over(in_range.rowsBetween(Window.unboundedPreceding, 0))
-        place = F.struct("source_no", "range", F.row_number().over(in_range).alias("number"))
-        return placed.select(
+        in_range = Window.partitionBy("source_no", "range").orderBy("luck", "row", "first_copy")
+        so_far = F.sum("run_size").over(in_range.rowsBetween(Window.unboundedPreceding, 0))
+        started = placed.withColumn("run_start", F.col("offset") + so_far - F.col("run_size"))
+        copies = started.withColumn("in_run", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)))
+        return copies.select(
             *("doc_id", "row", "size", "source_no", "source_size", "target", "words"),
-            place.alias("place"),
-            (F.col("offset") + so_far - F.col("size")).alias("start"),
+            (F.col("first_copy") + F.col("in_run")).alias("copy"),
+            (F.col("run_start") + F.col("in_run") * F.col("size")).alias("start"),
         )
 
     def _cut(self, laid_out: DataFrame) -> DataFrame:
@@ -127,7 +131,7 @@ class Mixer:
         block_begin = F.col("block") * self.block_words
         piece_begin = F.greatest(begin, block_begin)
         return blocks.select(
-            *("place", "row", "source_no", "block", "epoch"),
+            *("row", "copy", "source_no", "block", "epoch"),
             (piece_begin - block_begin).alias("block_offset"),
             (piece_begin - begin).alias("first_word"),
             (F.least(end, block_begin + self.block_words) - piece_begin).alias("n_words"),
@@ -139,6 +143,7 @@ class Mix:
     """A planned mix: the ``pieces`` of documents that the shards have drawn."""
 
     docs: DataFrame
+    source: str
     doc_id: str
     text: str
     laid_out: DataFrame
@@ -146,8 +151,8 @@ class Mix:
 
     def usage(self) -> DataFrame:
         """For each row its id, ``size``, ``source_size``, ``target`` and the words ``taken``."""
-        drawn = self.pieces.groupBy("place").agg(F.sum("n_words").alias("taken"))
-        return self.laid_out.join(drawn, "place", "left").select(
+        drawn = self.pieces.groupBy("row", "copy").agg(F.sum("n_words").alias("taken"))
+        return self.laid_out.join(drawn, ["row", "copy"], "left").select(
             F.col("doc_id").alias(self.doc_id),
             *("size", "source_size", "target"),
             F.coalesce("taken", F.lit(0)).alias("taken"),
@@ -159,17 +164,21 @@ class Mix:
         ``shard``, ``position`` (of the block) and ``block_offset`` give the reading order, in
         which each partition holds whole shards. ``epoch``, ``first_word`` and ``n_words`` tell
         where the piece came from. The pieces of a document and epoch add up to its exact text.
+        Rows that agree in id, source and text are copies, and all get the other columns of one.
         """
         key, cuts = spare_name(self.docs, "row"), spare_name(self.docs, "pieces")
         fields = ["shard", "position", "block_offset", "epoch", "first_word", "n_words"]
-        of_document = self.pieces.groupBy("place", F.col("row").alias(key)).agg(
+        of_copy = self.pieces.groupBy(F.col("row").alias(key), "copy").agg(
             F.collect_list(F.struct(*fields)).alias(cuts)
         )
-        distinct = self.docs.withColumn(key, row_key(self.doc_id, self.text)).dropDuplicates([key])
-        joined = distinct.join(materialize(of_document.drop("place")), key)
-        pieces = joined.withColumn(cuts, F.explode(_with_texts(F.col(cuts), text_of(self.text))))
+        keyed = self.docs.withColumn(key, row_key(self.doc_id, self.text, self.source))
+        packed = F.struct(*map(column, self.docs.columns)).alias("doc")
+        distinct = keyed.dropDuplicates([key]).select(key, packed)
+        joined = join_large(materialize(of_copy.drop("copy")), distinct, [key])
+        each_piece = F.explode(_with_texts(F.col(cuts), text_of(self.text)))
+        pieces = joined.select("doc.*", cuts).withColumn(cuts, each_piece)
         results = {self.text: F.col(cuts)["text"], **{name: F.col(cuts)[name] for name in fields}}
-        rendered = pieces.withColumns(results).drop(key, cuts)
+        rendered = pieces.withColumns(results).drop(cuts)
         tasks = shuffle_tasks(rendered)
         dealt = rendered.repartitionById(tasks, (F.col("shard") % tasks).cast("int"))
         return dealt.sortWithinPartitions(*fields[:3])
@@ -196,10 +205,20 @@ def capped_targets(
     return targets
 
 
+def _into_runs(sizes: DataFrame) -> DataFrame:
+    """Equal rows as runs of up to ``RUN_COPIES`` ``copies``, numbered from ``first_copy`` on."""
+    count = F.col("count")
+    firsts = F.explode(F.sequence(F.lit(0), count - 1, F.lit(RUN_COPIES)))
+    runs = sizes.groupBy(sizes.columns).count().withColumn("first_copy", firsts)
+    copies = F.least(count - F.col("first_copy"), F.lit(RUN_COPIES))
+    return runs.withColumns({"copies": copies, "run_size": copies * F.col("size")}).drop("count")
+
+
 def _range_offsets(ranged: DataFrame) -> DataFrame:
     """The words of its source before each range. There are a few ranges per source and per task."""
     offsets, words_before = [], Counter()
-    for source, number, words in sorted(ranged.groupBy("source_no", "range").sum("size").collect()):
+    totals = ranged.groupBy("source_no", "range").sum("run_size")
+    for source, number, words in sorted(totals.collect()):
         offsets.append((source, number, words_before[source]))
         words_before[source] += words
     return small_table(ranged.sparkSession, offsets, "source_no long, range long, offset long")
