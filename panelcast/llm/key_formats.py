@@ -15,11 +15,20 @@ DER_KEY_FIELDS = {
     "ec_key": re.compile("0204(a0)?(a1)?"),
     "pkcs8_key": re.compile("023004(a0)?(81|a1)?"),
     "encrypted_key": re.compile("3004"),
+    "pkcs12_store": re.compile("0230(30)?"),
 }
 VERSIONS = (b"\x00", b"\x01")
 # How the object identifiers of the PKCS #5 and PKCS #12 encryption schemes begin.
 ENCRYPTION_SCHEMES = (bytes.fromhex("2a864886f70d0105"), bytes.fromhex("2a864886f70d010c"))
+# The version of a PKCS #12 key store, and the object identifier of its content.
+STORE_HEAD = (b"\x03", bytes.fromhex("2a864886f70d010701"))
 OPENSSH_MAGIC = b"openssh-key-v1\0"
+# The ciphers that append an authentication tag of 16 bytes to an OpenSSH key.
+TAGGING_CIPHERS = re.compile(rb"(aes128-gcm|aes256-gcm|chacha20-poly1305)@openssh\.com")
+# OpenPGP (RFC 9580): the type of a secret key packet, its versions and its algorithms.
+PGP_SECRET_KEY = 5
+PGP_VERSIONS = (4, 5, 6)
+PGP_ALGORITHMS = (1, 2, 3, 16, 17, 18, 19, 22, 25, 26, 27, 28)
 # The bytes in a token's signature, by the algorithm that its header names.
 SIGNATURE_BYTES = {
     "HS256": (32,),
@@ -37,7 +46,9 @@ SIGNATURE_BYTES = {
 def private_key_kind(content: bytes) -> str | None:
     """The format of the private key that fills the bytes exactly, if they are one."""
     try:
-        return _openssh_kind(content) if content.startswith(OPENSSH_MAGIC) else _der_kind(content)
+        if content.startswith(OPENSSH_MAGIC):
+            return _openssh_kind(content)
+        return _der_kind(content) if content[0] == SEQUENCE else _pgp_kind(content)
     except (ValueError, IndexError):
         return None
 
@@ -51,8 +62,6 @@ def is_signed_token(header: bytes, signature: bytes) -> bool:
 
 
 def _der_kind(content: bytes) -> str | None:
-    if content[0] != SEQUENCE:
-        return None
     [(_, body)] = _der_fields(content)
     fields = _der_fields(body)
     unchecked = list(fields)
@@ -65,6 +74,8 @@ def _der_kind(content: bytes) -> str | None:
     if kind == "encrypted_key":
         scheme = _der_fields(fields[0][1])[0][1]
         return kind if scheme.startswith(ENCRYPTION_SCHEMES) else None
+    if kind == "pkcs12_store":
+        return kind if (fields[0][1], _der_fields(fields[1][1])[0][1]) == STORE_HEAD else None
     if kind == "pkcs8_key" and len(_der_fields(fields[2][1])) != 1:
         return None
     return kind if fields[0][1] in VERSIONS else None
@@ -94,5 +105,37 @@ def _openssh_kind(content: bytes) -> str | None:
         return at
 
     at = skip_strings(len(OPENSSH_MAGIC), 3)
-    is_whole = content[at : at + 4] == b"\0\0\0\1" and skip_strings(at + 4, 2) == len(content)
+    end = len(content) - (16 if TAGGING_CIPHERS.match(content, len(OPENSSH_MAGIC) + 4) else 0)
+    is_whole = content[at : at + 4] == b"\0\0\0\1" and skip_strings(at + 4, 2) == end
     return "openssh_key" if is_whole else None
+
+
+def _pgp_kind(content: bytes) -> str | None:
+    """The first packet is a secret key: its version, four bytes of time, and its algorithm."""
+    (packet_type, key), *_ = _pgp_packets(content)
+    is_key = packet_type == PGP_SECRET_KEY and key[0] in PGP_VERSIONS and key[5] in PGP_ALGORITHMS
+    return "pgp_key" if is_key else None
+
+
+def _pgp_packets(content: bytes) -> list[tuple[int, bytes]]:
+    """The (type, body) pairs that fill the bytes exactly, in the old or the new framing."""
+    packets, at = [], 0
+    while at < len(content):
+        head, first, at = content[at], content[at + 1], at + 1
+        if head < 0x80:
+            raise ValueError("this is not the head of a packet")
+        packet_type = head >> 2 & 0x0F if head < 0xC0 else head & 0x3F
+        if head < 0xC0:
+            digits, bias = 1 << (head & 3), 0
+        elif first < 0xC0:
+            digits, bias = 1, 0
+        elif first < 0xFF:
+            digits, bias = 2, 0xC000 - 0xC0
+        else:
+            digits, bias = 5, 0xFF << 32
+        length, at = int.from_bytes(content[at : at + digits], "big") - bias, at + digits
+        if at + length > len(content):
+            raise ValueError("a packet is longer than what holds it")
+        packets.append((packet_type, content[at : at + length]))
+        at += length
+    return packets

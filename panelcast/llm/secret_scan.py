@@ -9,8 +9,9 @@ from __future__ import annotations
 
 import binascii
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial
+from itertools import chain, pairwise
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -35,6 +36,12 @@ ENCODED_RUN = re.compile(
     rf"(?=({LINE_BREAK.pattern}[\w+/-]*={{0,2}})?)",
     re.ASCII,
 )
+ARMOUR_LINE = re.compile(r"-----(BEGIN|END) [A-Z0-9 ]+-----")
+# Between armour lines: an escape, tag or character reference to pass over, or a word of base64.
+ARMOURED_WORD = re.compile(r"\\[nrt]|</?\w+ ?/?>|&#?\w+;|([A-Za-z0-9+/=]{3,})", re.ASCII)
+# The header of a key that is encrypted as a whole. Its initial vector is one cipher block.
+CIPHER_HEADER = re.compile(r"DEK-Info: *[A-Z0-9-]+,((?:[0-9A-Fa-f]{16}){1,2})")
+FULL_LINE = 20
 TOKEN = re.compile(r"(?<![\w-])(?=(([\w-]{16,})\.[\w-]*\.([\w-]{20,})))", re.ASCII)
 # Every text with a finding matches this, which a linear-time engine checks for a whole batch.
 WORTH_A_LOOK = rf"{PATTERNS['assign'][0]}|AKIA|[\w+/-]{{20}}"
@@ -63,7 +70,8 @@ def redact_secrets(docs: DataFrame, text: str = "text", mask: str = "[SECRET]")
 
 def scan_text(text: str) -> list[Finding]:
     """All findings of one text, in order."""
-    findings = [*_pattern_findings(text), *_signed_tokens(text), *_encoded_secrets(text)]
+    by_start = {found[1]: found for found in chain(_encoded_secrets(text), _armoured_keys(text))}
+    findings = [*_pattern_findings(text), *_signed_tokens(text), *by_start.values()]
     return sorted(findings, key=lambda finding: finding[1])
 
 
@@ -115,6 +123,38 @@ def _encoded_secrets(text: str) -> Iterator[Finding]:
                 break
 
 
+def _armoured_keys(text: str) -> Iterator[Finding]:
+    """Confirmed keys between armour lines, whatever has come to stand between their own lines.
+
+    That may be the spaces of extracted text, the marks of a quoted mail or the quotes of a program.
+    """
+    for begin, end in pairwise(ARMOUR_LINE.finditer(text)):
+        if (begin[1], end[1]) != ("BEGIN", "END"):
+            continue
+        header = CIPHER_HEADER.search(text, begin.end(), end.start())
+        inside = ARMOURED_WORD.finditer(text, (header or begin).end(), end.start())
+        lines, tail = _lines_and_tail(word for word in inside if word[1])
+        # The tail may be a checksum or other text. Only a key with a structure can show that.
+        for tried in [lines + tail] if header else [lines + tail, lines]:
+            content = _from_base64("".join(line[1] for line in tried))
+            fills_blocks = header and content and len(content) % (len(header[1]) // 2) == 0
+            if kind := "encrypted_key" if fills_blocks else private_key_kind(content):
+                yield kind, tried[0].start(), tried[-1].end()
+                break
+
+
+def _lines_and_tail(words: Iterable[re.Match]) -> tuple[list[re.Match], list[re.Match]]:
+    """The long words, and the short one after them, if any, that may be the last line."""
+    lines, tail = [], []
+    for word in words:
+        if len(word[1]) >= FULL_LINE:
+            lines.append(word)
+            tail = []
+        elif lines and not tail:
+            tail = [word]
+    return lines, tail
+
+
 def _confirm(digits: str) -> str | None:
     """What a run decodes to. Each layer of encoding is shorter, so the recursion is shallow."""
     for content in filter(None, (_from_hex(digits), _from_base64(digits))):

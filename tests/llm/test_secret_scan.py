@@ -61,12 +61,16 @@ def confirmed(text):
 RSA = der(0x30, der(2, b"\0"), *(der(2, noise(60 + n)) for n in range(8)))
 ALGORITHM = der(0x30, der(6, bytes.fromhex("2b6570")))
 SCHEME = der(0x30, der(6, bytes.fromhex("2a864886f70d01050d")), der(0x30))
+STORE = der(0x30, der(6, bytes.fromhex("2a864886f70d010701")), der(0xA0, der(4, noise(150))))
+PGP_BODY = b"\4" + noise(4) + b"\1" + noise(294)
 KEYS = {
     "rsa_key": RSA,
     "dsa_key": der(0x30, der(2, b"\0"), *(der(2, noise(20 + n)) for n in range(5))),
     "ec_key": der(0x30, der(2, b"\1"), der(4, noise(32)), der(0xA0, der(6, b"\x2a\x03"))),
     "pkcs8_key": der(0x30, der(2, b"\0"), ALGORITHM, der(4, der(4, noise(32)))),
     "encrypted_key": der(0x30, SCHEME, der(4, noise(200))),
+    "pkcs12_store": der(0x30, der(2, b"\3"), STORE),
+    "pgp_key": b"\x95\x01\x2c" + PGP_BODY + b"\xb4\x06nobody",
     "openssh_key": b"openssh-key-v1\0%s\0\0\0\1%s"
     % (strings(b"none", b"none", b""), strings(noise(51), noise(136))),
 }
@@ -102,6 +106,10 @@ def test_keys_are_confirmed_in_any_encoding(kind):
         RSA + b"\0",
         RSA[:8] + bytes([RSA[8] + 1]) + RSA[9:],
         KEYS["openssh_key"][:-3],
+        KEYS["openssh_key"] + noise(16),
+        KEYS["pgp_key"][:-1],
+        b"\x99\x01\x2c" + PGP_BODY,
+        der(0x30, der(2, b"\3"), ALGORITHM),
         der(0x30, ALGORITHM, der(3, noise(33))),
         der(0x30, der(2, b"\0"), der(0x30, b"\x06\x7f"), der(4, der(4, noise(32)))),
         b"an ordinary sentence that happens to be encoded",
@@ -111,6 +119,39 @@ def test_look_alikes_are_not_confirmed(content):
     assert confirmed(f"-----BEGIN RSA PRIVATE KEY-----\n{encoded(content)}\n {content.hex()}") == []
 
 
+@pytest.mark.parametrize("gap", [" ", "\n> ", "\n// ", '\\n" +\n    "', "<br />\n", "&#xA;"])
+def test_armoured_keys_are_confirmed_whatever_stands_between_their_lines(gap):
+    def armoured(body):
+        return gap.join(["-----BEGIN KEY-----", body, "-----END KEY-----"])
+
+    for kind, key in KEYS.items():
+        whole, cut = (gap.join(re.findall(".{1,64}", encoded(each))) for each in (key, key[:-3]))
+        assert confirmed(armoured(whole)) == [(kind, whole)]
+        assert confirmed(armoured(cut)) == []
+
+
+@pytest.mark.parametrize("head", [b"\x95\x01\x2c", b"\xc5\xc0\x6c", b"\xc5\xff\0\0\x01\x2c"])
+def test_a_pgp_key_in_any_framing_ends_before_its_checksum(head):
+    body = "\n".join(textwrap.wrap(encoded(head + PGP_BODY + b"\xcd\x06nobody"), 64))
+    block = f"-----BEGIN PGP KEY-----\nVersion: none\n\n{body}\n=AbCd\n-----END PGP KEY-----"
+    assert confirmed(block) == [("pgp_key", body)]
+
+
+def test_an_openssh_key_ends_in_a_tag_if_its_cipher_makes_one():
+    head = strings(b"aes256-gcm@openssh.com", b"bcrypt", noise(24))
+    key = b"openssh-key-v1\0" + head + b"\0\0\0\1" + strings(noise(51), noise(144))
+    assert [kind for kind, _ in confirmed(encoded(key + noise(16)))] == ["openssh_key"]
+    assert confirmed(encoded(key)) == []
+
+
+@pytest.mark.parametrize(("size", "kinds"), [(160, ["encrypted_key"]), (165, []), (147, [])])
+def test_a_key_that_is_encrypted_as_a_whole_must_fill_its_cipher_blocks(size, kinds):
+    header = f"Proc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,{'0F' * 16}"
+    body = "\n".join(textwrap.wrap(encoded(noise(size)), 64))
+    block = f"-----BEGIN KEY-----\n{header}\n\n{body}\n-----END KEY-----"
+    assert confirmed(block) == [(kind, body) for kind in kinds]
+
+
 def test_tokens_need_a_header_that_fits_their_signature():
     signed = token({"alg": "HS256", "typ": "JWT"}, noise(32))
     assert confirmed(f"see.also.{signed}.") == [("signed_token", signed)]
@@ -124,7 +165,9 @@ def test_secrets_are_found_under_layers_of_encoding():
         assert confirmed(f"data: {hidden}") == [("encoded_secret", hidden)]
 
 
-@pytest.mark.parametrize("unit", ["a", "a" * 30 + ".", "token ", "A" * 25 + "\n", "MII"])
+@pytest.mark.parametrize(
+    "unit", ["a", "a" * 30 + ".", "token ", "A" * 25 + "\n", "MII", "-----BEGIN KEY-----"]
+)
 def test_very_long_runs_are_scanned_in_one_pass(unit):
     assert confirmed(unit * 100_000) == []
 
