@@ -36,6 +36,7 @@ SEGMENTS_AT_ONCE = 1024
 PREDICTION = pa.struct(
     [("lang_pred", pa.string()), ("score", pa.float64()), ("probabilities", pa.list_(pa.float64()))]
 )
+SPANS = pa.list_(pa.struct([("lang", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
 
 
 @dataclass(frozen=True)
@@ -116,9 +117,18 @@ class LanguageModel:
         predicted = map_texts(docs.sparkSession, self.predict_batch, PREDICTION, text_of(text))
         return docs.withColumns({name: predicted[name] for name in PREDICTION.names})
 
+    def locate(self, docs: DataFrame, text: str = "text") -> DataFrame:
+        """Add ``lang_spans``: the stretches of a text that are in one ``lang``, in order.
+
+        ``start`` and ``end`` are code points, ends exclusive, and accurate to about a segment. The
+        spans cover the whole text, but a text that ``predict`` leaves undetermined has none.
+        """
+        spans = map_texts(docs.sparkSession, self.locate_batch, SPANS, text_of(text))
+        return docs.withColumn("lang_spans", spans)
+
     def predict_batch(self, texts: pa.Array) -> pa.Array:
         """The ``PREDICTION`` of each text."""
-        has_letter = pc.match_substring_regex(texts, LETTER).to_numpy(zero_copy_only=False)
+        has_letter = _has_letter(texts)
         pooled = np.zeros((len(texts), len(self.languages)))
         if self.languages:
             pooled[has_letter] = self.pool(texts.filter(has_letter))
@@ -128,20 +138,28 @@ class LanguageModel:
         ]
         return pa.array(rows, PREDICTION)
 
+    def locate_batch(self, texts: pa.Array) -> pa.Array:
+        """The ``SPANS`` of each text. A segment's neighbours vote too, so one name starts none."""
+        spans, readable = [[] for _ in texts], np.flatnonzero(_has_letter(texts))
+        if not self.languages:
+            return pa.array(spans, SPANS)
+        content, lengths = flat_bytes(texts.take(readable))
+        owners, starts, sums = self._read_segments(content, lengths)
+        votes, in_one_text = sums.copy(), (owners[1:] == owners[:-1])[:, None]
+        votes[1:] += sums[:-1] * in_one_text
+        votes[:-1] += sums[1:] * in_one_text
+        winners = votes.argmax(axis=1)
+        firsts = np.flatnonzero(np.diff(owners * len(self.languages) + winners, prepend=-1))
+        chars = np.add.reduceat(content & 0xC0 != 0x80, starts[firsts], dtype=np.int64)
+        for first, count in zip(firsts[chars > 0], chars[chars > 0], strict=True):
+            of_text = spans[readable[owners[first]]]
+            start = of_text[-1][2] if of_text else 0
+            of_text.append((self.languages[winners[first]], start, start + count))
+        return pa.array(spans, SPANS)
+
     def pool(self, texts: pa.Array) -> np.ndarray:
         """The mean probability of each language over all bytes of each text."""
-        content, lengths = flat_bytes(texts)
-        segments = -(-lengths // self.segment_bytes)
-        owners = np.repeat(np.arange(len(texts)), segments)
-        numbers = concatenated_ranges(np.zeros_like(segments), segments)
-        starts = starts_of(lengths)[owners] + numbers * self.segment_bytes
-        ends = np.cumsum(lengths)[owners]
-        projected = self.gru.project(self.weights["bytes"])
-        sums = np.zeros((len(owners), len(self.languages)))
-        for first in range(0, len(owners), SEGMENTS_AT_ONCE):
-            some = slice(first, first + SEGMENTS_AT_ONCE)
-            codes = cut_sequences(content, starts[some], ends[some], self.segment_bytes)
-            sums[some] = self._label(self.gru.states(projected, codes), codes).sum(axis=1).T
+        owners, _, sums = self._read_segments(*flat_bytes(texts))
         totals = sum_by_row(owners, sums, len(texts))
         return totals / np.maximum(totals.sum(axis=1, keepdims=True), 0.5)
 
@@ -159,7 +177,26 @@ class LanguageModel:
             "output_bias": d_logits.sum(axis=(1, 2), keepdims=True),
         }
 
+    def _read_segments(self, content: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Each segment's text, its first byte, and its bytes' summed probabilities."""
+        segments = -(-lengths // self.segment_bytes)
+        owners = np.repeat(np.arange(len(lengths)), segments)
+        numbers = concatenated_ranges(np.zeros_like(segments), segments)
+        starts = starts_of(lengths)[owners] + numbers * self.segment_bytes
+        ends = np.cumsum(lengths)[owners]
+        projected = self.gru.project(self.weights["bytes"])
+        sums = np.zeros((len(owners), len(self.languages)))
+        for first in range(0, len(owners), SEGMENTS_AT_ONCE):
+            some = slice(first, first + SEGMENTS_AT_ONCE)
+            codes = cut_sequences(content, starts[some], ends[some], self.segment_bytes)
+            sums[some] = self._label(self.gru.states(projected, codes), codes).sum(axis=1).T
+        return owners, starts, sums
+
     def _label(self, states: np.ndarray, codes: np.ndarray) -> np.ndarray:
         """Probabilities by (language, position, sequence), and zeros for padding."""
         logits = np.tensordot(self.weights["output"], states, (0, 2)) + self.weights["output_bias"]
         return softmax(logits, axis=0) * (codes != PADDING)
+
+
+def _has_letter(texts: pa.Array) -> np.ndarray:
+    return pc.match_substring_regex(texts, LETTER).to_numpy(zero_copy_only=False)

@@ -57,6 +57,18 @@ def test_every_byte_of_a_very_long_text_counts(model):
     assert pooled.sum() == pytest.approx(1)
 
 
+def test_the_languages_of_a_mixed_text_are_located(spark, model):
+    parts = [prose(seed, 200, lang) + " " for seed, lang in enumerate(["жи", "ka", "öz"])]
+    rows = [(1, None), (2, "".join(parts)), (3, "12 !?"), (4, parts[2]), (5, "жира")]
+    located = model.locate(documents(spark, rows).coalesce(1)).collect()
+    null, mixed, digits, plain, short = ([*map(tuple, row.lang_spans)] for row in located)
+    languages, starts, ends = zip(*mixed, strict=True)
+    assert languages == ("жи", "ka", "öz") and (*starts, len("".join(parts))) == (0, *ends)
+    assert ends == pytest.approx(np.cumsum([len(part) for part in parts]), abs=QUICK.segment_bytes)
+    assert (null, digits, plain, short) == ([], [], [("öz", 0, len(parts[2]))], [("жи", 0, 4)])
+    assert model.locate_batch(pa.array(["", "1"])).to_pylist() == [[], []]
+
+
 def test_texts_without_letters_are_undetermined(spark, model):
     rows = [(1, None), (2, ""), (3, "12 ² !? €"), (None, "жира"), (None, "жира")]
     predicted = model.predict(corpus.with_clashing_columns(documents(spark, rows)))
