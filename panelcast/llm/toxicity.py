@@ -129,16 +129,38 @@ class ToxicityModel:
         """The rows that score below the threshold, unchanged."""
         return docs.where(self._score(docs, text) < threshold)
 
+    def explain(self, docs: DataFrame, text: str = "text") -> DataFrame:
+        """Add ``worst_window``, so that a rejection can be checked without reading the whole text.
+
+        It holds the words of the window that scores highest, in lower case and without
+        punctuation. It is null for a text without words, and if there is no network.
+        """
+        worst = map_texts(docs.sparkSession, self.explain_batch, pa.string(), text_of(text))
+        return docs.withColumn("worst_window", worst)
+
     def score_batch(self, texts: pa.Array) -> pa.Array:
         """The score of each text."""
         words = plain_words(texts)
         scores = sigmoid(self._logits(words)) if self.network else self.toxic_share
         return pa.array(np.where(words.counts > 0, scores, 0), pa.float64())
 
-    def _logits(self, words: Words) -> np.ndarray:
+    def explain_batch(self, texts: pa.Array) -> pa.Array:
+        """The worst window of each text."""
+        words, passages = plain_words(texts), [None] * len(texts)
+        if self.network:
+            worst = self.network.worst_window(self._inputs(words), words.codes, words.counts)
+            for owner, start, end in zip(*worst, strict=True):
+                window = words.vocabulary.take(words.codes[start:end])
+                passages[owner] = " ".join(window.to_pylist())
+        return pa.array(passages, pa.string())
+
+    def _inputs(self, words: Words) -> WordInputs:
         spellings = Spellings(words.vocabulary)
-        inputs = WordInputs.of(spellings, [self.evidence.of(spellings)])
-        return self.network.logits(inputs, words.codes, words.counts) + log_odds(self.toxic_share)
+        return WordInputs.of(spellings, [self.evidence.of(spellings)])
+
+    def _logits(self, words: Words) -> np.ndarray:
+        balanced = self.network.logits(self._inputs(words), words.codes, words.counts)
+        return balanced + log_odds(self.toxic_share)
 
     def _score(self, docs: DataFrame, text: str) -> Column:
         return map_texts(docs.sparkSession, self.score_batch, pa.float64(), text_of(text))
@@ -198,6 +220,14 @@ class AttentionNetwork:
         owners, _, _, scores = self._worst_windows(self._embed(inputs), codes, counts)
         return SHARPNESS * _log_summed_odds(owners, scores, len(counts))
 
+    def worst_window(
+        self, inputs: WordInputs, codes: np.ndarray, counts: np.ndarray
+    ) -> tuple[np.ndarray, ...]:
+        """The texts that have words, and where the worst window of each starts and ends."""
+        owners, starts, ends, _ = self._worst_windows(self._embed(inputs), codes, counts)
+        texts, firsts = np.unique(owners, return_index=True)
+        return texts, starts[firsts], ends[firsts]
+
     def loss_and_gradients(
         self, inputs: WordInputs, codes: np.ndarray, counts: np.ndarray, labels: np.ndarray
     ) -> tuple[float, Weights]:

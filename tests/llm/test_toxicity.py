@@ -97,3 +97,12 @@ def test_the_sample_is_bounded_and_the_same_however_the_rows_are_stored(spark):
     assert corpus.bag(first.rows, "label") == {(0,): 20, (1,): 20}
     assert corpus.bag(first.rows, "label", "text") == corpus.bag(second.rows, "label", "text")
     assert first.share == 0.2
+
+
+def test_the_worst_window_shows_why_a_text_was_rejected(spark, model):
+    insults = " ".join(corpus.INSULTS)
+    text = f"{prose(1, 3000)} {insults.upper()}! {prose(2, 3000)}"
+    docs = documents(spark, [(1, None), (2, text), (3, "?!"), (4, "Kari, tomu.")]).coalesce(1)
+    null, toxic, wordless, short = (row.worst_window for row in model.explain(docs).collect())
+    assert set(corpus.INSULTS) & set(toxic.split()) and len(toxic.split()) <= 32
+    assert (null, wordless, short) == (None, None, "kari tomu")
