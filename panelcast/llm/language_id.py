@@ -76,7 +76,11 @@ class LanguageIdentifier:
         return self.train(table["excerpt"].combine_chunks(), table["label"].to_pylist())
 
     def train(self, texts: pa.Array, labels: Sequence[str]) -> LanguageModel:
-        """Train on texts in memory, with random segments of every language equally often."""
+        """Train on random segments of texts in memory.
+
+        A language is drawn by the square root of its bytes. A rare one is then still learned, but
+        a few stray labels cannot claim half of the language that their texts are really in.
+        """
         random = np.random.default_rng(self.seed)
         languages, targets = np.unique(np.array(labels, object), return_inverse=True)
         model = LanguageModel(languages.tolist(), self, random)
@@ -84,7 +88,8 @@ class LanguageIdentifier:
             return model
         content, lengths = flat_bytes(texts)
         starts = starts_of(lengths)
-        chances = lengths / np.bincount(targets, lengths)[targets] / len(languages)
+        chances = lengths / np.sqrt(np.bincount(targets, lengths))[targets]
+        chances /= chances.sum()
         optimiser = Adam(model.weights, self.learning_rate, self.steps)
         for chosen in random.choice(len(texts), (self.steps, self.batch_size), p=chances):
             skipped = random.integers(np.maximum(lengths[chosen] - self.segment_bytes, 0) + 1)

@@ -49,6 +49,16 @@ def test_unseen_texts_get_their_language(spark, model):
     assert all(row.lang_pred == row.lang and 0.8 < row.score <= 1 for row in rows)
 
 
+def test_a_rare_language_is_learned_but_a_stray_label_claims_no_texts():
+    counts = {("ka", "ka"): 300, ("ka", "KA"): 6, ("öz", "öz"): 6}
+    rows = [kind for kind, count in counts.items() for _ in range(count)]
+    texts = pa.array([prose(seed, 30, lang) for seed, (lang, _) in enumerate(rows)])
+    fitted = QUICK.train(texts, [label for _, label in rows])
+    for lang in ("ka", "öz"):
+        unseen = pa.array([prose(seed, 30, lang) for seed in range(1000, 1200)])
+        assert set(fitted.predict_batch(unseen).field("lang_pred").to_pylist()) == {lang}
+
+
 def test_every_byte_of_a_very_long_text_counts(model):
     start, rest = prose(1, 20_000, "ka"), prose(2, 30_000, "жи")
     (pooled,) = model.pool(pa.array([f"{start} {rest}"]))
