@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Container
+from collections.abc import Container, Iterable
 from functools import lru_cache
 
 from panelcast.llm.markup import HEADINGS, Block, Element, Page
@@ -19,6 +19,12 @@ FURNITURE_WORDS = frozenset(
     newsletter subscribe signup login ad ads advert adverts advertisement advertising promo sponsor
     sponsored comment comments replies""".split()
 )
+# The marks of furniture that layouts also put on an element around the whole page.
+LAYOUT_MARKS = frozenset({"form", "sidebar", "widget"})
+# Names that tell what an element has, and what an article is about, but not what either is.
+MODIFIER = re.compile(r"(?<![\w-])(?:has|no|with|without)-[\w-]*")
+TOPIC = re.compile(r"(?<![\w-])(?:category|tag)-[\w-]*")
+MAIN_ROLE = re.compile(r"""(?<![\w-])role\s*=\s*["']?main\b""", re.IGNORECASE)
 NAMING_ATTRIBUTE = re.compile(
     r"""(?<![\w-])(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE
 )
@@ -31,23 +37,20 @@ class PageRoles:
     """A page's ``furniture`` and the elements of its ``article``, which may both be empty.
 
     The article is what lies in ``article`` elements, or else in ``main``. Forms and names such as
-    ``has-sidebar`` also wrap whole pages, so they do not count for an element that holds ``main``
-    or the headline of an article.
+    ``sidebar-layout`` also wrap whole pages. So they do not count for an element that holds
+    ``main``, the headline of an article, or all headlines and articles and most of the text.
     """
 
     def __init__(self, page: Page) -> None:
         self._page = page
         in_article = _with_descendants(page, {e for e in page.elements if e.tag == "article"})
-        mains = {e for e in page.elements if e.tag == "main" or 'role="main"' in e.attributes}
+        mains = {e for e in page.elements if e.tag == "main" or MAIN_ROLE.search(e.attributes)}
         in_main = _with_descendants(page, mains)
+        marks = {e: _furniture_marks(e.tag, e.attributes, e in in_article) for e in page.elements}
+        named = {element for element in page.elements if marks[element]}
         wrappers = _with_ancestors(mains | {e for e in in_article if e.tag == "h1"})
-        marked = {
-            element
-            for element in page.elements
-            if element.tag in FURNITURE_TAGS
-            or element not in wrappers
-            and _marks_furniture(element.tag, element.attributes, element in in_article)
-        }
+        wrappers |= _around_whole_page(page, {e for e in named if marks[e] <= LAYOUT_MARKS})
+        marked = named - wrappers | {e for e in page.elements if e.tag in FURNITURE_TAGS}
         self._in_article = in_article
         self.furniture = _with_descendants(page, marked)
         with_text = {block.element for block in page.blocks} - self.furniture
@@ -78,8 +81,7 @@ class PageRoles:
         for block in blocks:
             sizes[block.element] += len(block.text) * (block.element.tag != "h1")
         headlined = _with_ancestors({element for element in sizes if element.tag == "h1"})
-        for element in reversed(elements):
-            sizes[element.parent] += sizes[element]
+        sizes = _subtree_totals(self._page, sizes.items())
         kinds = Counter((e.parent, e.tag, e.attributes) for e in elements if sizes[e])
         containers = (
             element
@@ -96,12 +98,37 @@ def _is_menu_entry(block: Block) -> bool:
 
 
 @lru_cache(maxsize=4096)
-def _marks_furniture(tag: str, attributes: str, in_article: bool) -> bool:
-    names = " ".join(NAMING_ATTRIBUTE.findall(attributes))
+def _furniture_marks(tag: str, attributes: str, in_article: bool) -> frozenset[str]:
+    """All that speaks for an element being furniture."""
+    names = MODIFIER.sub("", " ".join(NAMING_ATTRIBUTE.findall(attributes)))
+    if tag == "article":
+        names = TOPIC.sub("", names)
     words = {word.lower() for word in NAME_WORD.findall(names)}
-    is_page_header = not in_article and (tag == "header" or "header" in words)
-    is_named = not words.isdisjoint(FURNITURE_WORDS) and not (in_article and tag in HEADINGS)
-    return tag == "form" or is_page_header or is_named or _is_hidden(attributes)
+    marks = dict.fromkeys(words & FURNITURE_WORDS, not (in_article and tag in HEADINGS)) | {
+        "form": tag == "form",
+        "header": not in_article and (tag == "header" or "header" in words),
+        "hidden": _is_hidden(attributes),
+    }
+    return frozenset(mark for mark, applies in marks.items() if applies)
+
+
+def _around_whole_page(page: Page, candidates: set[Element]) -> set[Element]:
+    """The candidates that hold all headlines and articles, if there are any, and most text."""
+    if not candidates:
+        return set()
+    anchors = _subtree_totals(page, ((e, e.tag in ("h1", "article")) for e in page.elements))
+    sizes = _subtree_totals(page, ((block.element, len(block.text)) for block in page.blocks))
+    body = page.elements[0]
+    return {e for e in candidates if anchors[e] == anchors[body] > 0 and 2 * sizes[e] > sizes[body]}
+
+
+def _subtree_totals(page: Page, amounts: Iterable[tuple[Element, int]]) -> Counter[Element]:
+    totals = Counter()
+    for element, amount in amounts:
+        totals[element] += amount
+    for element in reversed(page.elements):
+        totals[element.parent] += totals[element]
+    return totals
 
 
 def _is_hidden(attributes: str) -> bool:

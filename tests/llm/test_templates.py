@@ -52,6 +52,14 @@ def unnamed_page(number):
         ("out<article><header><h1>T</h1></header>in<div class=comments>c</div></article>", "T\nin"),
         ("<main>text<section id=comments><article>c</article></section></main>out", "text"),
         ("<form><div class=has-sidebar><article><h1>T</h1>text</article>x</div></form>", "T\ntext"),
+        ("<form><div class=menu>m</div><div><h1>T</h1>text</div></form>", "T\ntext"),
+        ("<div class=sidebar-wrap><h1>T</h1>text<div class=sidebar>s</div></div>", "T\ntext"),
+        ("<div class=widget><article><h2>T</h2>text</article></div>", "T\ntext"),
+        ("<div class='page no-ads'><article class='tag-social'>text</article></div>", "text"),
+        ("<h1>T</h1>text<div class=sidebar><article>a much longer teaser</article>", "T\ntext"),
+        ("<div class=header><h1>Site</h1>its motto</div>", ""),
+        ("<div id=comments><article>only a comment</article></div>", ""),
+        ("<div role='main'>text</div><div>other</div>", "text"),
         ("<p>cut off <a href='x", "cut off"),
     ],
 )
