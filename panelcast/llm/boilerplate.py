@@ -30,7 +30,8 @@ class CrossSiteLines:
     Each line's sketch has ``2 ** sketch_bits`` registers.
 
     A text that many sites have copied whole has only widespread lines. With ``keep_one_copy`` its
-    copy with the smallest id is left as it is, so that it does not vanish from the corpus.
+    copy with the smallest id is left as it is, so that it does not vanish from the corpus. Null
+    ids come last, and copies that tie for the smallest id all stay.
     """
 
     min_sites: int = 10

@@ -72,8 +72,9 @@ class SimHash:
     def deduplicate(self, docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
         """Keep exactly one row of each group, with all its columns: that with the smallest id.
 
-        Null ids come last, and a hash of the text decides between equal ids. The texts are
-        shuffled once, after each task has dropped the rows that it holds twice.
+        Null ids come last, and a hash of the text decides between equal ids. Of rows that agree in
+        both, any one stays. The texts are shuffled once, after each task has dropped the rows that
+        it holds twice.
         """
         key = spare_name(docs, "row")
         rank = F.struct(
