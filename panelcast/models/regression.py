@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from panelcast.errors import FeatureMismatchError, InputError
 from panelcast.functions.statistics import mean_square
+from panelcast.models.boosting import boost, can_boost
 from panelcast.models.layout import FeatureLayout
 from panelcast.models.training_data import TrainingMatrix
 from panelcast.settings import Settings
@@ -68,7 +69,9 @@ class SalesModel:
         """Fit any MLlib regressor to all rows, those with missing features too."""
         if matrix.rows.isEmpty():
             raise InputError("there are no rows to train on")
-        return cls(matrix.layout, regressor.copy().fit(matrix.rows), matrix.tasks)
+        own = regressor.copy()
+        fitted = boost(own, matrix) if can_boost(own) else own.fit(matrix.rows)
+        return cls(matrix.layout, fitted, matrix.tasks)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> SalesModel:

@@ -12,6 +12,7 @@ import io
 import json
 import posixpath
 import tempfile
+import threading
 import uuid
 import zipfile
 from collections.abc import Callable, Iterator
@@ -25,6 +26,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_ROOT = "spark.panelcast.output.dir"
+_SHIPPING = threading.Lock()
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
@@ -178,11 +180,25 @@ def _store(rows: DataFrame, owner: Scratch | None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession) -> Iterator[str]:
+    """Yield a new path in the shared folder, which is removed when the block ends."""
+    path = f"{shared_folder(spark)}/panelcast/scratch-{uuid.uuid4().hex}"
+    with Scratch() as scratch:
+        scratch.tables.append(_locate(spark, path))
+        yield path
+
+
 def ship_package(spark: SparkSession) -> None:
     """Let the executors import this package, for tasks that call its Python code.
 
     Nothing is done if it came from an archive, as with ``--py-files``, or was shipped before.
     """
+    with _SHIPPING:
+        _ship_once(spark)
+
+
+def _ship_once(spark: SparkSession) -> None:
     package, context = Path(__file__).parents[1], spark.sparkContext
     name = f"{package.name}-{context.applicationId}.zip"
     if not package.is_dir() or any(path.endswith(name) for path in context.listFiles):
