@@ -7,7 +7,7 @@ from unittest.mock import patch
 import pytest
 
 from panelcast import Settings
-from panelcast.plans import training
+from panelcast.plans import evaluation, training
 from panelcast.sources import csv_files, files
 from panelcast.sources.schemas import FORECAST_INPUTS
 from tests import chain
@@ -16,6 +16,7 @@ from tests.test_boosting import without_wide_fit
 BRIEF = Settings(trees=1, max_depth=2, folds=1, horizon_days=2)
 MATRICES = {
     training.grid_search: 1,
+    evaluation.model_backtest: 2,
 }
 
 
