@@ -17,6 +17,7 @@ BRIEF = Settings(trees=1, max_depth=2, folds=1, horizon_days=2)
 MATRICES = {
     training.grid_search: 1,
     evaluation.model_backtest: 2,
+    evaluation.holdout_score: 2,
 }
 
 
