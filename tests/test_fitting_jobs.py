@@ -18,6 +18,7 @@ MATRICES = {
     training.grid_search: 1,
     evaluation.model_backtest: 2,
     evaluation.holdout_score: 2,
+    training.train_and_save_model: 1,
 }
 
 
