@@ -7,7 +7,7 @@ from unittest.mock import patch
 import pytest
 
 from panelcast import Settings
-from panelcast.plans import evaluation, training
+from panelcast.plans import evaluation, submission, training
 from panelcast.sources import csv_files, files
 from panelcast.sources.schemas import FORECAST_INPUTS
 from tests import chain
@@ -19,6 +19,7 @@ MATRICES = {
     evaluation.model_backtest: 2,
     evaluation.holdout_score: 2,
     training.train_and_save_model: 1,
+    submission.tune_to_submission: 1,
 }
 
 
