@@ -20,6 +20,7 @@ MATRICES = {
     evaluation.holdout_score: 2,
     training.train_and_save_model: 1,
     submission.tune_to_submission: 1,
+    submission.csv_to_submission: 1,
 }
 
 
