@@ -7,7 +7,7 @@ from unittest.mock import patch
 import pytest
 
 from panelcast import Settings
-from panelcast.plans import evaluation, submission, training
+from panelcast.plans import evaluation, forecasting, submission, training
 from panelcast.sources import csv_files, files
 from panelcast.sources.schemas import FORECAST_INPUTS
 from tests import chain
@@ -21,6 +21,7 @@ MATRICES = {
     training.train_and_save_model: 1,
     submission.tune_to_submission: 1,
     submission.csv_to_submission: 1,
+    forecasting.forecast_error_bands: 1,
 }
 
 
