@@ -22,6 +22,7 @@ MATRICES = {
     submission.tune_to_submission: 1,
     submission.csv_to_submission: 1,
     forecasting.forecast_error_bands: 1,
+    submission.forecast_from_own_columns: 1,
 }
 
 
