@@ -69,9 +69,7 @@ class SalesModel:
         """Fit any MLlib regressor to all rows, those with missing features too."""
         if matrix.rows.isEmpty():
             raise InputError("there are no rows to train on")
-        own = regressor.copy()
-        fitted = boost(own, matrix) if can_boost(own) else own.fit(matrix.rows)
-        return cls(matrix.layout, fitted, matrix.tasks)
+        return cls(matrix.layout, _fit(regressor.copy(), matrix), matrix.tasks)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> SalesModel:
@@ -97,3 +95,15 @@ class SalesModel:
         """The mean squared error on the rows of a matrix."""
         error = F.col("prediction") - F.col("label")
         return self.regressor.transform(matrix.rows).agg(mean_square(error)).first()[0]
+
+
+def _fit(regressor: Estimator, matrix: TrainingMatrix) -> Model:
+    if can_boost(regressor):
+        return boost(regressor, matrix)
+    is_tree = type(regressor) is DecisionTreeRegressor and not regressor.isSet("weightCol")
+    if is_tree and regressor.getMaxDepth() == 0:
+        # A lone leaf is the mean label, for which MLlib would bin and cache every feature.
+        label, features = regressor.getLabelCol(), regressor.getFeaturesCol()
+        mean = matrix.rows.agg(F.avg(label)).first()[0]
+        return regressor.fit(matrix.rows.select(features, F.lit(mean).alias(label)).limit(1))
+    return regressor.fit(matrix.rows)

@@ -5,13 +5,16 @@ from __future__ import annotations
 from unittest.mock import patch
 
 import pytest
+from pyspark.ml.regression import DecisionTreeRegressor
+from pyspark.sql import functions as F
 
 from panelcast import Settings
+from panelcast.models.regression import SalesModel, regressor_of_kind
 from panelcast.plans import evaluation, forecasting, submission, training
 from panelcast.sources import csv_files, files
 from panelcast.sources.schemas import FORECAST_INPUTS
 from tests import chain
-from tests.test_boosting import without_wide_fit
+from tests.test_boosting import random_matrix, without_wide_fit
 
 BRIEF = Settings(trees=1, max_depth=2, folds=1, horizon_days=2)
 MATRICES = {
@@ -23,6 +26,7 @@ MATRICES = {
     submission.csv_to_submission: 1,
     forecasting.forecast_error_bands: 1,
     submission.forecast_from_own_columns: 1,
+    forecasting.forecast_with_chosen_model: 1,
 }
 
 
@@ -41,3 +45,11 @@ def test_trees_grow_from_binned_rows_of_as_few_matrices_as_possible(spark, folde
     with without_wide_fit(), patch.object(files, "checkpoint", wraps=files.checkpoint) as stored:
         assert not job(spark, folder, settings=BRIEF).isEmpty()
     assert stored.call_count == MATRICES[job]
+
+
+def test_the_constant_model_is_fitted_to_the_mean_alone(spark):
+    matrix, fit = random_matrix(spark, 500, 3), DecisionTreeRegressor._fit
+    with patch.object(DecisionTreeRegressor, "_fit", autospec=True, side_effect=fit) as fitting:
+        model = SalesModel.fit(regressor_of_kind("constant", BRIEF), matrix)
+    assert fitting.call_args.args[1].count() == 1
+    assert model.mse(matrix) == pytest.approx(matrix.rows.agg(F.var_pop("label")).first()[0], 1e-12)
