@@ -27,6 +27,7 @@ MATRICES = {
     forecasting.forecast_error_bands: 1,
     submission.forecast_from_own_columns: 1,
     forecasting.forecast_with_chosen_model: 1,
+    evaluation.boosting_curve: 1,
 }
 
 
