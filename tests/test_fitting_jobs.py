@@ -28,6 +28,7 @@ MATRICES = {
     submission.forecast_from_own_columns: 1,
     forecasting.forecast_with_chosen_model: 1,
     evaluation.boosting_curve: 1,
+    forecasting.forecast_horizon: 1,
 }
 
 
