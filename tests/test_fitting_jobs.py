@@ -29,6 +29,7 @@ MATRICES = {
     forecasting.forecast_with_chosen_model: 1,
     evaluation.boosting_curve: 1,
     forecasting.forecast_horizon: 1,
+    forecasting.recursive_forecast: 1,
 }
 
 
