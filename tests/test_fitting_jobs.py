@@ -13,6 +13,7 @@ from panelcast.models.regression import SalesModel, regressor_of_kind
 from panelcast.plans import evaluation, forecasting, submission, training
 from panelcast.sources import csv_files, files
 from panelcast.sources.schemas import FORECAST_INPUTS
+from panelcast.streaming import serving
 from tests import chain
 from tests.test_boosting import random_matrix, without_wide_fit
 
@@ -30,6 +31,7 @@ MATRICES = {
     evaluation.boosting_curve: 1,
     forecasting.forecast_horizon: 1,
     forecasting.recursive_forecast: 1,
+    serving.stream_score_requests: 1,
 }
 
 
