@@ -32,6 +32,7 @@ MATRICES = {
     forecasting.forecast_horizon: 1,
     forecasting.recursive_forecast: 1,
     serving.stream_score_requests: 1,
+    forecasting.reforecast_after_updates: 1,
 }
 
 
