@@ -33,6 +33,7 @@ MATRICES = {
     forecasting.recursive_forecast: 1,
     serving.stream_score_requests: 1,
     forecasting.reforecast_after_updates: 1,
+    evaluation.batch_score_history: 1,
 }
 
 
