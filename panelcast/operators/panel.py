@@ -1,8 +1,9 @@
 """From raw reports to a panel: one row per series and day.
 
 Raw reports can pile up without limit on one series or even one day. They are reduced by an
-aggregation, which combines them inside each partition first. After it no series has more rows
-than the calendar has days, which makes windows and functions over a whole series safe.
+aggregation by series and day, which keeps one entry however many reports a day has. After it no
+series has more rows than the calendar has days, which makes windows and functions over a whole
+series safe.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from panelcast.functions.values import column
+from panelcast.operators.sizing import deal_out_if_large
 
 SERIES = ("store_nbr", "family")
 PANEL_KEY = (*SERIES, "date")
@@ -61,13 +63,13 @@ def latest_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> D
 
 def to_panel(reports: DataFrame) -> DataFrame:
     """The report with the highest id of each series and day. Rows without a series are left out."""
-    return latest_rows(reports.where(names_a_series()), PANEL_KEY, ["id"])
+    return latest_rows(_series_reports(reports), PANEL_KEY, ["id"])
 
 
 def to_audited_panel(reports: DataFrame) -> DataFrame:
     """The panel, with how many rows and ids each figure had and whether their sales differed."""
     figures = ("id", "sales", "promo_lines")
-    versions = reports.where(names_a_series()).groupBy(*PANEL_KEY, *figures).count()
+    versions = _series_reports(reports).groupBy(*PANEL_KEY, *figures).count()
     return versions.groupBy(*PANEL_KEY).agg(
         *(F.max_by(name, "id").alias(name) for name in figures),
         F.sum("count").alias("raw_rows"),
@@ -79,3 +81,7 @@ def to_audited_panel(reports: DataFrame) -> DataFrame:
 def panel_keys(reports: DataFrame) -> DataFrame:
     """The series and days that have a report, for jobs that need none of the figures."""
     return reports.where(names_a_series()).select(*PANEL_KEY).distinct()
+
+
+def _series_reports(reports: DataFrame) -> DataFrame:
+    return deal_out_if_large(reports.where(names_a_series()), PANEL_KEY)

@@ -1,10 +1,18 @@
-"""Decisions that depend on how large a table is, taken from Spark's estimate without a job."""
+"""Decisions that depend on how large a table is, mostly taken from Spark's estimate."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+LARGE_BYTES = 32 << 20
+ROWS_PER_TASK = 300_000
+SAMPLE_SHARE = 0.001
+# Up to so many partitions, Spark writes a shuffle without buffering its rows.
+UNBUFFERED_TASKS = 200
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -32,5 +40,23 @@ def spread_if_small(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if is_small else rows
 
 
+def deal_out_if_large(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Shuffle a large table by keys that hardly repeat, ahead of an aggregation by these keys.
+
+    Otherwise each scan task first builds a hash table of its whole split, which is some twenty
+    times the size of the files, merges next to nothing and spills. That merging is kept for a
+    small table, and where a sample shows a key with more than one task's share of the rows.
+    """
+    if rows.isStreaming or estimated_bytes(rows) < LARGE_BYTES:
+        return rows
+    per_key = rows.select(*keys).sample(SAMPLE_SHARE, seed=0).groupBy(*keys).count()
+    sampled, hottest = per_key.agg(F.sum("count"), F.max("count")).first()
+    wanted = int((sampled or 0) / SAMPLE_SHARE / ROWS_PER_TASK)
+    tasks = min(wanted, max(shuffle_tasks(rows), UNBUFFERED_TASKS))
+    if wanted <= rows.sparkSession.sparkContext.defaultParallelism or hottest * tasks > sampled:
+        return rows
+    return rows.repartition(tasks, *keys)
+
+
 def _sql_options(rows: DataFrame) -> Any:
     return rows.sparkSession._jsparkSession.sessionState().conf()
