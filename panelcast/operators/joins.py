@@ -72,6 +72,24 @@ def narrow_to(facts: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame
     return facts.select("*", slot).join(used, "_slot", "left_semi").drop("_slot")
 
 
+def match_within(
+    facts: DataFrame, keys: DataFrame, on: Sequence[str], groups: Sequence[str], found: bool = True
+) -> DataFrame:
+    """The facts whose key is among ``keys``, or those whose key is not ``found`` there.
+
+    Only ``groups``, a part of the key, is joined on, so facts that are dealt out by it stay where
+    they are. The rest of the key travels as one list per group and so must have few values within
+    one, like the days of a series. Nulls never match.
+    """
+    rest = [name for name in on if name not in groups]
+    if not rest:
+        return facts.join(keys, list(on), "left_semi" if found else "left_anti")
+    value = F.struct(*rest) if len(rest) > 1 else F.col(rest[0])
+    lists = keys.select(*on).dropna().groupBy(*groups).agg(F.collect_set(value).alias("_listed"))
+    is_listed = F.coalesce(F.array_contains("_listed", value), F.lit(False))
+    return _join(facts, lists, groups, "left").where(is_listed == found).drop("_listed")
+
+
 def flag_matches(facts: DataFrame, keys: DataFrame, name: str) -> DataFrame:
     """Add a boolean that tells whether a fact's key is among ``keys``, which has no repeats."""
     marked = join_lookup(facts, keys.withColumn(name, F.lit(True)), keys.columns, "left")

@@ -16,8 +16,8 @@ from panelcast.operators import apply
 from panelcast.operators.columns import drop_columns, move_to_end
 from panelcast.operators.enrichment import STORE_CATEGORIES, add_calendar_parts, saved_vocabulary
 from panelcast.operators.holidays import add_holiday_flag
-from panelcast.operators.joins import attach
-from panelcast.operators.panel import PANEL_KEY, to_panel
+from panelcast.operators.joins import attach, match_within
+from panelcast.operators.panel import PANEL_KEY, SERIES, to_panel
 from panelcast.operators.scaling import MinMaxScale
 from panelcast.operators.snapshots import carry_snapshot
 from panelcast.operators.stores import add_store_attributes, of_known_stores
@@ -67,7 +67,8 @@ def attach_time_features(
 ) -> DataFrame:
     """Show each incoming correction (``_x``) beside the figure (``_y``) and features it changes."""
     updates = Inputs(spark, data_dir).updates
-    return attach(updates, time_features(spark, data_dir, settings), PANEL_KEY)
+    corrected = match_within(time_features(spark, data_dir, settings), updates, PANEL_KEY, SERIES)
+    return attach(updates, corrected, PANEL_KEY)
 
 
 def frozen_horizon_features(

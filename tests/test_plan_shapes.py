@@ -140,3 +140,9 @@ def test_the_exploration_reads_the_history_three_times(spark, long_dir):
     with patch.object(Inputs, "history", history.mapInArrow(count_rows, history.schema)):
         exploration_report(spark, long_dir).collect()
     assert rows_read.value == 3 * history.count()
+
+
+def test_only_corrected_rows_move_to_meet_their_corrections(spark, long_dir, without_broadcasts):
+    alone = shuffled_records(features.time_features(spark, long_dir))
+    attached = features.attach_time_features(spark, long_dir)
+    assert shuffled_records(attached) < alone + 10 and attached.count() == 2
