@@ -16,6 +16,7 @@ from panelcast.operators.snapshots import snapshot
 from panelcast.operators.windows import TimeFeatures
 from panelcast.plans import enrichment, features, panels, patterns, profiling, validation
 from panelcast.plans.exploration import exploration_report
+from panelcast.sources import files
 from panelcast.sources.keyed_table import KeyedTable
 from panelcast.sources.tables import Inputs
 from tests import chain
@@ -146,3 +147,17 @@ def test_only_corrected_rows_move_to_meet_their_corrections(spark, long_dir, wit
     alone = shuffled_records(features.time_features(spark, long_dir))
     attached = features.attach_time_features(spark, long_dir)
     assert shuffled_records(attached) < alone + 10 and attached.count() == 2
+
+
+def test_a_refresh_moves_only_the_rows_around_an_update(spark, tmp_path, without_broadcasts):
+    sent = chain.messy_tables()["sales_updates"][0][-1]
+    folder = chain.write_tables(
+        tmp_path / "in",
+        sales_history=[(n, day, 1, "A", 1.0, 0) for n, day in enumerate(DAYS)],
+        sales_updates=[(n, DAYS[n], 1, "A", 29.0, 0, sent) for n in (100, 900)],
+    )
+    for _ in range(2):
+        with patch.object(files, "materialize", wraps=files.materialize) as stored:
+            reached = panels.refresh_time_features(spark, folder, f"{tmp_path}/out")
+        assert [row.rolling_mean_28_days for row in reached.collect()] == [2.0] * 56
+        assert shuffled_records(stored.call_args.args[0]) < 250
