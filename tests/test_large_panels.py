@@ -42,3 +42,9 @@ def test_reports_that_pile_up_on_one_day_are_still_merged_before_they_move(spark
     key = {"store_nbr": store, "family": F.lit("A"), "date": F.lit("2017-01-01").cast("date")}
     panel = to_panel(spark.range(1000).withColumns(key))
     assert DEALT_OUT not in plan_of(panel) and panel.count() == 500
+
+
+def test_the_audit_of_a_large_history_takes_one_shuffle(spark, messy_dir, as_if_large):
+    assert shuffle_keys(to_audited_panel(Inputs(spark, messy_dir).history)) == [list(PANEL_KEY)]
+    expected = run_sql(panels_sql.CLEAN_PANEL, messy_dir)
+    assert_same_rows(panels.clean_panel(spark, messy_dir), expected)
