@@ -10,12 +10,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from panelcast.functions.values import column
-from panelcast.operators.sizing import deal_out_if_large
+from panelcast.operators.sizing import deal_out_if_large, reduce_in_groups
 
 SERIES = ("store_nbr", "family")
 PANEL_KEY = (*SERIES, "date")
@@ -63,13 +64,15 @@ def latest_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> D
 
 def to_panel(reports: DataFrame) -> DataFrame:
     """The report with the highest id of each series and day. Rows without a series are left out."""
-    return latest_rows(_series_reports(reports), PANEL_KEY, ["id"])
+    latest = partial(latest_rows, keys=PANEL_KEY, order=["id"])
+    return reduce_in_groups(reports.where(names_a_series()), PANEL_KEY, SERIES, latest)
 
 
 def to_audited_panel(reports: DataFrame) -> DataFrame:
     """The panel, with how many rows and ids each figure had and whether their sales differed."""
     figures = ("id", "sales", "promo_lines")
-    versions = _series_reports(reports).groupBy(*PANEL_KEY, *figures).count()
+    dealt = deal_out_if_large(reports.where(names_a_series()), PANEL_KEY)
+    versions = dealt.groupBy(*PANEL_KEY, *figures).count()
     return versions.groupBy(*PANEL_KEY).agg(
         *(F.max_by(name, "id").alias(name) for name in figures),
         F.sum("count").alias("raw_rows"),
@@ -81,7 +84,3 @@ def to_audited_panel(reports: DataFrame) -> DataFrame:
 def panel_keys(reports: DataFrame) -> DataFrame:
     """The series and days that have a report, for jobs that need none of the figures."""
     return reports.where(names_a_series()).select(*PANEL_KEY).distinct()
-
-
-def _series_reports(reports: DataFrame) -> DataFrame:
-    return deal_out_if_large(reports.where(names_a_series()), PANEL_KEY)

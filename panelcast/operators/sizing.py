@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 LARGE_BYTES = 32 << 20
 ROWS_PER_TASK = 300_000
+MAX_ROWS_PER_TASK = 4_000_000
 SAMPLE_SHARE = 0.001
 # Up to so many partitions, Spark writes a shuffle without buffering its rows.
 UNBUFFERED_TASKS = 200
@@ -47,15 +48,48 @@ def deal_out_if_large(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     times the size of the files, merges next to nothing and spills. That merging is kept for a
     small table, and where a sample shows a key with more than one task's share of the rows.
     """
+    tasks, _ = _tasks_and_sampled_rows(rows, keys)
+    return rows.repartition(tasks, *keys) if tasks else rows
+
+
+def reduce_in_groups(
+    rows: DataFrame,
+    keys: Sequence[str],
+    groups: Sequence[str],
+    reduce: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """Reduce rows to one per key, keeping each of the ``groups`` of a large table in one task.
+
+    This is ``deal_out_if_large`` by a part of the keys, so that windows over the groups run in
+    the same bounded tasks, without a shuffle of their own. Groups that would fill over half a
+    task are reduced by all tasks before they move, so ``reduce`` must accept its own result.
+    """
+    tasks, sampled = _tasks_and_sampled_rows(rows, keys)
+    if not tasks:
+        return reduce(rows)
+    group = F.xxhash64(*groups)
+    crowded = _sampled_sizes(rows, groups).where(F.col("count") * 2 * tasks > sampled)
+    if hashes := [found for (found,) in crowded.select(group).collect()]:
+        is_crowded = group.isin(hashes)
+        rows = rows.where(~is_crowded).unionByName(reduce(rows.where(is_crowded)))
+    return reduce(rows.repartition(tasks, *groups))
+
+
+def _tasks_and_sampled_rows(rows: DataFrame, keys: Sequence[str]) -> tuple[int, int]:
+    """Among how many tasks to deal the rows out, 0 for not at all, and the size of their sample."""
     if rows.isStreaming or estimated_bytes(rows) < LARGE_BYTES:
-        return rows
-    per_key = rows.select(*keys).sample(SAMPLE_SHARE, seed=0).groupBy(*keys).count()
-    sampled, hottest = per_key.agg(F.sum("count"), F.max("count")).first()
-    wanted = int((sampled or 0) / SAMPLE_SHARE / ROWS_PER_TASK)
-    tasks = min(wanted, max(shuffle_tasks(rows), UNBUFFERED_TASKS))
+        return 0, 0
+    sampled, hottest = _sampled_sizes(rows, keys).agg(F.sum("count"), F.max("count")).first()
+    count = int((sampled or 0) / SAMPLE_SHARE)
+    wanted = count // ROWS_PER_TASK
+    tasks = min(wanted, max(shuffle_tasks(rows), UNBUFFERED_TASKS, count // MAX_ROWS_PER_TASK))
     if wanted <= rows.sparkSession.sparkContext.defaultParallelism or hottest * tasks > sampled:
-        return rows
-    return rows.repartition(tasks, *keys)
+        return 0, 0
+    return tasks, sampled
+
+
+def _sampled_sizes(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return rows.select(*keys).sample(SAMPLE_SHARE, seed=0).groupBy(*keys).count()
 
 
 def _sql_options(rows: DataFrame) -> Any:

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from panelcast.operators import sizing
 from panelcast.operators.panel import PANEL_KEY, SERIES, to_audited_panel, to_panel
-from panelcast.plans import features, features_sql, panels, panels_sql
+from panelcast.operators.windows import TimeFeatures
+from panelcast.plans import features, features_sql, panels, panels_sql, profiling
 from panelcast.sources.tables import Inputs
 from tests.comparison import assert_same_rows, run_sql
-from tests.test_plan_shapes import plan_of, shuffle_keys
+from tests.test_plan_shapes import plan_of, shuffle_keys, shuffled_records
 
 DEALT_OUT = "REPARTITION_BY_NUM"
 
@@ -44,6 +47,30 @@ def test_reports_that_pile_up_on_one_day_are_still_merged_before_they_move(spark
     assert DEALT_OUT not in plan_of(panel) and panel.count() == 500
 
 
+@pytest.mark.parametrize(
+    "job", [features.features_and_label, features.capped_feature_table, profiling.null_counts]
+)
+def test_windows_run_in_the_bounded_tasks_that_reduce_the_reports(
+    spark, messy_dir, as_if_large, job
+):
+    by_series = r"hashpartitioning\(store_nbr#\w+, family#\w+, \d+\), (\w+)"
+    assert re.findall(by_series, plan_of(job(spark, messy_dir))) == [DEALT_OUT]
+
+
+def test_only_a_crowded_series_moves_twice(spark, as_if_large):
+    reports = spark.range(0, 1000, 1, 2).selectExpr(
+        "id",
+        "greatest(id div 10, 29) AS store_nbr",
+        "'A' AS family",
+        "date_add(date '2017-01-01', int(id % 10)) AS date",
+        "double(id) AS sales",
+    )
+    featured = TimeFeatures([1], [2]).add(to_panel(reports))
+    assert shuffled_records(featured) == 700 + 2 * 10
+    lags = {row.id: row.lagged_sales_1 for row in featured.collect()}
+    assert lags == {number: number - 1 if number % 10 else None for number in range(290, 1000)}
+
+
 def test_the_audit_of_a_large_history_takes_one_shuffle(spark, messy_dir, as_if_large):
     assert shuffle_keys(to_audited_panel(Inputs(spark, messy_dir).history)) == [list(PANEL_KEY)]
     expected = run_sql(panels_sql.CLEAN_PANEL, messy_dir)
