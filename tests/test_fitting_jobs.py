@@ -5,7 +5,7 @@ from __future__ import annotations
 from unittest.mock import patch
 
 import pytest
-from pyspark.ml.regression import DecisionTreeRegressor
+from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressionModel
 from pyspark.sql import functions as F
 
 from panelcast import Settings
@@ -54,6 +54,11 @@ def test_trees_grow_from_binned_rows_of_as_few_matrices_as_possible(spark, folde
     assert stored.call_count == MATRICES[job]
 
 
+def test_the_boosting_curve_scores_no_vectors(spark, folder):
+    with patch.object(GBTRegressionModel, "evaluateEachIteration", side_effect=AssertionError):
+        assert evaluation.boosting_curve(spark, folder, BRIEF).count() == BRIEF.trees
+
+
 def test_the_constant_model_is_fitted_to_the_mean_alone(spark):
     matrix, fit = random_matrix(spark, 500, 3), DecisionTreeRegressor._fit
     with patch.object(DecisionTreeRegressor, "_fit", autospec=True, side_effect=fit) as fitting:
