@@ -9,6 +9,7 @@ from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressionModel
 from pyspark.sql import functions as F
 
 from panelcast import Settings
+from panelcast.models.binning import Bins
 from panelcast.models.regression import SalesModel, regressor_of_kind
 from panelcast.plans import evaluation, forecasting, submission, training
 from panelcast.sources import csv_files, files
@@ -59,6 +60,12 @@ def test_the_boosting_curve_scores_no_vectors(spark, folder):
         assert evaluation.boosting_curve(spark, folder, BRIEF).count() == BRIEF.trees
 
 
+def test_all_candidates_share_the_binned_rows_of_a_fold(spark, folder):
+    with patch.object(Bins, "fit", wraps=Bins.fit) as binned:
+        submission.tune_to_submission(spark, folder, settings=BRIEF)
+    assert binned.call_count == BRIEF.folds + 1
+
+
 def test_the_constant_model_is_fitted_to_the_mean_alone(spark):
     matrix, fit = random_matrix(spark, 500, 3), DecisionTreeRegressor._fit
     with patch.object(DecisionTreeRegressor, "_fit", autospec=True, side_effect=fit) as fitting:
