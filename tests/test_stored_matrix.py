@@ -32,12 +32,13 @@ def data(spark) -> TrainingData:
         "date_add(date '2017-01-01', int(id div 3 % 100)) AS date",
         "nullif(string(id % 7), '1') AS city",
         "'North' AS state",
+        "string(NULL) AS type",
         f"if(id % 11 = 0, NULL, exp(randn(1))) AS {lag}",
         f"if(id % 13 = 0, double('nan'), exp(randn(2))) AS {mean}",
     )
     label = F.expr(f"nvl({lag}, 9) + if(city = '2', 5, 0) + if(family = '1', 2, 0) + randn(3)")
     rows = files.materialize(rows.withColumn("label", label))
-    return TrainingData(rows, Vocabulary.fit(rows, ("family", "state", "city")), SETTINGS)
+    return TrainingData(rows, Vocabulary.fit(rows, ("type", "family", "state", "city")), SETTINGS)
 
 
 @pytest.fixture(scope="module")
@@ -57,6 +58,13 @@ def test_only_the_keys_are_dealt_out(data):
     assert stored.call_args.args[0].columns == list(PANEL_KEY)
 
 
+def test_a_saved_table_is_not_stored_again(spark, data, tmp_path):
+    data.save(f"{tmp_path}/data")
+    matrix = TrainingData.load(spark, f"{tmp_path}/data", SETTINGS).matrix()
+    saved = spark.read.parquet(f"{tmp_path}/data/rows")
+    assert sorted(matrix.rows.inputFiles()) == sorted(saved.inputFiles())
+
+
 def test_a_fold_has_the_errors_that_mllib_finds_on_its_vectors(matrix, vectors):
     regressor = boosted_trees(SETTINGS).setParams(maxBins=32, minInstancesPerNode=10)
     train, test = matrix.where(F.expr(EARLY)), matrix.where(~F.expr(EARLY))
