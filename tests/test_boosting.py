@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 from unittest.mock import patch
 
 import numpy as np
@@ -11,6 +12,7 @@ from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
 from panelcast import Settings
+from panelcast.models import boosting
 from panelcast.models.binning import Bins
 from panelcast.models.boosting import can_boost
 from panelcast.models.layout import FeatureLayout
@@ -82,3 +84,11 @@ def test_equal_labels_give_trees_without_a_split(spark, count):
 def test_other_kinds_of_boosting_are_left_to_mllib(spark, parameters):
     assert can_boost(boosted_trees(Settings()))
     assert not can_boost(boosted_trees(Settings()).setParams(**parameters))
+
+
+def test_a_worker_exempts_its_modules_from_garbage_collection_once():
+    block, starts = boosting.Block([np.zeros(3, np.uint8)], np.full(3, 2.0)), np.array([0, 1])
+    with patch.object(gc, "freeze") as frozen:
+        for _ in range(3):
+            (found,) = boosting._histograms(starts, [], True, boosting.Tree(1.0), [1], [block])
+    assert frozen.call_count == 1 and found.tolist() == [[[3.0], [6.0]]]
