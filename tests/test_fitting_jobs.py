@@ -9,13 +9,16 @@ from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressionModel
 from pyspark.sql import functions as F
 
 from panelcast import Settings
+from panelcast.models import training_data
 from panelcast.models.binning import Bins
 from panelcast.models.regression import SalesModel, regressor_of_kind
 from panelcast.plans import evaluation, forecasting, submission, training
 from panelcast.sources import csv_files, files
 from panelcast.sources.schemas import FORECAST_INPUTS
+from panelcast.sources.tables import Inputs
 from panelcast.streaming import serving
 from tests import chain
+from tests.comparison import assert_same_rows
 from tests.test_boosting import random_matrix, without_wide_fit
 
 BRIEF = Settings(trees=1, max_depth=2, folds=1, horizon_days=2)
@@ -72,3 +75,17 @@ def test_the_constant_model_is_fitted_to_the_mean_alone(spark):
         model = SalesModel.fit(regressor_of_kind("constant", BRIEF), matrix)
     assert fitting.call_args.args[1].count() == 1
     assert model.mse(matrix) == pytest.approx(matrix.rows.agg(F.var_pop("label")).first()[0], 1e-12)
+
+
+def test_the_fits_with_and_without_leak_share_one_panel(spark, folder):
+    with patch.object(training_data, "to_panel", wraps=training_data.to_panel) as reduced:
+        evaluation.holdout_score(spark, folder, BRIEF)
+    assert reduced.call_count == 1
+
+
+def test_the_shared_table_has_the_rows_of_both_variants(spark, folder):
+    inputs, kind = Inputs(spark, folder), training_data.TrainingData
+    for found, leak in zip(kind.with_and_without_leak(inputs, BRIEF), (True, False), strict=True):
+        expected = kind.build(inputs, BRIEF, leak)
+        assert found.layout == expected.layout
+        assert_same_rows(found.rows, expected.rows)
