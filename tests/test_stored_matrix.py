@@ -5,12 +5,14 @@ from __future__ import annotations
 from unittest.mock import patch
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
 from panelcast import Settings
 from panelcast.models import boosting
+from panelcast.models.binning import Bins
 from panelcast.models.regression import SalesModel, boosted_trees
 from panelcast.models.training_data import TrainingData, TrainingMatrix
 from panelcast.operators.encoding import Vocabulary
@@ -87,3 +89,13 @@ def test_later_trees_start_without_adding_up_all_rows(matrix):
     with patch.object(boosting, "_measure_root", wraps=boosting._measure_root) as measured:
         SalesModel.fit(boosted_trees(SETTINGS), matrix)
     assert measured.call_count < SETTINGS.trees
+
+
+def test_flat_columns_are_binned_as_the_vectors_are(matrix):
+    layout = matrix.layout
+    rows = matrix.rows.select(F.unwrap_udt("features"), *layout.entries())
+    assert {data_type for _, data_type in rows.dtypes[1:]} == {"double", "string"}
+    bins = Bins.fit(matrix.table, 21_000, layout, 32, 0, matrix.order)
+    whole, *entries = (values.combine_chunks() for values in rows.toArrow().columns)
+    known = [pa.array(values, pa.string()) for values in layout.vocabulary.values()]
+    np.testing.assert_array_equal(bins.encode_entries(entries, known), bins.encode(whole))
