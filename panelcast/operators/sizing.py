@@ -8,6 +8,8 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from panelcast.sources.files import cached
+
 LARGE_BYTES = 32 << 20
 ROWS_PER_TASK = 300_000
 MAX_ROWS_PER_TASK = 4_000_000
@@ -48,7 +50,7 @@ def deal_out_if_large(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     times the size of the files, merges next to nothing and spills. That merging is kept for a
     small table, and where a sample shows a key with more than one task's share of the rows.
     """
-    tasks, _ = _tasks_and_sampled_rows(rows, keys)
+    tasks, _ = _tasks_and_crowded_groups(rows, keys)
     return rows.repartition(tasks, *keys) if tasks else rows
 
 
@@ -64,32 +66,35 @@ def reduce_in_groups(
     the same bounded tasks, without a shuffle of their own. Groups that would fill over half a
     task are reduced by all tasks before they move, so ``reduce`` must accept its own result.
     """
-    tasks, sampled = _tasks_and_sampled_rows(rows, keys)
+    tasks, crowded = _tasks_and_crowded_groups(rows, keys, groups)
     if not tasks:
         return reduce(rows)
-    group = F.xxhash64(*groups)
-    crowded = _sampled_sizes(rows, groups).where(F.col("count") * 2 * tasks > sampled)
-    if hashes := [found for (found,) in crowded.select(group).collect()]:
-        is_crowded = group.isin(hashes)
+    if crowded:
+        is_crowded = F.xxhash64(*groups).isin(crowded)
         rows = rows.where(~is_crowded).unionByName(reduce(rows.where(is_crowded)))
     return reduce(rows.repartition(tasks, *groups))
 
 
-def _tasks_and_sampled_rows(rows: DataFrame, keys: Sequence[str]) -> tuple[int, int]:
-    """Among how many tasks to deal the rows out, 0 for not at all, and the size of their sample."""
+def _tasks_and_crowded_groups(
+    rows: DataFrame, keys: Sequence[str], groups: Sequence[str] = ()
+) -> tuple[int, list[int]]:
+    """Among how many tasks to deal the rows out, 0 for not at all, and the crowded groups' hashes.
+
+    Both come from one sample, since drawing it takes a scan of the whole table.
+    """
     if rows.isStreaming or estimated_bytes(rows) < LARGE_BYTES:
-        return 0, 0
-    sampled, hottest = _sampled_sizes(rows, keys).agg(F.sum("count"), F.max("count")).first()
-    count = int((sampled or 0) / SAMPLE_SHARE)
-    wanted = count // ROWS_PER_TASK
-    tasks = min(wanted, max(shuffle_tasks(rows), UNBUFFERED_TASKS, count // MAX_ROWS_PER_TASK))
-    if wanted <= rows.sparkSession.sparkContext.defaultParallelism or hottest * tasks > sampled:
-        return 0, 0
-    return tasks, sampled
-
-
-def _sampled_sizes(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return rows.select(*keys).sample(SAMPLE_SHARE, seed=0).groupBy(*keys).count()
+        return 0, []
+    with cached(rows.select(*keys).sample(SAMPLE_SHARE, seed=0)) as sample:
+        sampled, hottest = sample.groupBy(*keys).count().agg(F.sum("count"), F.max("count")).first()
+        count = int((sampled or 0) / SAMPLE_SHARE)
+        wanted = count // ROWS_PER_TASK
+        tasks = min(wanted, max(shuffle_tasks(rows), UNBUFFERED_TASKS, count // MAX_ROWS_PER_TASK))
+        if wanted <= rows.sparkSession.sparkContext.defaultParallelism or hottest * tasks > sampled:
+            return 0, []
+        if not groups:
+            return tasks, []
+        crowded = sample.groupBy(*groups).count().where(F.col("count") * 2 * tasks > sampled)
+        return tasks, [found for (found,) in crowded.select(F.xxhash64(*groups)).collect()]
 
 
 def _sql_options(rows: DataFrame) -> Any:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
@@ -75,3 +76,15 @@ def test_the_audit_of_a_large_history_takes_one_shuffle(spark, messy_dir, as_if_
     assert shuffle_keys(to_audited_panel(Inputs(spark, messy_dir).history)) == [list(PANEL_KEY)]
     expected = run_sql(panels_sql.CLEAN_PANEL, messy_dir)
     assert_same_rows(panels.clean_panel(spark, messy_dir), expected)
+
+
+def test_one_scan_finds_both_the_number_of_tasks_and_the_crowded_series(spark, as_if_large):
+    scanned = spark.sparkContext.accumulator(0)
+
+    def report(number: int) -> tuple:
+        scanned.add(1)
+        return number, max(number // 10, 29), "A", date(2017, 1, 1 + number % 10)
+
+    reports = spark.sparkContext.range(1000, numSlices=2).map(report)
+    panel = to_panel(reports.toDF("id bigint, store_nbr bigint, family string, date date"))
+    assert "Union" in plan_of(panel) and scanned.value == 1000
