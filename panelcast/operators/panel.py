@@ -1,9 +1,9 @@
 """From raw reports to a panel: one row per series and day.
 
 Raw reports can pile up without limit on one series or even one day. They are reduced by an
-aggregation by series and day, which keeps one entry however many reports a day has. After it no
-series has more rows than the calendar has days, which makes windows and functions over a whole
-series safe.
+aggregation by series and day, which keeps one entry however many reports a day has; the quieter
+series of a large history need only a sort. After that no series has more rows than the calendar
+has days, which makes windows and functions over a whole series safe.
 """
 
 from __future__ import annotations
@@ -65,7 +65,17 @@ def latest_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> D
 def to_panel(reports: DataFrame) -> DataFrame:
     """The report with the highest id of each series and day. Rows without a series are left out."""
     latest = partial(latest_rows, keys=PANEL_KEY, order=["id"])
-    return reduce_in_groups(reports.where(names_a_series()), PANEL_KEY, SERIES, latest)
+    named = reports.where(names_a_series())
+    return reduce_in_groups(named, PANEL_KEY, SERIES, latest, _latest_by_sorting)
+
+
+def _latest_by_sorting(reports: DataFrame) -> DataFrame:
+    """Windows over the series reuse this sort, so a task holds its rows once and no hash table."""
+    latest_first = Window.partitionBy(*SERIES).orderBy("date", F.desc("id"))
+    has_row_above = F.lag(SERIES[0]).over(latest_first).isNotNull()
+    is_revised = has_row_above & F.lag("date").over(latest_first).eqNullSafe(F.col("date"))
+    others = [column(name) for name in reports.columns if name not in PANEL_KEY]
+    return reports.withColumn("_kept", ~is_revised).where("_kept").select(*PANEL_KEY, *others)
 
 
 def to_audited_panel(reports: DataFrame) -> DataFrame:

@@ -59,12 +59,14 @@ def reduce_in_groups(
     keys: Sequence[str],
     groups: Sequence[str],
     reduce: Callable[[DataFrame], DataFrame],
+    reduce_dealt: Callable[[DataFrame], DataFrame],
 ) -> DataFrame:
     """Reduce rows to one per key, keeping each of the ``groups`` of a large table in one task.
 
     This is ``deal_out_if_large`` by a part of the keys, so that windows over the groups run in
     the same bounded tasks, without a shuffle of their own. Groups that would fill over half a
-    task are reduced by all tasks before they move, so ``reduce`` must accept its own result.
+    task are reduced by all tasks before they move. ``reduce_dealt`` does the work of ``reduce``
+    for rows that have moved, and must accept its result.
     """
     tasks, crowded = _tasks_and_crowded_groups(rows, keys, groups)
     if not tasks:
@@ -72,7 +74,7 @@ def reduce_in_groups(
     if crowded:
         is_crowded = F.xxhash64(*groups).isin(crowded)
         rows = rows.where(~is_crowded).unionByName(reduce(rows.where(is_crowded)))
-    return reduce(rows.repartition(tasks, *groups))
+    return reduce_dealt(rows.repartition(tasks, *groups))
 
 
 def _tasks_and_crowded_groups(

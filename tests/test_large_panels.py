@@ -4,14 +4,16 @@ from __future__ import annotations
 
 import re
 from datetime import date
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
 from panelcast.operators import sizing
-from panelcast.operators.panel import PANEL_KEY, SERIES, to_audited_panel, to_panel
+from panelcast.operators.panel import PANEL_KEY, SERIES, latest_rows, to_audited_panel, to_panel
 from panelcast.operators.windows import TimeFeatures
 from panelcast.plans import features, features_sql, panels, panels_sql, profiling
+from panelcast.sources import files
 from panelcast.sources.tables import Inputs
 from tests.comparison import assert_same_rows, run_sql
 from tests.test_plan_shapes import plan_of, shuffle_keys, shuffled_records
@@ -88,3 +90,38 @@ def test_one_scan_finds_both_the_number_of_tasks_and_the_crowded_series(spark, a
     reports = spark.sparkContext.range(1000, numSlices=2).map(report)
     panel = to_panel(reports.toDF("id bigint, store_nbr bigint, family string, date date"))
     assert "Union" in plan_of(panel) and scanned.value == 1000
+
+
+def steps_of_a_dealt_task(rows) -> list[str]:
+    """The operators between the shuffle that deals the reports out and the next one."""
+    paths = [[rows._jdf.queryExecution().executedPlan().executedPlan()]]
+    while DEALT_OUT not in (path := paths.pop())[-1].simpleString(100):
+        children = path[-1].children()
+        paths += [[*path, children.apply(index)] for index in range(children.size())]
+    names = [node.nodeName() for node in reversed(path[:-1])]
+    return names[: [*names, "Exchange"].index("Exchange")]
+
+
+def assert_reports_are_held_once(rows) -> None:
+    steps = steps_of_a_dealt_task(rows)
+    assert steps[:2] == ["Sort", "Window"] and steps.count("Sort") == 1
+
+
+def test_the_rows_to_be_scaled_are_held_once_by_their_task(spark, messy_dir, as_if_large):
+    with patch.object(files, "materialize", wraps=files.materialize) as stored:
+        scaled = features.min_max_scaled_features(spark, messy_dir)
+    assert_reports_are_held_once(stored.call_args.args[0])
+    assert_same_rows(scaled, run_sql(features_sql.MIN_MAX_SCALED_FEATURES, messy_dir))
+
+
+def test_sorting_keeps_the_reports_that_aggregating_keeps(spark, as_if_large):
+    reports = spark.range(0, 1000, 1, 2).selectExpr(
+        "id",
+        "id div 20 AS store_nbr",
+        "'A' AS family",
+        "date_add(date '2017-01-01', int(nullif(id % 7, 0))) AS date",
+        "double(nullif(id % 3, 0)) AS sales",
+    )
+    panel = to_panel(reports.union(reports))
+    assert_reports_are_held_once(panel)
+    assert_same_rows(panel, latest_rows(reports, PANEL_KEY, ["id"]))
