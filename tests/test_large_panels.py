@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from panelcast.operators import sizing
 from panelcast.operators.panel import PANEL_KEY, SERIES, latest_rows, to_audited_panel, to_panel
 from panelcast.operators.windows import TimeFeatures
-from panelcast.plans import features, features_sql, panels, panels_sql, profiling
+from panelcast.plans import features, features_sql, panels, panels_sql, profiling, profiling_sql
 from panelcast.sources import files
 from panelcast.sources.tables import Inputs
 from tests.comparison import assert_same_rows, run_sql
@@ -125,3 +125,9 @@ def test_sorting_keeps_the_reports_that_aggregating_keeps(spark, as_if_large):
     panel = to_panel(reports.union(reports))
     assert_reports_are_held_once(panel)
     assert_same_rows(panel, latest_rows(reports, PANEL_KEY, ["id"]))
+
+
+def test_the_rows_whose_nulls_are_counted_are_held_once(spark, messy_dir, as_if_large):
+    counts = profiling.null_counts(spark, messy_dir)
+    assert_reports_are_held_once(counts)
+    assert_same_rows(counts, run_sql(profiling_sql.NULL_COUNTS, messy_dir))
