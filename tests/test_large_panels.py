@@ -131,3 +131,7 @@ def test_the_rows_whose_nulls_are_counted_are_held_once(spark, messy_dir, as_if_
     counts = profiling.null_counts(spark, messy_dir)
     assert_reports_are_held_once(counts)
     assert_same_rows(counts, run_sql(profiling_sql.NULL_COUNTS, messy_dir))
+
+
+def test_capping_the_sales_costs_no_second_sort(spark, messy_dir, as_if_large):
+    assert_reports_are_held_once(features.capped_feature_table(spark, messy_dir))
