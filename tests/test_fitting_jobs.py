@@ -89,3 +89,11 @@ def test_the_shared_table_has_the_rows_of_both_variants(spark, folder):
         expected = kind.build(inputs, BRIEF, leak)
         assert found.layout == expected.layout
         assert_same_rows(found.rows, expected.rows)
+
+
+def test_a_recursive_forecast_enriches_its_requests_once(spark, folder):
+    recursion = forecasting.forecast_recursively
+    with patch.object(forecasting, "forecast_recursively", wraps=recursion) as forecast:
+        forecasting.recursive_forecast(spark, folder, settings=BRIEF)
+    requests = forecast.call_args.args[1]
+    assert "Join" not in requests._jdf.queryExecution().analyzed().toString()
