@@ -99,3 +99,16 @@ def test_flat_columns_are_binned_as_the_vectors_are(matrix):
     whole, *entries = (values.combine_chunks() for values in rows.toArrow().columns)
     known = [pa.array(values, pa.string()) for values in layout.vocabulary.values()]
     np.testing.assert_array_equal(bins.encode_entries(entries, known), bins.encode(whole))
+
+
+@pytest.mark.parametrize("min_gain", [0.0, 1e9], ids=["splits", "no splits"])
+def test_bulk_scores_are_those_of_mllib_without_its_vectors(spark, matrix, tmp_path, min_gain):
+    fitted = SalesModel.fit(boosted_trees(SETTINGS).setMinInfoGain(min_gain), matrix)
+    fitted.save(spark, f"{tmp_path}/model")
+    model = SalesModel.load(spark, f"{tmp_path}/model")
+    rows = matrix.table.replace("3", "unheard of", "city")
+    with patch.object(type(model.layout), "add_vector", side_effect=AssertionError):
+        found = model.score_in_bulk(rows).toArrow()
+    expected = model.score(rows).toArrow()
+    assert found.column_names == expected.column_names
+    np.testing.assert_allclose(found["prediction"], expected["prediction"], 1e-12, 1e-12)
