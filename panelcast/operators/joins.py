@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.operators.columns import move_to_front
-from panelcast.operators.sizing import fits_broadcast, shuffle_tasks
+from panelcast.operators.sizing import fits_broadcast, shuffle_tasks, tasks_to_hold
 from panelcast.sources.files import materialize
 
 JOIN_KINDS = ("inner", "left", "left_semi", "left_anti")
@@ -26,13 +26,17 @@ def join_lookup(
     """Join a batch or stream of facts to a far smaller table, such as the store register.
 
     The lookup is broadcast if its size allows, and the facts do not move at all. Beyond that size
-    every key is salted, which spares a pass over the facts to find the hot ones. Adaptive
-    execution splits whatever is still too large.
+    every key is salted, which spares a pass over the facts to find the hot ones. A task then holds
+    only a bounded share of the lookup, and the facts stream past it, however many they are. That
+    share cannot spill, so a lookup of unknown size is joined by sorting both sides instead.
     """
     if fits_broadcast(lookup):
         return _join(facts, F.broadcast(lookup), on, how)
-    count = F.lit(salts)
-    return _join(_salted(facts, count), _copied(lookup, count), [*on, "_salt"], how).drop("_salt")
+    keys, tasks = [*on, "_salt"], tasks_to_hold(lookup, salts)
+    salted, copied = _salted(facts, F.lit(salts)), _copied(lookup, F.lit(salts))
+    if tasks > shuffle_tasks(facts):
+        salted, copied = salted.repartition(tasks, *keys), copied.repartition(tasks, *keys)
+    return _join(salted, copied.hint("shuffle_hash") if tasks else copied, keys, how).drop("_salt")
 
 
 def join_large(

@@ -16,6 +16,8 @@ MAX_ROWS_PER_TASK = 4_000_000
 SAMPLE_SHARE = 0.001
 # Up to so many partitions, Spark writes a shuffle without buffering its rows.
 UNBUFFERED_TASKS = 200
+# Counted as in the files; a hash table of the rows is some twenty times as large.
+HELD_BYTES_PER_TASK = 4 << 20
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -33,6 +35,12 @@ def shuffle_tasks(rows: DataFrame) -> int:
     return _sql_options(rows).numShufflePartitions()
 
 
+def tasks_to_hold(rows: DataFrame, copies: int) -> int:
+    """How many tasks it takes to keep so many copies of a table in memory; 0 if that is unknown."""
+    stored = _stored_bytes(rows)
+    return 0 if stored is None else stored * copies // HELD_BYTES_PER_TASK + 1
+
+
 def spread_if_small(rows: DataFrame) -> DataFrame:
     """Deal a table out to all cores if it is too small for its scan to be split among them.
 
@@ -99,5 +107,13 @@ def _tasks_and_crowded_groups(
         return tasks, [found for (found,) in crowded.select(F.xxhash64(*groups)).collect()]
 
 
+def _stored_bytes(rows: DataFrame) -> int | None:
+    """The size of the files, if the rows are merely selected from one stored table."""
+    plan = rows._jdf.queryExecution().optimizedPlan()
+    while plan.nodeName() in ("Project", "Filter"):
+        plan = plan.child()
+    return int(plan.stats().sizeInBytes()) if plan.nodeName() == "LogicalRelation" else None
+
+
 def _sql_options(rows: DataFrame) -> Any:
     return rows.sparkSession._jsparkSession.sessionState().conf()
