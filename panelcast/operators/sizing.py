@@ -36,9 +36,13 @@ def shuffle_tasks(rows: DataFrame) -> int:
 
 
 def tasks_to_hold(rows: DataFrame, copies: int) -> int:
-    """How many tasks it takes to keep so many copies of a table in memory; 0 if that is unknown."""
+    """How many tasks it takes to keep so many copies of a table in memory; 0 if that is unknown.
+
+    The estimate of a computed table can be far too high, so it is never a reason to add tasks.
+    """
     stored = _stored_bytes(rows)
-    return 0 if stored is None else stored * copies // HELD_BYTES_PER_TASK + 1
+    tasks = max(stored or 0, estimated_bytes(rows)) * copies // HELD_BYTES_PER_TASK + 1
+    return tasks if stored is not None or tasks <= shuffle_tasks(rows) else 0
 
 
 def spread_if_small(rows: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from panelcast.operators import sizing
 from panelcast.operators.columns import move_to_front
 from panelcast.operators.joins import JOIN_KINDS, join_lookup
-from panelcast.plans import profiling, profiling_sql
+from panelcast.plans import features, features_sql, profiling, profiling_sql
 from panelcast.sources.files import materialize
 from tests.comparison import assert_same_rows, run_sql
 from tests.test_plan_shapes import plan_of
@@ -63,3 +63,14 @@ def test_a_larger_lookup_is_divided_among_more_tasks(spark, facts, monkeypatch):
 def test_a_lookup_of_unknown_size_is_joined_in_a_way_that_can_spill(spark, facts):
     lookup = spark.sparkContext.parallelize([(0,)]).toDF("key bigint")
     assert "SortMergeJoin" in plan_of(join_lookup(facts, lookup, ["key"]))
+
+
+def test_feature_rows_stream_past_both_the_register_and_the_calendar(spark, messy_dir):
+    table = features.capped_feature_table(spark, messy_dir)
+    assert_only_lookups_are_held(table, joins=2)
+    assert_same_rows(table, run_sql(features_sql.CAPPED_FEATURE_TABLE, messy_dir))
+
+
+def test_an_overrated_lookup_starts_no_further_tasks(spark, facts, many_tasks):
+    lookup = stored_lookup(spark, 100).join(stored_lookup(spark, 100).select("entry"), "entry")
+    assert join_lookup(facts, lookup, ["key"]).rdd.getNumPartitions() == sizing.shuffle_tasks(facts)
